@@ -50,6 +50,15 @@ def truncate_int(value: Column) -> Column:
     return F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value)).cast("int")
 
 
+def first_failure(*checks: tuple[Column, str]) -> Column:
+    """The message of the first check that is not true (NULL counts as failed); NULL when every check passes."""
+    expr = None
+    for ok, message in checks:
+        failed = ~F.coalesce(ok, F.lit(False))
+        expr = F.when(failed, message) if expr is None else expr.when(failed, message)
+    return expr
+
+
 def blank_to_null(text: Column) -> Column:
     return F.when(F.trim(text) != "", text)
 

@@ -12,10 +12,10 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.columns import ts_lit
+from larder.functions.columns import first_failure, ts_lit
 from larder.operators.ids import allocate_ids, max_id
 from larder.policy import DEFAULT_POLICY, PENDING, PURCHASE, RECEIVED, SALE, Policy
 
@@ -41,15 +41,6 @@ class Posting:
     rejects: DataFrame
 
 
-def _reason(*checks: tuple[Column, str]) -> Column:
-    """The first failed check's message, NULL when every check passes."""
-    expr = None
-    for ok, message in checks:
-        expr = F.when(~F.coalesce(ok, F.lit(False)), message) if expr is None else expr.when(
-            ~F.coalesce(ok, F.lit(False)), message)
-    return expr
-
-
 def _split(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted = checked.filter(F.col("reason").isNull()).drop("reason")
     rejects = checked.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
@@ -65,7 +56,7 @@ def post_sales(products: DataFrame, sales: DataFrame, sale_items: DataFrame, car
     """
     lines = cart_lines.filter(F.col("cart_type") == SALE).select("cart_id", "line_no", "product_id", "quantity")
     catalog = products.select("product_id", F.lit(True).alias("_known"), "is_active", "selling_price")
-    checked = lines.join(catalog, "product_id", "left").withColumn("reason", _reason(
+    checked = lines.join(catalog, "product_id", "left").withColumn("reason", first_failure(
         (F.col("quantity") >= 1, "quantity below 1"),
         (F.col("_known"), "unknown product"),
         (F.col("is_active"), "inactive product"),
@@ -94,7 +85,7 @@ def _purchase_checks(products: DataFrame, vendors: DataFrame, lines: DataFrame)
     catalog = products.select("product_id", F.lit(True).alias("_known"), "is_active")
     known_vendors = vendors.select("vendor_id", F.lit(True).alias("_vendor"))
     return (lines.join(catalog, "product_id", "left").join(known_vendors, "vendor_id", "left")
-            .withColumn("reason", _reason(
+            .withColumn("reason", first_failure(
                 (F.col("vendor_id").isNotNull(), "no vendor"),
                 (F.col("_vendor"), "unknown vendor"),
                 (F.col("_known"), "unknown product"),
