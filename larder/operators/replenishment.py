@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.columns import ts_lit
-from larder.operators.demand import clamp_demand, mean_forecast
+from larder.operators.demand import clamp_demand, horizon_dates
 from larder.policy import DEFAULT_POLICY, MODEL_TYPE, PENDING, Policy
 
 
@@ -37,9 +37,10 @@ def forecast_demand(averages: DataFrame, model: DataFrame | None, as_of: dt.date
     product_id, forecast_date, step, predicted_demand (unrounded), avg_daily_demand, model_type and
     fallback_reason (NULL when the model was used).
     """
-    base = mean_forecast(averages, as_of, policy).withColumnRenamed("predicted_demand", "mean_demand")
+    base = averages.select("product_id", "history_days", F.col("avg_daily_demand").alias("mean_demand"),
+                           F.explode(horizon_dates(as_of, policy)).alias("h")).select(
+        "product_id", "history_days", "mean_demand", "h.forecast_date", "h.step")
     short = F.col("history_days") < policy.min_history_days
-    base = base.join(averages.select("product_id", "history_days"), "product_id")
     if model is None:
         joined = base.withColumn("model_demand", F.lit(None).cast("double")).withColumn(
             "fit_ok", F.lit(None).cast("boolean")).withColumn("diverged", F.lit(None).cast("boolean"))

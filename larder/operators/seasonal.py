@@ -13,8 +13,9 @@ the history) cannot be estimated and is held at 0.
 
 The estimator is pure NumPy and vectorized over many series: Spark groups each product's window into one bounded
 row (see :mod:`larder.operators.demand`), and :func:`sarimax_forecast` hands Arrow batches of those rows to
-``mapInPandas``. Inside a batch, series are processed in groups of equal length, so no padding enters any sum and a
-product's result does not depend on which other products share its batch. A failure is caught per product.
+``mapInPandas``. Every series is left-padded with zeros to the fixed window length, which under zero pre-sample
+values changes nothing in the estimate, so a batch is fitted as one array and a product's result does not depend on
+which other products share its batch. A failure is caught per product.
 """
 
 from __future__ import annotations
@@ -80,14 +81,20 @@ def _start_values(w: np.ndarray, z: np.ndarray, free: np.ndarray) -> np.ndarray:
     return p
 
 
-def fit(w: np.ndarray, z: np.ndarray, iterations: int = ITERATIONS) -> tuple[np.ndarray, np.ndarray]:
-    """Conditional least squares for S series of equal length; returns parameters (S, 5) and SSE (S,)."""
-    s = w.shape[0]
+def fit(w: np.ndarray, z: np.ndarray, observed: np.ndarray | None = None,
+        iterations: int = ITERATIONS) -> tuple[np.ndarray, np.ndarray]:
+    """Conditional least squares for S differenced series; returns parameters (S, 5) and SSE (S,).
+
+    Series shorter than the array are left-padded with zeros: with zero pre-sample values the padding contributes
+    exactly nothing, so one array length serves every series. ``observed`` gives each series' true differenced
+    length (default: the full width).
+    """
+    s, m = w.shape
+    observed = np.full(s, m) if observed is None else observed
     free = np.ones((s, N_PARAMS), dtype=bool)
     free[:, N_ARMA:] = np.abs(z).sum(axis=1) > 1e-12
     # Without a full season of differenced data the seasonal AR term is not informed.
-    if w.shape[1] <= SEASON:
-        free[:, 2] = False
+    free[:, 2] = observed > SEASON
     with np.errstate(all="ignore"):
         return _levenberg_marquardt(w, z, free, iterations)
 
@@ -120,87 +127,102 @@ def _levenberg_marquardt(w: np.ndarray, z: np.ndarray, free: np.ndarray, iterati
     return p, sse
 
 
-def forecast(params: np.ndarray, y: np.ndarray, x: np.ndarray, x_future: np.ndarray) -> np.ndarray:
-    """Point forecasts (S, H) from fitted ``params`` given levels y (S, N), regressors x (S, N, 2), x_future (S, H, 2).
+def forecast(params: np.ndarray, w: np.ndarray, z: np.ndarray, y_tail: np.ndarray, x_tail: np.ndarray,
+             x_future: np.ndarray) -> np.ndarray:
+    """Point forecasts (S, H) from fitted ``params``.
 
-    Future innovations are 0; the ARMA part is run forward on the differenced errors, then integrated back.
+    ``w``/``z`` are the (padded) differenced units and regressors the model was fitted on; ``y_tail``/``x_tail``
+    are the last 8 levels of units and regressors; ``x_future`` (S, H, 2) the horizon's regressors. Future
+    innovations are 0: the ARMA part runs forward on the differenced errors, which are then integrated back.
     """
     phi, theta, sphi = params[:, 0], params[:, 1], params[:, 2]
     beta = params[:, N_ARMA:]
-    u = y - np.einsum("snj,sj->sn", x, beta)
-    v = difference(u)
-    e = residuals(params[:, None, :], difference(y), _differenced_regressors(x))[:, 0, :]
+    v = w - np.einsum("smj,sj->sm", z, beta)
+    e = residuals(params[:, None, :], w, z)[:, 0, :]
     horizon = x_future.shape[1]
-    u_all = np.concatenate([u, np.zeros((u.shape[0], horizon))], axis=1)
-    v_all = np.concatenate([v, np.zeros((v.shape[0], horizon))], axis=1)
-    n, m = u.shape[1], v.shape[1]
-    last_e = e[:, -1] if m else np.zeros(u.shape[0])
-
-    def past(t: int) -> np.ndarray:
-        return v_all[:, t] if t >= 0 else np.zeros(u.shape[0])
-
+    lag = SEASON + 1
+    u_all = np.concatenate([y_tail - np.einsum("snj,sj->sn", x_tail, beta), np.zeros((len(w), horizon))], axis=1)
+    v_all = np.concatenate([v, np.zeros((len(w), horizon))], axis=1)
+    m = v.shape[1]
     for h in range(horizon):
         t = m + h
-        vt = phi * past(t - 1) + sphi * past(t - SEASON) - phi * sphi * past(t - SEASON - 1)
+        vt = phi * v_all[:, t - 1] + sphi * v_all[:, t - SEASON] - phi * sphi * v_all[:, t - SEASON - 1]
         if h == 0:
-            vt = vt + theta * last_e
+            vt = vt + theta * e[:, -1]
         v_all[:, t] = vt
-        i = n + h
+        i = lag + h
         u_all[:, i] = vt + u_all[:, i - 1] + u_all[:, i - SEASON] - u_all[:, i - SEASON - 1]
-    return u_all[:, n:] + np.einsum("shj,sj->sh", x_future, beta)
+    return u_all[:, lag:] + np.einsum("shj,sj->sh", x_future, beta)
 
 
-def _as_matrix(cells: pd.Series) -> np.ndarray:
-    return np.stack([np.asarray(c, dtype=float) for c in cells])
+def _left_pad(rows: list[np.ndarray], width: int) -> np.ndarray:
+    out = np.zeros((len(rows), width) + rows[0].shape[1:])
+    for i, r in enumerate(rows):
+        if len(r):
+            out[i, width - len(r):] = r
+    return out
 
 
 def _differenced_regressors(x: np.ndarray) -> np.ndarray:
     return difference(x.transpose(0, 2, 1)).transpose(0, 2, 1)
 
 
-def _fit_group(group: pd.DataFrame) -> np.ndarray:
-    """Forecasts for a group of equal-length series; raises if the group cannot be fitted."""
-    y = _as_matrix(group["units"])
-    x = np.stack([_as_matrix(group["weekend"]), _as_matrix(group["holiday"])], axis=-1)
-    xf = np.stack([_as_matrix(group["future_weekend"]), _as_matrix(group["future_holiday"])], axis=-1)
-    params, _ = fit(difference(y), _differenced_regressors(x))
+def prepare(units, weekend, holiday, width: int):
+    """Differenced, left-padded model arrays of a list of series (each at most ``width`` days long)."""
+    ys = [np.asarray(u, dtype=float) for u in units]
+    xs = [np.stack([np.asarray(a, dtype=float), np.asarray(b, dtype=float)], axis=-1) for a, b in zip(weekend, holiday)]
+    ws = [difference(y) for y in ys]
+    zs = [_differenced_regressors(x[None])[0] for x in xs]
+    lag = SEASON + 1
+    m = max(width - lag, lag)  # at least one season of (zero) history before the forecast origin
+    return (_left_pad(ws, m), _left_pad(zs, m), np.array([len(w) for w in ws]),
+            np.stack([y[-lag:] for y in ys]), np.stack([x[-lag:] for x in xs]))
+
+
+def _fit_group(group: pd.DataFrame, width: int) -> np.ndarray:
+    """Forecasts for a group of series; raises if the group cannot be fitted."""
+    if int(group["units"].map(len).max()) > width:
+        raise ValueError(f"series longer than the {width}-day window")
+    w, z, observed, y_tail, x_tail = prepare(group["units"], group["weekend"], group["holiday"], width)
+    xf = np.stack([np.stack([np.asarray(a, dtype=float), np.asarray(b, dtype=float)], axis=-1)
+                   for a, b in zip(group["future_weekend"], group["future_holiday"])])
+    params, _ = fit(w, z, observed)
     with np.errstate(over="ignore", invalid="ignore"):
-        return forecast(params, y, x, xf)
+        return forecast(params, w, z, y_tail, x_tail, xf)
 
 
-def fit_and_forecast(batch: pd.DataFrame, horizon: int) -> pd.DataFrame:
+def fit_and_forecast(batch: pd.DataFrame, horizon: int, width: int) -> pd.DataFrame:
     """Fit every series of a pandas batch (one row per product) and return ``horizon`` forecasts each.
 
-    A group that fails is retried one product at a time, so one bad series marks only itself as failed.
+    All series are padded to ``width`` days (the look-back window), a constant, so a product's numbers do not
+    depend on its batch. If the batch fails, it is retried one product at a time, so a bad series marks only
+    itself as failed.
     """
-    out = []
-    lengths = batch["units"].map(len)
-    for _, group in batch.groupby(lengths, sort=True):
-        pids = group["product_id"].to_numpy()
-        try:
-            pred = _fit_group(group)
-            ok = [True] * len(pids)
-            notes = [None] * len(pids)
-        except Exception:
-            pred, ok, notes = [], [], []
-            for j in range(len(group)):
-                try:
-                    pred.append(_fit_group(group.iloc[[j]])[0])
-                    ok.append(True)
-                    notes.append(None)
-                except Exception as exc:
-                    pred.append(np.full(horizon, np.nan))
-                    ok.append(False)
-                    notes.append(f"{type(exc).__name__}: {exc}"[:200])
-            pred = np.array(pred)
-        for j, pid in enumerate(pids):
-            out.append(pd.DataFrame({
-                "product_id": np.full(horizon, pid, dtype=np.int64),
-                "step": np.arange(1, horizon + 1, dtype=np.int32),
-                "predicted_demand": pred[j], "fit_ok": ok[j], "fit_note": notes[j]}))
-    if not out:
+    pids = batch["product_id"].to_numpy()
+    if not len(pids):
         return pd.DataFrame({c: [] for c in ("product_id", "step", "predicted_demand", "fit_ok", "fit_note")})
-    return pd.concat(out, ignore_index=True)
+    try:
+        pred = _fit_group(batch, width)
+        ok = [True] * len(pids)
+        notes = [None] * len(pids)
+    except Exception:
+        pred, ok, notes = [], [], []
+        for j in range(len(batch)):
+            try:
+                pred.append(_fit_group(batch.iloc[[j]], width)[0])
+                ok.append(True)
+                notes.append(None)
+            except Exception as exc:
+                pred.append(np.full(horizon, np.nan))
+                ok.append(False)
+                notes.append(f"{type(exc).__name__}: {exc}"[:200])
+        pred = np.array(pred)
+    return pd.DataFrame({
+        "product_id": np.repeat(pids.astype(np.int64), horizon),
+        "step": np.tile(np.arange(1, horizon + 1, dtype=np.int32), len(pids)),
+        "predicted_demand": np.asarray(pred, dtype=float).reshape(-1),
+        "fit_ok": np.repeat(ok, horizon),
+        "fit_note": np.repeat(np.array(notes, dtype=object), horizon)})
 
 
 def model_input(series: DataFrame, products: DataFrame, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -230,12 +252,16 @@ def sarimax_forecast(inputs: DataFrame, as_of: dt.date, policy: Policy = DEFAULT
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
     horizon = policy.horizon_days
 
+    width = policy.lookback_days + 1
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield fit_and_forecast(batch, horizon)
+                yield fit_and_forecast(batch, horizon, width)
 
-    raw = inputs.repartition(n, "product_id").mapInPandas(
+    # Partition on a hash of the key, not the key itself: the input is already partitioned by product_id, so a
+    # plain repartition would be elided and adaptive execution could then pack every series into one task.
+    raw = inputs.repartition(n, F.xxhash64("product_id")).mapInPandas(
         run, "product_id long, step int, predicted_demand double, fit_ok boolean, fit_note string")
     return raw.withColumn("forecast_date", F.date_add(date_lit(as_of), F.col("step"))).select(
         "product_id", "step", "forecast_date", "predicted_demand", "fit_ok", "fit_note")

@@ -87,12 +87,27 @@ def test_model_continues_trend_and_week_exactly():
     x = np.stack([((t + 2) % 7 >= 5).astype(float), (t == 20).astype(float)], -1)[None]
     tf = np.arange(n, n + 28)
     xf = np.stack([((tf + 2) % 7 >= 5).astype(float), np.zeros(28)], -1)[None]
-    params, sse = seasonal.fit(seasonal.difference(y), seasonal._differenced_regressors(x))
-    pred = seasonal.forecast(params, y, x, xf)
+    w, z, observed, y_tail, x_tail = seasonal.prepare(y, x[..., 0], x[..., 1], 91)
+    params, sse = seasonal.fit(w, z, observed)
+    pred = seasonal.forecast(params, w, z, y_tail, x_tail, xf)
     np.testing.assert_allclose(pred[0], 10 + 0.5 * tf + pattern[tf % 7], atol=1e-9)
     assert sse[0] < 1e-18
 
 
+def test_padding_changes_nothing():
+    rng = np.random.default_rng(11)
+    y = rng.poisson(4, (1, 30)).astype(float)
+    t = np.arange(30)
+    wk = ((t + 2) % 7 >= 5).astype(float)[None]
+    hol = np.zeros((1, 30))
+    tight = seasonal.prepare(y, wk, hol, 30)
+    padded = seasonal.prepare(y, wk, hol, 91)
+    p1, s1 = seasonal.fit(*tight[:3])
+    p2, s2 = seasonal.fit(*padded[:3])
+    np.testing.assert_allclose(p1, p2, rtol=1e-6, atol=1e-9)
+    np.testing.assert_allclose(s1, s2, rtol=1e-9)
+
+
 def _simulate(rng, n, phi, theta, sphi, sigma=1.0):
     e = rng.normal(0, sigma, n + 200)
     v = np.zeros_like(e)
@@ -134,8 +149,8 @@ def test_result_does_not_depend_on_batch(spark, sf0001):
     as_of = dt.date(2031, 3, 31)
     series = demand.demand_series(demand.daily_sales(t.sales, t.sale_items, as_of), as_of)
     inputs = seasonal.model_input(series, t.products, as_of).toPandas()
-    together = seasonal.fit_and_forecast(inputs, 28)
-    alone = seasonal.fit_and_forecast(inputs.iloc[[0]].reset_index(drop=True), 28)
+    together = seasonal.fit_and_forecast(inputs, 28, 91)
+    alone = seasonal.fit_and_forecast(inputs.iloc[[0]].reset_index(drop=True), 28, 91)
     first = together[together.product_id == inputs.product_id.iloc[0]].predicted_demand.to_numpy()
     np.testing.assert_array_equal(first, alone.predicted_demand.to_numpy())
 
