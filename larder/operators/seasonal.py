@@ -37,6 +37,7 @@ N_PARAMS = N_ARMA + 2  # plus the two regression coefficients
 SEASON = 7
 ITERATIONS = 40
 STEP = 1e-6
+TOLERANCE = 1e-10
 
 MODEL_OUTPUT = ("product_id long, step int, forecast_date date, predicted_demand double, "
                 "fit_ok boolean, fit_note string")
@@ -100,30 +101,39 @@ def fit(w: np.ndarray, z: np.ndarray, observed: np.ndarray | None = None,
 
 
 def _levenberg_marquardt(w: np.ndarray, z: np.ndarray, free: np.ndarray, iterations: int):
+    """Damped Gauss-Newton steps, each series on its own: a series stops once a step no longer lowers its SSE
+    by a relative ``TOLERANCE``, and later iterations only work on the series still moving. A series' path never
+    depends on the others, so its result does not depend on its batch."""
     s = w.shape[0]
     p = _start_values(w, z, free)
     lam = np.full(s, 1e-3)
     eye = np.eye(N_PARAMS)
     cur = residuals(p[:, None, :], w, z)[:, 0, :]
     sse = np.einsum("sm,sm->s", cur, cur)
+    active = np.flatnonzero(sse > 0)
     for _ in range(iterations):
-        bumped = p[:, None, :] + STEP * eye[None, :, :]
-        jac = (residuals(bumped, w, z) - cur[:, None, :]) / STEP  # (S, 5, M)
-        jac = np.where(np.isfinite(jac), jac, 0.0) * free[:, :, None]
+        if not len(active):
+            break
+        wa, za, fa, pa, ca = w[active], z[active], free[active], p[active], cur[active]
+        bumped = pa[:, None, :] + STEP * eye[None, :, :]
+        jac = (residuals(bumped, wa, za) - ca[:, None, :]) / STEP  # (S, 5, M)
+        jac = np.where(np.isfinite(jac), jac, 0.0) * fa[:, :, None]
         a = np.einsum("sim,sjm->sij", jac, jac)
-        g = np.einsum("sim,sm->si", jac, cur)
+        g = np.einsum("sim,sm->si", jac, ca)
         diag = np.einsum("sii->si", a)
-        damp = lam[:, None, None] * (diag[:, :, None] * eye) + eye * (1e-10 + (~free)[:, :, None])
-        step = -np.linalg.solve(a + damp, g[..., None])[..., 0] * free
-        trial = p + step
-        res = residuals(trial[:, None, :], w, z)[:, 0, :]
+        damp = lam[active, None, None] * (diag[:, :, None] * eye) + eye * (1e-10 + (~fa)[:, :, None])
+        step = -np.linalg.solve(a + damp, g[..., None])[..., 0] * fa
+        trial = pa + step
+        res = residuals(trial[:, None, :], wa, za)[:, 0, :]
         new_sse = np.einsum("sm,sm->s", res, res)
-        better = np.isfinite(new_sse) & (new_sse < sse)
-        p = np.where(better[:, None], trial, p)
-        cur = np.where(better[:, None], res, cur)
-        sse = np.where(better, new_sse, sse)
-        lam = np.where(better, lam / 3.0, lam * 4.0)
-        lam = np.clip(lam, 1e-12, 1e12)
+        old_sse = sse[active]
+        better = np.isfinite(new_sse) & (new_sse < old_sse)
+        p[active] = np.where(better[:, None], trial, pa)
+        cur[active] = np.where(better[:, None], res, ca)
+        sse[active] = np.where(better, new_sse, old_sse)
+        lam[active] = np.clip(np.where(better, lam[active] / 3.0, lam[active] * 4.0), 1e-12, 1e12)
+        settled = (better & (old_sse - new_sse <= TOLERANCE * (1.0 + old_sse))) | (lam[active] >= 1e12)
+        active = active[~settled]
     return p, sse
 
 

@@ -61,7 +61,7 @@ def publish(df: DataFrame, folder: str, name: str, partition_by: list[str] | Non
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{base}/{attempt}")
-        spark.createDataFrame([(attempt,)], "value string").coalesce(1).write.mode("errorifexists").text(pointer)
+        spark.range(0, 1, 1, 1).select(F.lit(attempt).alias("value")).write.mode("errorifexists").text(pointer)
     return spark.read.schema(df.schema).parquet(f"{base}/{attempt}")
 
 

@@ -46,7 +46,7 @@ def read_product_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         *[F.coalesce(F.col(f"`{present[h.lower()]}`"), F.lit("")).alias(c) for h, c in UPLOAD_FIELDS],
     )
     # A file is read whole by one task (multiLine), so (file, position in scan) is its row order; ids follow it.
-    return allocate_ids(rows, ["upload_file", "_pos"], "row_id").select(
+    return allocate_ids(rows, ["upload_file", "_pos"], "row_id", ordered=True).select(
         "row_id", "upload_file", *[c for _, c in UPLOAD_FIELDS])
 
 
