@@ -182,3 +182,31 @@ WITH ranked AS (
 SELECT product_id, CAST(SUM(predicted_demand) FILTER (WHERE rn <= 7) AS DECIMAL(18,2)) AS week1,
        CAST(SUM(predicted_demand) AS DECIMAL(18,2)) AS month
 FROM ranked GROUP BY product_id"""
+
+
+def days_of_cover(stock: DataFrame, averages: DataFrame) -> DataFrame:
+    """Per active product: how many days its stock lasts at its mean daily demand, soonest first.
+
+    ``stock`` is the stock levels table, ``averages`` the output of :func:`average_daily_demand`. Cover is NULL
+    when there is no demand (stock never runs out by selling) and 0 when nothing is on hand.
+    """
+    cover = (F.when(F.col("current_stock") <= 0, F.lit(0.0))
+             .when(F.col("avg_daily_demand") > 0, F.col("current_stock") / F.col("avg_daily_demand")))
+    return (stock.filter(F.col("is_active")).select("product_id", "name", "current_stock")
+            .join(averages.select("product_id", "avg_daily_demand"), "product_id", "left")
+            .select("product_id", "name", "current_stock",
+                    F.coalesce("avg_daily_demand", F.lit(0.0)).alias("avg_daily_demand"),
+                    cover.alias("days_of_cover"))
+            .orderBy(F.col("days_of_cover").asc_nulls_last(), "product_id"))
+
+
+DAYS_OF_COVER_SQL = f"""WITH {GAPS_CTE},
+stats AS (SELECT product_id, AVG(units) AS mean FROM filled GROUP BY product_id),
+b AS (SELECT product_id, SUM(quantity_change) AS s FROM inventory_ledger GROUP BY product_id)
+SELECT p.product_id, p.name, CAST(COALESCE(b.s, 0) AS BIGINT) AS current_stock,
+       LEAST(GREATEST(COALESCE(s.mean, 0.0), 0.0), 999999.99) AS avg_daily_demand,
+       CASE WHEN COALESCE(b.s, 0) <= 0 THEN 0.0
+            WHEN COALESCE(s.mean, 0) > 0 THEN COALESCE(b.s, 0) / LEAST(s.mean, 999999.99) END AS days_of_cover
+FROM products p LEFT JOIN b ON b.product_id = p.product_id LEFT JOIN stats s ON s.product_id = p.product_id
+WHERE p.is_active
+ORDER BY days_of_cover ASC NULLS LAST, p.product_id"""

@@ -186,3 +186,23 @@ SELECT CAST(COALESCE(SUM(quantity_change), 0) AS BIGINT) AS units_on_hand FROM i
 URGENT_REORDERS_SQL = f"""WITH {STOCK_CTE}
 SELECT product_id, name, sku, current_stock, threshold FROM stock
 WHERE is_active AND current_stock <= threshold ORDER BY current_stock, product_id LIMIT 5"""
+
+
+def stock_value_by_category(stock: DataFrame) -> DataFrame:
+    """Per category of active products: products, units on hand (positive balances only) and their sales value.
+
+    Negative balances are shortfalls, not stock, so they add nothing to the value; a NULL price counts as 0 and a
+    NULL category forms its own group.
+    """
+    units = F.greatest(F.col("current_stock"), F.lit(0).cast("long"))
+    value = units.cast("decimal(20,0)") * F.coalesce("selling_price", F.lit(0).cast("decimal(12,2)"))
+    return (stock.filter(F.col("is_active")).groupBy("category")
+            .agg(F.count(F.lit(1)).alias("products"), F.sum(units).cast("long").alias("units_on_hand"),
+                 F.sum(value).cast("decimal(38,2)").alias("stock_value")))
+
+
+STOCK_VALUE_BY_CATEGORY_SQL = f"""WITH {STOCK_CTE}
+SELECT category, CAST(COUNT(*) AS BIGINT) AS products, CAST(SUM(GREATEST(current_stock, 0)) AS BIGINT) AS units_on_hand,
+       CAST(SUM(CAST(GREATEST(current_stock, 0) AS DECIMAL(20,0)) * COALESCE(selling_price, 0)) AS DECIMAL(38,2))
+         AS stock_value
+FROM stock WHERE is_active GROUP BY category"""

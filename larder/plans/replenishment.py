@@ -165,3 +165,11 @@ def replace_forecasts(spark: SparkSession, location: str, as_of: dt.date = DEFAU
     fresh = replenishment.forecast_rows(_forecast(t, as_of, policy, use_model=False))
     return publish(replace_by_key(t.forecasts, fresh, demand.active_ids(t.products), ["product_id"]),
                    folder, "forecasts")
+
+
+def days_of_cover(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF,
+                  policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Days each active product's stock lasts at its mean daily demand, soonest first."""
+    t = Tables(spark, location)
+    averages = demand.average_daily_demand(t.products, _series(t, as_of, policy), policy)
+    return demand.days_of_cover(stock_levels(t.products, t.ledger, policy), averages)

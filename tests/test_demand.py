@@ -20,6 +20,7 @@ CASES = [
     (jobs.compute_reorder_suggestions, replenishment.COMPUTE_REORDER_SUGGESTIONS_SQL),
     (jobs.mean_demand_plan, replenishment.MEAN_DEMAND_PLAN_SQL),
     (jobs.replace_forecasts, replenishment.REPLACE_FORECASTS_SQL),
+    (jobs.days_of_cover, demand.DAYS_OF_COVER_SQL),
 ]
 
 

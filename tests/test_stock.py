@@ -14,6 +14,7 @@ CASES = [
     (jobs.stock_kpis, ops.STOCK_KPIS_SQL),
     (jobs.health_score, ops.HEALTH_SCORE_SQL),
     (jobs.quantity_on_hand, ops.QUANTITY_ON_HAND_SQL),
+    (jobs.stock_value_by_category, ops.STOCK_VALUE_BY_CATEGORY_SQL),
 ]
 
 
