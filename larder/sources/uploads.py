@@ -7,7 +7,7 @@ import job, which must see the raw cells to report why a row was skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.operators.ids import allocate_ids
@@ -23,30 +23,40 @@ UPLOAD_FIELDS = (
 )
 
 
+# Widest upload file read; cells beyond it would be dropped, so a wider file fails instead (see below).
+MAX_COLUMNS = 64
+
+
 def read_product_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read upload CSV files as text rows bound by header name.
+    """Read upload CSV files as text rows, each file's fields bound by the names in its own header.
 
-    Every file's header is read separately (``spark.read.csv`` with ``header``) and fields are selected by name,
-    so reordered columns read the same and extra columns are ignored. Cells keep their spaces; a blank cell
-    becomes an empty string. ``row_id`` numbers rows in file order: files by path, then the byte offset of the
-    row, which Spark keeps through ``input_file_name`` and ``monotonically_increasing_id`` within one scan.
+    Files may list the fields in any order and carry extra columns. Every row is read positionally as text
+    (``multiLine``, so a file is read whole by one task and quoted cells may hold commas, quotes and line breaks);
+    each file's first row is its header, and a field's cell is looked up at the position of its name in that
+    header. Cells keep their spaces and a blank cell is an empty string. ``row_id`` numbers data rows in file
+    order (files by path). A file lacking a field, or wider than ``MAX_COLUMNS``, fails the job.
     """
-    reader = (spark.read.option("header", True).option("inferSchema", False)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("nullValue", None).option("emptyValue", "").option("multiLine", True)
-              .option("escape", '"'))
-    raw = reader.csv(paths)
-    present = {c.lower(): c for c in raw.columns}
-    missing = [h for h, _ in UPLOAD_FIELDS if h.lower() not in present]
-    if missing:
-        raise ValueError(f"upload lacks header field(s) {', '.join(missing)}")
-    rows = raw.select(
-        F.input_file_name().alias("upload_file"),
-        F.monotonically_increasing_id().alias("_pos"),
-        *[F.coalesce(F.col(f"`{present[h.lower()]}`"), F.lit("")).alias(c) for h, c in UPLOAD_FIELDS],
-    )
-    # A file is read whole by one task (multiLine), so (file, position in scan) is its row order; ids follow it.
-    return allocate_ids(rows, ["upload_file", "_pos"], "row_id", ordered=True).select(
+    schema = ", ".join(f"_c{i} string" for i in range(MAX_COLUMNS + 1))
+    raw = (spark.read.schema(schema).option("header", False).option("multiLine", True).option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .csv(paths))
+    cells = F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)])
+    rows = raw.select(F.input_file_name().alias("upload_file"), F.monotonically_increasing_id().alias("_pos"),
+                      cells.alias("_cells"), F.col(f"_c{MAX_COLUMNS}").isNotNull().alias("_too_wide"))
+    firsts = rows.groupBy("upload_file").agg(F.min("_pos").alias("_pos"))
+    headers = rows.join(firsts, ["upload_file", "_pos"], "left_semi").select(
+        "upload_file", F.col("_cells").alias("_header"))
+    data = rows.join(firsts, ["upload_file", "_pos"], "left_anti").join(headers, "upload_file")
+
+    def field(header_name: str) -> Column:
+        at = F.array_position("_header", header_name)
+        missing = F.raise_error(F.concat(F.lit(f"upload lacks header field {header_name}: "), F.col("upload_file")))
+        return F.when(at == 0, missing).otherwise(F.coalesce(F.element_at("_cells", at.cast("int")), F.lit("")))
+
+    too_wide = F.raise_error(F.concat(F.lit(f"upload wider than {MAX_COLUMNS} columns: "), F.col("upload_file")))
+    bound = data.select("upload_file", "_pos",
+                        *[F.when(F.col("_too_wide"), too_wide).otherwise(field(h)).alias(c) for h, c in UPLOAD_FIELDS])
+    return allocate_ids(bound, ["upload_file", "_pos"], "row_id", ordered=True).select(
         "row_id", "upload_file", *[c for _, c in UPLOAD_FIELDS])
 
 
