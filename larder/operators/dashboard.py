@@ -123,28 +123,33 @@ def dashboard(products: DataFrame, ledger: DataFrame, purchases: DataFrame, sale
               forecasts: DataFrame, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> Dashboard:
     """Catalog counts, stock KPIs, health score, pending order value and units on hand as one row.
 
-    Each part is a one-row aggregate; they are cross-joined, which is a join of single rows. The ledger is
-    aggregated per product once: units on hand are the sum of those balances (unknown products included).
+    The ledger is aggregated per product once and full-outer-joined to the catalog: catalog rows give the counts
+    and KPIs, and every balance (unknown products included) adds to units on hand, so one ledger scan and one
+    shuffle serve the whole row. The pending order value is a one-row aggregate cross-joined to it.
     """
     balances = st.ledger_balances(ledger)
-    stock = products.join(balances, "product_id", "left").select(
-        "product_id", "name", "sku", "is_active",
+    catalog = products.select("product_id", "name", "sku", "is_active", "reorder_threshold",
+                              F.lit(True).alias("_known"))
+    joined = catalog.join(balances, "product_id", "full").select(
+        "product_id", "name", "sku", F.coalesce("_known", F.lit(False)).alias("_known"),
+        F.coalesce("is_active", F.lit(False)).alias("is_active"),
         F.coalesce("current_stock", F.lit(0).cast("long")).alias("current_stock"),
         F.coalesce("reorder_threshold", F.lit(policy.default_threshold)).cast("int").alias("threshold"))
-    active = F.col("is_active")
-    counts = stock.agg(
-        F.count(F.lit(1)).alias("total_products"),
+    active = F.col("_known") & F.col("is_active")
+    counts = joined.agg(
+        F.count_if(F.col("_known")).alias("total_products"),
         F.count_if(active).alias("active_products"),
         F.count_if(active & st.is_sold_out()).alias("out_of_stock"),
         F.count_if(active & st.is_low()).alias("low_stock"),
+        F.coalesce(F.sum("current_stock"), F.lit(0)).cast("long").alias("units_on_hand"),
     ).withColumn("reorder_count", F.col("out_of_stock") + F.col("low_stock"))
     score = F.when(F.col("active_products") > 0,
                    F.expr("(active_products - reorder_count) * 100 div active_products")).otherwise(100)
-    on_hand = balances.agg(F.coalesce(F.sum("current_stock"), F.lit(0)).cast("long").alias("units_on_hand"))
     summary = (counts.withColumn("health_score", score.cast("int"))
-               .crossJoin(pending_po_value(purchases)).crossJoin(on_hand)
+               .crossJoin(pending_po_value(purchases))
                .select("total_products", "active_products", "out_of_stock", "low_stock", "reorder_count",
                        "health_score", "pending_po_value", "units_on_hand"))
+    stock = joined.filter(F.col("_known"))
     return Dashboard(
         summary=summary,
         top_sellers=top_sellers(sale_items, products, policy),
