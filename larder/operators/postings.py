@@ -193,17 +193,29 @@ def cart_totals(cart_lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def draft_purchase_lines(suggestions: DataFrame, products: DataFrame, product_vendors: DataFrame,
-                         policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Purchase lines for pending suggestions of active products, at a default cost share of the price."""
+                         policy: Policy = DEFAULT_POLICY, cost_ratio: float | None = None,
+                         overrides: DataFrame | None = None) -> DataFrame:
+    """Purchase lines for pending suggestions of active products, at a default cost share of the price.
+
+    ``cost_ratio`` defaults to the policy's share (the alert page drafts at 70%; the forecast board drafts at the
+    full price, ratio 1). ``overrides`` (product_id, quantity, cost_price) replaces the drafted quantity or cost of
+    a product where given; NULL keeps the default.
+    """
     pending = suggestions.filter((F.col("status") == PENDING) & (F.col("recommended_quantity") > 0))
     active = products.filter(F.col("is_active")).select("product_id", "selling_price")
-    ratio = F.lit(str(policy.draft_cost_ratio)).cast("decimal(3,2)")
+    ratio = F.lit(str(policy.draft_cost_ratio if cost_ratio is None else cost_ratio)).cast("decimal(5,4)")
     cost = F.round(F.coalesce("selling_price", F.lit(0).cast("decimal(12,2)")) * ratio, 2).cast("decimal(12,2)")
-    return (pending.join(active, "product_id", "inner")
-            .join(product_vendors.select("product_id", "vendor_id"), "product_id", "left")
-            .select("product_id", "vendor_id", F.col("recommended_quantity").alias("quantity"),
-                    cost.alias("cost_price"),
-                    (cost * F.col("recommended_quantity")).cast("decimal(28,2)").alias("line_total")))
+    lines = (pending.join(active, "product_id", "inner")
+             .join(product_vendors.select("product_id", "vendor_id"), "product_id", "left")
+             .select("product_id", "vendor_id", F.col("recommended_quantity").alias("quantity"),
+                     cost.alias("cost_price")))
+    if overrides is not None:
+        changes = overrides.select("product_id", F.col("quantity").cast("long").alias("_qty"),
+                                   F.col("cost_price").cast("decimal(12,2)").alias("_cost"))
+        lines = lines.join(changes, "product_id", "left").select(
+            "product_id", "vendor_id", F.coalesce("_qty", "quantity").alias("quantity"),
+            F.coalesce("_cost", "cost_price").alias("cost_price"))
+    return lines.withColumn("line_total", (F.col("cost_price") * F.col("quantity")).cast("decimal(28,2)"))
 
 
 def drafts_as_cart(drafts: DataFrame, now: dt.datetime, cart_id: int = 0) -> DataFrame:

@@ -37,11 +37,13 @@ def _conform(col_name: str, stored, declared) -> Column:
 
 def conform(df: DataFrame, schema: StructType, name: str = "table") -> DataFrame:
     """Select the declared columns of ``df`` by name, cast to their declared types."""
-    stored = {f.name: f.dataType for f in df.schema.fields}
-    missing = [f.name for f in schema.fields if f.name not in stored]
+    # Names match case-insensitively, like Spark's own column resolution (databases may upper-case them).
+    stored = {f.name.lower(): (f.name, f.dataType) for f in df.schema.fields}
+    missing = [f.name for f in schema.fields if f.name.lower() not in stored]
     if missing:
         raise SchemaMismatch(f"{name} lacks column(s) {', '.join(missing)}")
-    return df.select([_conform(f.name, stored[f.name], f.dataType).alias(f.name) for f in schema.fields])
+    return df.select([_conform(stored[f.name.lower()][0], stored[f.name.lower()][1], f.dataType).alias(f.name)
+                      for f in schema.fields])
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:

@@ -87,3 +87,22 @@ def test_suggest_to_receive_raises_stock_by_ordered_quantity(spark, sf001):
     drafted = jobs.reorder_purchase_orders(spark, sf001).agg(F.sum("units")).first()[0]
     sums = out.agg(F.sum("received"), F.sum(F.col("stock_after") - F.col("stock_before"))).first()
     assert sums[0] == drafted == sums[1]
+
+
+def test_draft_overrides_and_ratio(spark):
+    suggestions = spark.createDataFrame([(1, 10, "PENDING"), (2, 5, "PENDING"), (3, 0, "PENDING"), (4, 7, "CLOSED")],
+                                        "product_id long, recommended_quantity long, status string")
+    products = spark.createDataFrame([(i, Decimal("10.05"), True) for i in range(1, 5)],
+                                     "product_id long, selling_price decimal(12,2), is_active boolean")
+    vendors = spark.createDataFrame([(1, 9)], "product_id long, vendor_id long")
+    drafts = {r.product_id: r for r in postings.draft_purchase_lines(suggestions, products, vendors).collect()}
+    assert set(drafts) == {1, 2}
+    assert drafts[1].cost_price == Decimal("7.04") and drafts[1].vendor_id == 9 and drafts[2].vendor_id is None
+    full = postings.draft_purchase_lines(suggestions, products, vendors, cost_ratio=1.0).collect()
+    assert {r.cost_price for r in full} == {Decimal("10.05")}
+    overrides = spark.createDataFrame([(1, 3, None), (2, None, Decimal("1.50"))],
+                                      "product_id long, quantity long, cost_price decimal(12,2)")
+    changed = {r.product_id: r for r in postings.draft_purchase_lines(suggestions, products, vendors,
+                                                                        overrides=overrides).collect()}
+    assert (changed[1].quantity, changed[1].cost_price, changed[1].line_total) == (3, Decimal("7.04"), Decimal("21.12"))
+    assert (changed[2].quantity, changed[2].cost_price) == (5, Decimal("1.50"))
