@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.columns import first_failure, is_number_text, truncate_int
 from larder.operators.ids import allocate_ids, max_id
+from larder.operators.joins import join_small
 from larder.policy import DEFAULT_POLICY, Policy
 
 PRODUCT_COLUMNS = ["product_id", "sku", "name", "category", "unit", "selling_price", "reorder_threshold", "is_active"]
@@ -166,8 +167,11 @@ def never_moved(products: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def without_products(table: DataFrame, ids: DataFrame) -> DataFrame:
-    """``table`` without the rows of the listed products; identical rows are removed one by one."""
-    return table.join(ids.select("product_id").distinct(), "product_id", "left_anti")
+    """``table`` without the rows of the listed products; identical rows are removed one by one.
+
+    The id list is size-checked and broadcast when small, so fact rows are not shuffled by product.
+    """
+    return join_small(table, ids.select("product_id").distinct(), "product_id", "left_anti")
 
 
 def add_vendors(vendors: DataFrame, entries: DataFrame) -> Batch:

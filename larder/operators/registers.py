@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.columns import contains_ci, date_lit, date_text, day_start, money_text
+from larder.operators.joins import join_small
 from larder.policy import DEFAULT_POLICY, PENDING, RECEIVED, Policy
 
 UNKNOWN_VENDOR = "Unknown Vendor"
@@ -50,18 +51,20 @@ def search_sales(sales: DataFrame, sale_items: DataFrame, products: DataFrame, t
     """Sales whose number contains ``term`` or that have a line whose product name contains it (case ignored).
 
     A sale found by number counts all its lines; one found only by product name counts just the matching lines.
-    The name test is decided once per product, then carried to the lines by a join on product_id; the lines are
-    reduced to two counters per sale before they meet the headers.
+    The name test is decided once per product; the lines of the matching products are picked with a semi join
+    against that (size-checked, usually broadcast) id set, so no line is shuffled by product. Both line counts are
+    reduced per sale before they meet the headers.
     """
     rows = _sales_in_period(sales, period, as_of, policy)
-    named = products.select("product_id", contains_ci("name", term).alias("name_match"))
-    per_sale = (sale_items.select("sale_id", "product_id")
-                .join(named, "product_id", "left")
-                .groupBy("sale_id")
-                .agg(F.count(F.lit(1)).alias("lines"),
-                     F.count_if(F.coalesce("name_match", F.lit(False))).alias("name_lines")))
+    matched = products.filter(contains_ci("name", term)).select("product_id").distinct()
+    name_lines = (join_small(sale_items.select("sale_id", "product_id"), matched, "product_id", "left_semi")
+                  .groupBy("sale_id").agg(F.count(F.lit(1)).alias("name_lines")))
     id_match = F.col("sale_id").cast("string").contains(term)
-    joined = rows.join(per_sale, "sale_id", "left").withColumn("_id_match", id_match)
+    by_id = rows.filter(id_match).select("sale_id")
+    all_lines = _line_counts(sale_items.join(by_id, "sale_id", "left_semi"), "sale_id").withColumnRenamed(
+        "items_count", "lines")
+    joined = (rows.join(name_lines, "sale_id", "left").join(all_lines, "sale_id", "left")
+              .withColumn("_id_match", id_match))
     return (joined.filter(F.col("_id_match") | (F.coalesce("name_lines", F.lit(0)) > 0))
             .select("sale_id", "sale_date", "total_amount",
                     F.when(F.col("_id_match"), F.coalesce("lines", F.lit(0)))
