@@ -1,7 +1,7 @@
 """Catalog and vendor upkeep jobs.
 
 Each job writes the changed table as a new snapshot in its run folder (never over its input) together with the
-rejected input rows and a small report, and returns the rows the contract of the job describes.
+rejected input rows and a small report, and returns the rows that were added or the table after the change.
 """
 
 from __future__ import annotations
