@@ -141,7 +141,14 @@ def run_plan(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF,
         folder, "fresh_suggestions")
     suggestions_table = publish(replace_by_key(t.suggestions, suggestions, processed_ids, ["product_id"]),
                                 folder, "reorder_suggestions")
-    processed = fresh.agg(F.count_distinct("product_id").alias("products_processed"))
+    # Report: products processed, and how many were forecast by the model or fell back to the mean, and why.
+    per_product = fresh.groupBy("product_id").agg(F.max("fallback_reason").alias("fallback_reason"))
+    processed = publish(per_product.agg(
+        F.count(F.lit(1)).alias("products_processed"),
+        F.count_if(F.col("fallback_reason").isNull()).alias("model_forecasts"),
+        F.count_if(F.col("fallback_reason") == "short history").alias("short_history"),
+        F.count_if(F.col("fallback_reason") == "fit failed").alias("fit_failed"),
+        F.count_if(F.col("fallback_reason") == "diverged").alias("diverged")), folder, "report")
     return PlanRun(folder, fresh, suggestions, forecasts_table, suggestions_table, processed)
 
 

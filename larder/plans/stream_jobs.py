@@ -20,7 +20,7 @@ def ledger_source(location: str) -> str:
 
 
 def stock_levels_stream(spark: SparkSession, location: str, run_id: str | None = None,
-                        source: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+                        source: str | None = None, files_per_batch: int | None = 1000) -> DataFrame:
     """Current stock of every product seen in the ledger stream."""
     folder = run_folder(spark, "stock_levels_stream", run_id)
     log = sl.UpdateLog(f"{folder}/balance_updates", ["product_id"])
@@ -30,7 +30,7 @@ def stock_levels_stream(spark: SparkSession, location: str, run_id: str | None =
 
 
 def stock_alerts_stream(spark: SparkSession, location: str, run_id: str | None = None,
-                        source: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+                        source: str | None = None, files_per_batch: int | None = 1000) -> DataFrame:
     """Low-stock alerts over the ledger stream; the alert change log is written per micro-batch."""
     products = Tables(spark, location).products
     folder = run_folder(spark, "stock_alerts_stream", run_id)
@@ -43,7 +43,7 @@ def stock_alerts_stream(spark: SparkSession, location: str, run_id: str | None =
 
 
 def daily_sales_stream(spark: SparkSession, location: str, run_id: str | None = None,
-                       source: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+                       source: str | None = None, files_per_batch: int | None = 1000) -> DataFrame:
     """Units sold per product and day from the ledger stream; late rows still count."""
     folder = run_folder(spark, "daily_sales_stream", run_id)
     log = sl.UpdateLog(f"{folder}/daily_updates", ["product_id", "day"])

@@ -178,3 +178,6 @@ def test_plan_rerun_reuses_published_tables(spark, sf0001):
     active = spark.read.parquet(f"{sf0001}/products.parquet").filter("is_active").select("product_id")
     kept = stored.join(active, "product_id", "left_anti").count()
     assert first.forecasts_table.count() == kept + 28 * active.count()
+    report = first.processed.first()
+    assert report.products_processed == active.count()
+    assert report.model_forecasts == 0 and report.short_history > 0

@@ -79,3 +79,32 @@ def test_sales_search_counts(spark):
     by_id = registers.search_sales(sales, items, products, "1").collect()
     assert [(r.sale_id, r.items_count) for r in by_id] == [(10, 2)]
     assert registers.search_sales(sales, items, products, "tea").count() == 0
+
+
+def _alert_inputs(spark):
+    stock = spark.createDataFrame(
+        [(1, "S1", "Low", None, Decimal("2.00"), True, 0, 10), (2, "S2", "Some", None, None, True, 5, 10),
+         (3, "S3", "Lots", None, Decimal("4.00"), True, 60, 10), (4, "S4", "Off", None, None, False, 0, 10)],
+        "product_id long, sku string, name string, category string, selling_price decimal(12,2), "
+        "is_active boolean, current_stock long, threshold int")
+    products = spark.createDataFrame([(1, "S1", "Low", Decimal("2.00"), True), (4, "S4", "Off", None, False)],
+                                     "product_id long, sku string, name string, selling_price decimal(12,2), "
+                                     "is_active boolean")
+    suggestions = spark.createDataFrame([(1, 30, "PENDING"), (4, 8, "PENDING"), (1, 9, "pending")],
+                                        "product_id long, recommended_quantity long, status string")
+    return stock, suggestions, products
+
+
+@pytest.mark.parametrize("alert_type,severity,expected", [
+    ("All", "All", {("Low Stock", 1), ("Low Stock", 2), ("Reorder Required", 1), ("Overstock", 3)}),
+    ("All", "High", {("Low Stock", 1), ("Reorder Required", 1)}),
+    ("All", "Medium", {("Low Stock", 2), ("Reorder Required", 1)}),
+    ("All", "Low", {("Overstock", 3), ("Reorder Required", 1)}),
+    ("Low Stock", "All", {("Low Stock", 1), ("Low Stock", 2)}),
+    ("Overstock", "High", set()),
+    ("Reorder Required", "Low", {("Reorder Required", 1)}),
+])
+def test_alert_feed_filters(spark, alert_type, severity, expected):
+    stock, suggestions, products = _alert_inputs(spark)
+    feed = alerts.alert_feed(stock, suggestions, products, alert_type, severity).collect()
+    assert {(r.alert_type, r.product_id) for r in feed} == expected

@@ -38,7 +38,7 @@ def test_restart_neither_loses_nor_double_counts(spark, sf001):
     folder = _split_ledger(spark, sf001, 4)
     run_id = f"restart-{uuid.uuid4().hex}"
     # First run sees only the first two files; the rest arrive later.
-    first = jobs.stock_levels_stream(spark, sf001, run_id=run_id, source=f"{folder}/part-00[01]")
+    first = jobs.stock_levels_stream(spark, sf001, run_id=run_id, source=f"{folder}/part-00[01]", files_per_batch=1)
     assert first.count() > 0
     final = jobs.daily_sales_stream(spark, sf001, run_id=run_id, source=f"{folder}/part-*")
     assert final.count() > 0
@@ -51,7 +51,7 @@ def test_restart_neither_loses_nor_double_counts(spark, sf001):
 def test_alert_changes_clear_when_stock_rises(spark, sf001):
     folder = _split_ledger(spark, sf001, 3)
     run_id = f"alerts-{uuid.uuid4().hex}"
-    jobs.stock_alerts_stream(spark, sf001, run_id=run_id, source=f"{folder}/part-*")
+    jobs.stock_alerts_stream(spark, sf001, run_id=run_id, source=f"{folder}/part-*", files_per_batch=1)
     from larder.sources.sinks import run_folder
     log = sl.UpdateLog(f"{run_folder(spark, 'stock_alerts_stream', run_id)}/alert_changes", ["product_id"])
     latest = sl.alert_log_view(spark, log)
