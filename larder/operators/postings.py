@@ -182,13 +182,23 @@ def pending_order_receipts(purchases: DataFrame, purchase_items: DataFrame, now:
 
 
 def cart_totals(cart_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per cart as entered: type, line count and grand total (cost on purchase lines, current price on sales)."""
-    priced = cart_lines.join(products.select("product_id", "selling_price"), "product_id", "left")
-    price = F.when(F.col("cart_type") == PURCHASE, F.col("cost_price")).otherwise(F.col("selling_price"))
-    amount = F.coalesce(price * F.col("quantity"), F.lit(0))
+    """Per cart as entered: type, line count and grand total (cost on purchase lines, current price on sales).
+
+    Lines are first reduced per cart and product (so a product on many lines meets the catalog once per cart), then
+    priced and summed per cart. A line with an unknown price adds 0.
+    """
+    is_purchase = F.col("cart_type") == PURCHASE
+    per_product = cart_lines.groupBy("cart_id", "product_id").agg(
+        F.max("cart_type").alias("cart_type"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.when(~is_purchase, F.col("quantity"))).alias("sale_units"),
+        F.sum(F.when(is_purchase, F.coalesce(F.col("cost_price") * F.col("quantity"), F.lit(0)))).alias("cost"))
+    priced = per_product.join(products.select("product_id", "selling_price"), "product_id", "left")
+    amount = (F.coalesce(F.col("cost"), F.lit(0))
+              + F.coalesce(F.col("selling_price") * F.col("sale_units"), F.lit(0)))
     return priced.groupBy("cart_id").agg(
         F.max("cart_type").alias("cart_type"),
-        F.count(F.lit(1)).alias("line_count"),
+        F.sum("lines").alias("line_count"),
         F.sum(amount).cast("decimal(28,2)").alias("grand_total"))
 
 

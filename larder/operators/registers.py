@@ -121,7 +121,7 @@ def purchase_register(purchases: DataFrame, purchase_items: DataFrame, vendors:
     how = "inner" if (by_name is not None or vendor is not None) else "left"
     counts = _line_counts(purchase_items.join(orders.select("purchase_id"), "purchase_id", "left_semi"),
                           "purchase_id")
-    return (orders.join(names, "vendor_id", how).join(counts, "purchase_id", "left")
+    return (join_small(orders, names, "vendor_id", how).join(counts, "purchase_id", "left")
             .select("purchase_id", "purchase_date",
                     F.coalesce("total_amount", F.lit(0).cast("decimal(18,2)")).alias("total_amount"),
                     "status", _vendor_name().alias("vendor_name"),
