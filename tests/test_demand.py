@@ -181,3 +181,19 @@ def test_plan_rerun_reuses_published_tables(spark, sf0001):
     report = first.processed.first()
     assert report.products_processed == active.count()
     assert report.model_forecasts == 0 and report.short_history > 0
+
+
+def test_plan_resumes_after_a_stop(spark, sf0001):
+    from larder.policy import DEFAULT_AS_OF, DEFAULT_POLICY
+    from larder.sources.sinks import publish, run_folder
+    from larder.sources.tables import Tables
+    run_id = f"stopped-{uuid.uuid4().hex}"
+    # A run that stopped right after publishing its fresh forecast.
+    folder = run_folder(spark, "mean_demand_plan", run_id)
+    fresh = publish(jobs._forecast(Tables(spark, sf0001), DEFAULT_AS_OF, DEFAULT_POLICY, False), folder,
+                    "fresh_forecast")
+    resumed = jobs.run_plan(spark, sf0001, use_model=False, run_id=run_id)
+    assert resumed.forecast.inputFiles() == fresh.inputFiles()
+    complete = jobs.run_plan(spark, sf0001, use_model=False)
+    assert sorted(resumed.suggestions_table.collect()) == sorted(complete.suggestions_table.collect())
+    assert resumed.forecasts_table.count() == complete.forecasts_table.count()
