@@ -35,14 +35,8 @@ def is_number_text(text: Column) -> Column:
     return F.coalesce(F.trim(text).rlike(NUMBER_PATTERN), F.lit(False))
 
 
-def number_or_null(text: Column, precision: int = 38, scale: int = 10) -> Column:
-    """The decimal value of a number typed as text, NULL when it is not one."""
-    return F.when(is_number_text(text), F.trim(text).cast(f"decimal({precision},{scale})"))
 
 
-def money_2dp(value: Column) -> Column:
-    """Round half up to 2 places as decimal(12,2)."""
-    return F.round(value, 2).cast("decimal(12,2)")
 
 
 def truncate_int(value: Column) -> Column:
@@ -59,8 +53,6 @@ def first_failure(*checks: tuple[Column, str]) -> Column:
     return expr
 
 
-def blank_to_null(text: Column) -> Column:
-    return F.when(F.trim(text) != "", text)
 
 
 def is_weekend(day: Column) -> Column:

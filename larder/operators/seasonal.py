@@ -39,10 +39,6 @@ ITERATIONS = 40
 STEP = 1e-6
 TOLERANCE = 1e-10
 
-MODEL_OUTPUT = ("product_id long, step int, forecast_date date, predicted_demand double, "
-                "fit_ok boolean, fit_note string")
-
-
 def difference(x: np.ndarray) -> np.ndarray:
     """(1 - B)(1 - B^7) along the last axis: drops the first 8 points."""
     d = x[..., SEASON:] - x[..., :-SEASON]

@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,7 +78,3 @@ def replace_by_key(existing: DataFrame, fresh: DataFrame, processed: DataFrame,
     """
     kept = existing.join(processed.select(*keys).distinct(), keys, "left_anti")
     return kept.unionByName(fresh.select(*existing.columns))
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))
