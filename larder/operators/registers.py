@@ -228,3 +228,42 @@ SELECT sale_id, 'SALE-' || CAST(sale_id AS VARCHAR) AS sale_label,
        strftime(sale_date, '%d %b %Y, %I:%M %p') AS date_text,
        '₹' || format('{:,.2f}', COALESCE(total_amount, 0)) AS amount_text
 FROM sale_headers"""
+
+
+def vendor_spend(purchases: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Per vendor: orders placed, total spend (every status), value received, value still open, last order date.
+
+    Orders are reduced per vendor with map-side partial sums before they meet the vendor list, so a vendor with a
+    large share of the orders is combined inside each map task. Vendors without orders show zeros.
+    """
+    amount = F.coalesce("total_amount", F.lit(0).cast("decimal(18,2)"))
+    per_vendor = purchases.groupBy("vendor_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(amount).alias("total_spend"),
+        F.sum(F.when(F.col("status") == RECEIVED, amount)).alias("received_value"),
+        F.sum(F.when(F.col("status") == PENDING, amount)).alias("open_value"),
+        F.max("purchase_date").alias("last_order_date"))
+    zero = F.lit(0).cast("decimal(28,2)")
+    return (vendors.select("vendor_id", "name").join(per_vendor, "vendor_id", "left")
+            .select("vendor_id", "name",
+                    F.coalesce("orders", F.lit(0).cast("long")).alias("orders"),
+                    F.coalesce(F.col("total_spend").cast("decimal(28,2)"), zero).alias("total_spend"),
+                    F.coalesce(F.col("received_value").cast("decimal(28,2)"), zero).alias("received_value"),
+                    F.coalesce(F.col("open_value").cast("decimal(28,2)"), zero).alias("open_value"),
+                    "last_order_date")
+            .orderBy(F.col("total_spend").desc(), "vendor_id"))
+
+
+VENDOR_SPEND_SQL = """
+WITH o AS (
+  SELECT vendor_id, COUNT(*) AS orders, SUM(COALESCE(total_amount, 0)) AS total_spend,
+         SUM(COALESCE(total_amount, 0)) FILTER (WHERE status = 'RECEIVED') AS received_value,
+         SUM(COALESCE(total_amount, 0)) FILTER (WHERE status = 'PENDING') AS open_value,
+         MAX(purchase_date) AS last_order_date
+  FROM purchases GROUP BY vendor_id)
+SELECT v.vendor_id, v.name, CAST(COALESCE(o.orders, 0) AS BIGINT) AS orders,
+       CAST(COALESCE(o.total_spend, 0) AS DECIMAL(28,2)) AS total_spend,
+       CAST(COALESCE(o.received_value, 0) AS DECIMAL(28,2)) AS received_value,
+       CAST(COALESCE(o.open_value, 0) AS DECIMAL(28,2)) AS open_value, o.last_order_date
+FROM vendor_master v LEFT JOIN o ON o.vendor_id = v.vendor_id
+ORDER BY total_spend DESC, v.vendor_id"""

@@ -184,3 +184,9 @@ def register_labels(spark: SparkSession, location: str) -> DataFrame:
 def sale_labels(spark: SparkSession, location: str) -> DataFrame:
     """Display labels of sales."""
     return registers.sale_labels(Tables(spark, location).sales)
+
+
+def vendor_spend(spark: SparkSession, location: str) -> DataFrame:
+    """Orders, spend, received and open value per vendor, biggest spend first."""
+    t = Tables(spark, location)
+    return registers.vendor_spend(t.purchases, t.vendors)

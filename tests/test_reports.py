@@ -32,6 +32,7 @@ CASES = [
     (jobs.purchase_summary, registers.PURCHASE_SUMMARY_SQL, False),
     (jobs.register_labels, registers.REGISTER_LABELS_SQL, False),
     (jobs.sale_labels, registers.SALE_LABELS_SQL, False),
+    (jobs.vendor_spend, registers.VENDOR_SPEND_SQL, True),
 ]
 
 
