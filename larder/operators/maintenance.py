@@ -195,7 +195,8 @@ def add_vendors(vendors: DataFrame, entries: DataFrame) -> Batch:
 _NUM = r"'^[+-]?[0-9]+(\.[0-9]+)?$'"
 
 
-def _num_sql(col: str) -> str:
+def number_sql(col: str) -> str:
+    """SQL of the decimal value of number text in ``col`` (NULL when not a number or too large)."""
     return (f"CASE WHEN regexp_full_match(trim({col}), {_NUM}) AND abs(CAST(trim({col}) AS DECIMAL(38,10))) < 1e9 "
             f"THEN CAST(trim({col}) AS DECIMAL(38,10)) END")
 
@@ -203,8 +204,8 @@ def _num_sql(col: str) -> str:
 IMPORT_PRODUCTS_SQL = f"""
 WITH v AS (
   SELECT row_id, sku, name, NULLIF(trim(category), '') IS NULL AS cat_blank, category,
-         NULLIF(trim(unit), '') IS NULL AS unit_blank, unit, {_num_sql('price')} AS price_n,
-         {_num_sql('reorder_pt')} AS thr_n
+         NULLIF(trim(unit), '') IS NULL AS unit_blank, unit, {number_sql('price')} AS price_n,
+         {number_sql('reorder_pt')} AS thr_n
   FROM product_uploads
   WHERE trim(sku) <> '' AND trim(name) <> '' AND trim(price) <> ''),
 ok AS (SELECT * FROM v WHERE price_n IS NOT NULL AND thr_n IS NOT NULL
@@ -216,35 +217,6 @@ SELECT row_id, sku, name, CASE WHEN cat_blank THEN NULL ELSE category END AS cat
        true AS is_active
 FROM first"""
 
-ADD_PRODUCTS_SQL = f"""
-WITH v AS (
-  SELECT row_id, sku, name, category, unit, {_num_sql('price')} AS price_n, {_num_sql('reorder_pt')} AS thr_n
-  FROM product_uploads WHERE trim(sku) <> '' AND trim(name) <> ''),
-ok AS (SELECT * FROM v WHERE (price_n IS NULL OR price_n >= 0) AND (thr_n IS NULL OR thr_n >= 0)
-       AND sku NOT IN (SELECT sku FROM products WHERE sku IS NOT NULL)),
-first AS (SELECT * FROM ok WHERE row_id IN (SELECT MIN(row_id) FROM ok GROUP BY sku))
-SELECT row_id, sku, name, CASE WHEN trim(category) = '' THEN 'Other' ELSE category END AS category,
-       CASE WHEN trim(unit) = '' THEN 'Pc' ELSE unit END AS unit,
-       CAST(COALESCE(round(price_n, 2), 0) AS DECIMAL(12,2)) AS selling_price,
-       CAST(COALESCE(trunc(thr_n), 10) AS INTEGER) AS reorder_threshold, true AS is_active
-FROM first"""
-
-UPDATE_PRODUCTS_SQL = f"""
-WITH v AS (
-  SELECT row_id, sku, name, category, unit, {_num_sql('price')} AS price_n, {_num_sql('reorder_pt')} AS thr_n
-  FROM product_uploads WHERE sku IN (SELECT sku FROM products)),
-ok AS (SELECT * FROM v WHERE trim(name) <> '' AND price_n >= 0 AND thr_n >= 0),
-last AS (SELECT * FROM ok WHERE row_id IN (SELECT MAX(row_id) FROM ok GROUP BY sku))
-SELECT p.product_id, p.sku, COALESCE(l.name, p.name) AS name,
-       CASE WHEN l.row_id IS NULL THEN p.category WHEN trim(l.category) = '' THEN 'Other' ELSE l.category END
-         AS category,
-       CASE WHEN l.row_id IS NULL THEN p.unit WHEN trim(l.unit) = '' THEN 'Pc' ELSE l.unit END AS unit,
-       CASE WHEN l.row_id IS NULL THEN p.selling_price ELSE CAST(round(l.price_n, 2) AS DECIMAL(12,2)) END
-         AS selling_price,
-       CASE WHEN l.row_id IS NULL THEN p.reorder_threshold ELSE CAST(trunc(l.thr_n) AS INTEGER) END
-         AS reorder_threshold,
-       p.is_active
-FROM products p LEFT JOIN last l ON l.sku = p.sku"""
 
 SET_PRODUCTS_ACTIVE_SQL = """
 SELECT product_id, sku, name, category, unit, selling_price, reorder_threshold,
@@ -269,6 +241,3 @@ counts AS (
 SELECT table_name, CAST(b AS BIGINT) AS rows_before, CAST(r AS BIGINT) AS rows_removed,
        CAST(b - r AS BIGINT) AS rows_after FROM counts"""
 
-ADD_VENDORS_SQL = """
-SELECT vendor_id AS source_vendor_id, name, contact, address, COALESCE(lead_time_days, 0) AS lead_time_days
-FROM vendor_master WHERE trim(name) <> '' AND (lead_time_days IS NULL OR lead_time_days >= 0)"""

@@ -40,20 +40,19 @@ def import_products(spark: SparkSession, location: str) -> DataFrame:
     return import_products_run(spark, location).rows
 
 
-def add_products(spark: SparkSession, location: str, run_id: str | None = None) -> DataFrame:
-    """Add typed product entries (the upload rows stand in for form entries); returns the accepted rows."""
+def add_products(spark: SparkSession, location: str, entries: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Add a batch of typed product entries (row_id, sku, name, category, unit, price, reorder_pt as typed) with the
+    entry form's checks and defaults; writes the new catalog and the refused entries, returns the accepted rows."""
     t = Tables(spark, location)
     folder = run_folder(spark, "add_products", run_id)
-    return _publish_batch(maintenance.add_products(t.products, upload_rows(t.product_uploads)), folder,
-                          "products").rows
+    return _publish_batch(maintenance.add_products(t.products, entries), folder, "products").rows
 
 
-def update_products(spark: SparkSession, location: str, run_id: str | None = None) -> DataFrame:
-    """Apply product edits keyed by SKU (upload rows for known SKUs stand in for edits); returns the new catalog."""
+def update_products(spark: SparkSession, location: str, changes: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Apply a batch of product edits keyed by SKU (same columns as entries); writes and returns the new catalog."""
     t = Tables(spark, location)
     folder = run_folder(spark, "update_products", run_id)
-    return _publish_batch(maintenance.update_products(t.products, upload_rows(t.product_uploads)), folder,
-                          "products").table
+    return _publish_batch(maintenance.update_products(t.products, changes), folder, "products").table
 
 
 def set_products_active(spark: SparkSession, location: str, run_id: str | None = None) -> DataFrame:
@@ -84,9 +83,9 @@ def delete_products(spark: SparkSession, location: str, run_id: str | None = Non
     return counts
 
 
-def add_vendors(spark: SparkSession, location: str, run_id: str | None = None) -> DataFrame:
-    """Resubmit every stored vendor as a new one (no duplicate check); returns the accepted rows."""
+def add_vendors(spark: SparkSession, location: str, entries: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Add a batch of vendors (source_vendor_id, name, contact, address, lead_time_days) with the form's checks and
+    no duplicate check; writes the new vendor table and the refused rows, returns the accepted rows."""
     t = Tables(spark, location)
     folder = run_folder(spark, "add_vendors", run_id)
-    entries = t.vendors.withColumnRenamed("vendor_id", "source_vendor_id")
     return _publish_batch(maintenance.add_vendors(t.vendors, entries), folder, "vendor_master").rows

@@ -1,3 +1,5 @@
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,11 +9,8 @@ from tests.oracle import assert_matches, duck
 
 CASES = [
     (jobs.import_products, maintenance.IMPORT_PRODUCTS_SQL),
-    (jobs.add_products, maintenance.ADD_PRODUCTS_SQL),
-    (jobs.update_products, maintenance.UPDATE_PRODUCTS_SQL),
     (jobs.set_products_active, maintenance.SET_PRODUCTS_ACTIVE_SQL),
     (jobs.delete_products, maintenance.DELETE_PRODUCTS_SQL),
-    (jobs.add_vendors, maintenance.ADD_VENDORS_SQL),
 ]
 
 
@@ -57,3 +56,54 @@ def test_delete_leaves_no_orphans(spark, odd):
     assert all(r.rows_after == r.rows_before - r.rows_removed for r in counts.values())
     assert counts["products"].rows_removed == spark.read.parquet(f"{odd}/products.parquet").filter(
         ~F.col("is_active")).count()
+
+
+CATALOG = ("product_id long, sku string, name string, category string, unit string, selling_price decimal(12,2), "
+           "reorder_threshold int, is_active boolean")
+
+
+def _catalog(spark):
+    return spark.createDataFrame([(1, "A1", "Milk", "Dairy", "Ltr", Decimal("50.00"), None, True),
+                                  (2, "B2", "Bread", "Bakery", "Pc", Decimal("40.00"), 5, False)], CATALOG)
+
+
+def test_add_products_form_checks_and_defaults(spark):
+    # Made-up form entries, including blank, negative and repeated ones.
+    rows = [("C3", "Tea", "", " ", "", ""), ("C3", "Tea again", "Beverages", "Box", "5", "1"),
+            ("A1", "Milk again", "Dairy", "Ltr", "1", "1"), ("D4", " ", "Other", "Pc", "1", "1"),
+            ("E5", "Jam", "Spreads", "Jar", "-1", "2"), ("F6", "Salt", "Grocery", "Kg", "12.345", "3.9"),
+            ("G7", "Rice", "Grocery", "Kg", "abc", "x")]
+    batch = maintenance.add_products(_catalog(spark), _uploads(spark, rows))
+    added = {r.sku: r for r in batch.rows.collect()}
+    assert set(added) == {"C3", "F6", "G7"}
+    assert (added["C3"].name, added["C3"].category, added["C3"].unit, added["C3"].selling_price,
+            added["C3"].reorder_threshold) == ("Tea", "Other", "Pc", Decimal("0.00"), 10)
+    assert (added["F6"].selling_price, added["F6"].reorder_threshold) == (Decimal("12.35"), 3)
+    assert (added["G7"].selling_price, added["G7"].reorder_threshold) == (Decimal("0.00"), 10)
+    assert batch.rejects.count() == 4
+    assert sorted(r.product_id for r in batch.table.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_update_products_last_valid_change_wins(spark):
+    # Made-up edits: two valid changes of A1 (the later wins), an invalid one after them, an unknown SKU.
+    rows = [("A1", "Milk 1L", "Dairy", "Ltr", "55", "8"), ("A1", "Milk 2L", "", "", "60.005", "9.9"),
+            ("A1", "Milk bad", "Dairy", "Ltr", "-1", "8"), ("Z9", "Ghost", "Other", "Pc", "1", "1")]
+    table = {r.sku: r for r in maintenance.update_products(_catalog(spark), _uploads(spark, rows)).table.collect()}
+    a1 = table["A1"]
+    assert (a1.product_id, a1.name, a1.category, a1.unit, a1.selling_price, a1.reorder_threshold, a1.is_active) == (
+        1, "Milk 2L", "Other", "Pc", Decimal("60.01"), 9, True)
+    assert table["B2"].name == "Bread" and table["B2"].is_active is False and "Z9" not in table
+
+
+def test_add_vendors_checks_and_new_ids(spark):
+    vendors = spark.createDataFrame([(7, "Acme", None, None, 3)],
+                                    "vendor_id long, name string, contact string, address string, lead_time_days int")
+    # Made-up vendor form rows, one duplicate name and one with a blank name.
+    entries = spark.createDataFrame([(1, "Acme", "", None, None), (2, "  ", None, None, 1), (3, "Bolt", None, "x", -1),
+                                     (4, "Cork", "c", "a", 2)],
+                                    "source_vendor_id long, name string, contact string, address string, "
+                                    "lead_time_days int")
+    batch = maintenance.add_vendors(vendors, entries)
+    assert {(r.source_vendor_id, r.lead_time_days) for r in batch.rows.collect()} == {(1, 0), (4, 2)}
+    assert sorted(r.vendor_id for r in batch.table.collect()) == [7, 8, 9]
+    assert {r.source_vendor_id for r in batch.rejects.collect()} == {2, 3}
