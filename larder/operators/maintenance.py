@@ -216,28 +216,3 @@ SELECT row_id, sku, name, CASE WHEN cat_blank THEN NULL ELSE category END AS cat
        CAST(round(price_n, 2) AS DECIMAL(12,2)) AS selling_price, CAST(trunc(thr_n) AS INTEGER) AS reorder_threshold,
        true AS is_active
 FROM first"""
-
-
-SET_PRODUCTS_ACTIVE_SQL = """
-SELECT product_id, sku, name, category, unit, selling_price, reorder_threshold,
-       is_active AND product_id IN (SELECT product_id FROM inventory_ledger) AS is_active
-FROM products"""
-
-DELETE_PRODUCTS_SQL = """
-WITH gone AS (SELECT product_id FROM products WHERE NOT is_active),
-counts AS (
-  SELECT 'reorder_suggestions' AS table_name, COUNT(*) AS b,
-         COUNT(*) FILTER (WHERE product_id IN (SELECT product_id FROM gone)) AS r FROM reorder_suggestions
-  UNION ALL SELECT 'forecasts', COUNT(*), COUNT(*) FILTER (WHERE product_id IN (SELECT product_id FROM gone))
-  FROM forecasts
-  UNION ALL SELECT 'inventory_ledger', COUNT(*), COUNT(*) FILTER (WHERE product_id IN (SELECT product_id FROM gone))
-  FROM inventory_ledger
-  UNION ALL SELECT 'sale_items', COUNT(*), COUNT(*) FILTER (WHERE product_id IN (SELECT product_id FROM gone))
-  FROM sale_items
-  UNION ALL SELECT 'purchase_items', COUNT(*), COUNT(*) FILTER (WHERE product_id IN (SELECT product_id FROM gone))
-  FROM purchase_items
-  UNION ALL SELECT 'products', COUNT(*), COUNT(*) FILTER (WHERE product_id IN (SELECT product_id FROM gone))
-  FROM products)
-SELECT table_name, CAST(b AS BIGINT) AS rows_before, CAST(r AS BIGINT) AS rows_removed,
-       CAST(b - r AS BIGINT) AS rows_after FROM counts"""
-

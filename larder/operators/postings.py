@@ -293,16 +293,6 @@ SELECT cart_id, line_no, product_id, 'PURCHASE' AS transaction_type, quantity AS
        CAST(po_date AS TIMESTAMP) + INTERVAL 18 HOUR AS transaction_date
 FROM ok WHERE status = 'RECEIVED'"""
 
-RECEIVE_PURCHASES_SQL = """
-SELECT i.id AS purchase_item_id, i.product_id, 'PURCHASE' AS transaction_type, i.purchase_id AS reference_id,
-       i.quantity AS quantity_change, TIMESTAMP '2031-03-31 18:00:00' AS transaction_date
-FROM purchase_items i JOIN purchases p ON p.purchase_id = i.purchase_id WHERE p.status = 'PENDING'"""
-
-APPEND_LEDGER_ROWS_SQL = """
-SELECT product_id, transaction_type, reference_id, quantity_change, transaction_date FROM inventory_ledger
-UNION ALL
-SELECT i.product_id, 'PURCHASE', i.purchase_id, i.quantity, TIMESTAMP '2031-03-31 18:00:00'
-FROM purchase_items i JOIN purchases p ON p.purchase_id = i.purchase_id WHERE p.status = 'PENDING'"""
 
 _DRAFTED = """
 d AS (

@@ -55,22 +55,24 @@ def update_products(spark: SparkSession, location: str, changes: DataFrame, run_
     return _publish_batch(maintenance.update_products(t.products, changes), folder, "products").table
 
 
-def set_products_active(spark: SparkSession, location: str, run_id: str | None = None) -> DataFrame:
-    """Deactivate every product that never moved in the ledger; returns the new catalog."""
+def set_products_active(spark: SparkSession, location: str, ids: DataFrame, active: bool,
+                        run_id: str | None = None) -> DataFrame:
+    """Set the active flag of the listed products (a DataFrame of product_id); writes and returns the new catalog.
+    History is untouched. ``larder.operators.maintenance.never_moved`` lists products that never moved."""
     t = Tables(spark, location)
-    table = maintenance.set_products_active(t.products, maintenance.never_moved(t.products, t.ledger), False)
+    table = maintenance.set_products_active(t.products, ids, active)
     return publish(table, run_folder(spark, "set_products_active", run_id), "products")
 
 
 DELETABLE = ("reorder_suggestions", "forecasts", "inventory_ledger", "sale_items", "purchase_items", "products")
 
 
-def delete_products(spark: SparkSession, location: str, run_id: str | None = None) -> DataFrame:
-    """Hard-delete inactive products from six tables (headers stay); returns per-table row counts."""
+def delete_products(spark: SparkSession, location: str, ids: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Hard-delete the listed products (a DataFrame of product_id) and every row that refers to them from six
+    tables; sale and order headers stay. Writes the six tables and returns per-table row counts."""
     t = Tables(spark, location)
     folder = run_folder(spark, "delete_products", run_id)
-    ids = t.products.filter(~F.col("is_active")).select("product_id")
-    ids = publish(ids, folder, "deleted_ids")
+    ids = publish(ids.select("product_id").distinct(), folder, "deleted_ids")
     counts = None
     for name in DELETABLE:
         before = t.read(name)

@@ -77,24 +77,20 @@ def receive_purchases_run(spark: SparkSession, purchases: DataFrame, purchase_it
     return ReceiptRun(publish(receipt.purchases, folder, "purchases"), publish(receipt.ledger, folder, "ledger_rows"))
 
 
-def receive_purchases(spark: SparkSession, location: str, now: dt.datetime = DEFAULT_NOW,
+def receive_purchases(spark: SparkSession, location: str, requested: DataFrame, now: dt.datetime = DEFAULT_NOW,
                       run_id: str | None = None) -> DataFrame:
-    """Receive every PENDING order: statuses rewritten, one ledger row per line at receipt time."""
+    """Receive the requested orders (a DataFrame of purchase_id) that are PENDING: writes the purchases with their
+    new statuses and one ledger row per line at receipt time, and returns those ledger rows."""
     t = Tables(spark, location)
     folder = run_folder(spark, "receive_purchases", run_id)
-    return receive_purchases_run(spark, t.purchases, t.purchase_items, t.purchases.select("purchase_id"), now,
-                                 folder).ledger_rows
+    return receive_purchases_run(spark, t.purchases, t.purchase_items, requested, now, folder).ledger_rows
 
 
-def append_ledger_rows(spark: SparkSession, location: str, now: dt.datetime = DEFAULT_NOW,
-                       run_id: str | None = None) -> DataFrame:
-    """The ledger after appending receipt rows for every open order's lines, dated ``now``.
-
-    Only the batch is written; the result is the stored ledger (untouched) plus the batch.
-    """
+def append_ledger_rows(spark: SparkSession, location: str, batch: DataFrame, run_id: str | None = None) -> DataFrame:
+    """The ledger after appending ``batch`` (ledger rows): only the batch is written; the stored ledger is untouched
+    and the result is the stored ledger plus the batch."""
     t = Tables(spark, location)
-    batch = postings.pending_order_receipts(t.purchases, t.purchase_items, now)
-    written = publish(batch, run_folder(spark, "append_ledger_rows", run_id), "ledger_rows")
+    written = publish(batch.select(*t.ledger.columns), run_folder(spark, "append_ledger_rows", run_id), "ledger_rows")
     return append_rows(t.ledger, written)
 
 

@@ -9,8 +9,6 @@ from tests.oracle import assert_matches, duck
 
 CASES = [
     (jobs.import_products, maintenance.IMPORT_PRODUCTS_SQL),
-    (jobs.set_products_active, maintenance.SET_PRODUCTS_ACTIVE_SQL),
-    (jobs.delete_products, maintenance.DELETE_PRODUCTS_SQL),
 ]
 
 
@@ -51,7 +49,8 @@ def test_import_counts_sum_to_rows_read(spark, sf001):
 
 
 def test_delete_leaves_no_orphans(spark, odd):
-    counts = {r.table_name: r for r in jobs.delete_products(spark, odd).collect()}
+    ids = spark.read.parquet(f"{odd}/products.parquet").filter(~F.col("is_active")).select("product_id")
+    counts = {r.table_name: r for r in jobs.delete_products(spark, odd, ids).collect()}
     assert set(counts) == set(jobs.DELETABLE)
     assert all(r.rows_after == r.rows_before - r.rows_removed for r in counts.values())
     assert counts["products"].rows_removed == spark.read.parquet(f"{odd}/products.parquet").filter(
@@ -107,3 +106,12 @@ def test_add_vendors_checks_and_new_ids(spark):
     assert {(r.source_vendor_id, r.lead_time_days) for r in batch.rows.collect()} == {(1, 0), (4, 2)}
     assert sorted(r.vendor_id for r in batch.table.collect()) == [7, 8, 9]
     assert {r.source_vendor_id for r in batch.rejects.collect()} == {2, 3}
+
+
+def test_set_active_flags_only_listed(spark):
+    products = _catalog(spark)
+    ids = spark.createDataFrame([(2,), (2,), (9,)], "product_id long")
+    on = {r.product_id: r.is_active for r in maintenance.set_products_active(products, ids, True).collect()}
+    assert on == {1: True, 2: True}
+    off = {r.product_id: r.is_active for r in maintenance.set_products_active(products, ids.limit(0), False).collect()}
+    assert off == {1: True, 2: False}

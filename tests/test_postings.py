@@ -12,8 +12,6 @@ CASES = [
     (jobs.post_sales, postings.POST_SALES_SQL),
     (jobs.split_purchase_orders, postings.SPLIT_PURCHASE_ORDERS_SQL),
     (jobs.post_purchase_receipts, postings.POST_PURCHASE_RECEIPTS_SQL),
-    (jobs.receive_purchases, postings.RECEIVE_PURCHASES_SQL),
-    (jobs.append_ledger_rows, postings.APPEND_LEDGER_ROWS_SQL),
     (jobs.cart_totals, postings.CART_TOTALS_SQL),
     (jobs.draft_purchase_lines, postings.DRAFT_PURCHASE_LINES_SQL),
     (jobs.reorder_purchase_orders, postings.REORDER_PURCHASE_ORDERS_SQL),
@@ -106,3 +104,23 @@ def test_draft_overrides_and_ratio(spark):
                                                                         overrides=overrides).collect()}
     assert (changed[1].quantity, changed[1].cost_price, changed[1].line_total) == (3, Decimal("7.04"), Decimal("21.12"))
     assert (changed[2].quantity, changed[2].cost_price) == (5, Decimal("1.50"))
+
+
+def test_append_keeps_existing_rows(spark, sf0001):
+    ledger = spark.read.parquet(f"{sf0001}/inventory_ledger.parquet")
+    # Made-up receipt rows, one an exact copy of an existing row: both must stay.
+    batch = ledger.limit(1).unionByName(ledger.limit(1).withColumn("quantity_change", F.lit(99)))
+    after = jobs.append_ledger_rows(spark, sf0001, batch)
+    assert after.count() == ledger.count() + 2
+    assert after.exceptAll(ledger).count() == 2 and ledger.exceptAll(after).count() == 0
+
+
+def test_receive_job_only_pending_requested(spark, sf0001):
+    purchases = spark.read.parquet(f"{sf0001}/purchases.parquet")
+    items = spark.read.parquet(f"{sf0001}/purchase_items.parquet")
+    some = purchases.filter("status = 'PENDING'").select("purchase_id").limit(3)
+    wanted = {r.purchase_id for r in some.collect()}
+    rows = jobs.receive_purchases(spark, sf0001, some.unionByName(purchases.filter("status <> 'PENDING'")
+                                                                   .select("purchase_id").limit(2)))
+    assert {r.reference_id for r in rows.collect()} <= wanted
+    assert rows.count() == items.filter(F.col("purchase_id").isin(list(wanted))).count()
