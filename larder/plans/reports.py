@@ -1,7 +1,7 @@
 """Catalog, alert, dashboard and register reports as runnable jobs.
 
-Each job reads the tables under ``location`` and returns its result lazily; parameters default to the values the
-store's standard reports use (reporting date, search terms and filters) and can be passed explicitly.
+Each job reads the tables under ``location`` and returns its result lazily; parameters default to the store's
+reporting date and saved report views (``larder.policy.SAVED_VIEWS``) and can be passed explicitly.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import alerts, catalog, dashboard, registers
 from larder.operators import stock as st
-from larder.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
+from larder.policy import DEFAULT_AS_OF, DEFAULT_POLICY, SAVED_VIEWS, Policy
 from larder.sources.tables import Tables
 from larder.sources.uploads import upload_rows
 
@@ -22,14 +22,14 @@ def active_products(spark: SparkSession, location: str) -> DataFrame:
     return catalog.active_products(Tables(spark, location).products)
 
 
-def product_catalog(spark: SparkSession, location: str, search: str | None = "tea",
-                    category: str | None = "Beverages", active: bool | None = None) -> DataFrame:
+def product_catalog(spark: SparkSession, location: str, search: str | None = SAVED_VIEWS.catalog_search,
+                    category: str | None = SAVED_VIEWS.catalog_category, active: bool | None = None) -> DataFrame:
     """Catalog with stock, filtered by search term, category and activity (None = all)."""
     t = Tables(spark, location)
     return catalog.product_catalog(t.products, t.ledger, search, category, active)
 
 
-def product_lookup(spark: SparkSession, location: str, term: str = "chai") -> DataFrame:
+def product_lookup(spark: SparkSession, location: str, term: str = SAVED_VIEWS.lookup_term) -> DataFrame:
     """The first product matching a search term, with its stock."""
     t = Tables(spark, location)
     return catalog.product_lookup(t.products, t.ledger, term)
@@ -66,7 +66,8 @@ def pending_reorders(spark: SparkSession, location: str) -> DataFrame:
     return alerts.pending_reorders(t.suggestions, t.products)
 
 
-def alert_feed(spark: SparkSession, location: str, alert_type: str = "All", severity: str = "High",
+def alert_feed(spark: SparkSession, location: str, alert_type: str = SAVED_VIEWS.alert_type,
+               severity: str = SAVED_VIEWS.alert_severity,
                policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One alert list filtered by type and severity."""
     t = Tables(spark, location)
@@ -88,7 +89,7 @@ def forecast_board(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_
                                     as_of, policy)
 
 
-def forecast_board_search(spark: SparkSession, location: str, term: str = "milk",
+def forecast_board_search(spark: SparkSession, location: str, term: str = SAVED_VIEWS.board_search,
                           as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The forecast board narrowed by a search term."""
     return dashboard.search_board(forecast_board(spark, location, as_of), term)
@@ -127,7 +128,7 @@ def forecast_by_day(spark: SparkSession, location: str, as_of: dt.date = DEFAULT
     return dashboard.forecast_by_day(Tables(spark, location).forecasts, as_of)
 
 
-def product_forecast(spark: SparkSession, location: str, name: str = "Sunvale Toned Milk 1 L",
+def product_forecast(spark: SparkSession, location: str, name: str = SAVED_VIEWS.featured_product,
                      as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Next seven forecast rows of a product chosen by name."""
     t = Tables(spark, location)
@@ -139,21 +140,22 @@ def approx_top_sellers(spark: SparkSession, location: str, k: int = 20) -> DataF
     return dashboard.approx_top_sellers(Tables(spark, location).sale_items, k)
 
 
-def sales_register(spark: SparkSession, location: str, period: str = "Last 7 Days",
+def sales_register(spark: SparkSession, location: str, period: str = SAVED_VIEWS.sales_period,
                    as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Sales of the period with line counts, newest first."""
     t = Tables(spark, location)
     return registers.sales_register(t.sales, t.sale_items, period, as_of)
 
 
-def sales_register_search(spark: SparkSession, location: str, term: str = "12", period: str = "All",
-                          as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def sales_register_search(spark: SparkSession, location: str, term: str = SAVED_VIEWS.sales_search,
+                          period: str = "All", as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Sales found by sale number or product name."""
     t = Tables(spark, location)
     return registers.search_sales(t.sales, t.sale_items, t.products, term, period, as_of)
 
 
-def sales_summary(spark: SparkSession, location: str, term: str = "12", period: str = "All") -> DataFrame:
+def sales_summary(spark: SparkSession, location: str, term: str = SAVED_VIEWS.sales_search,
+                  period: str = "All") -> DataFrame:
     """Revenue and transactions over the searched sales register."""
     return registers.sales_summary(sales_register_search(spark, location, term, period))
 
@@ -164,8 +166,8 @@ def purchase_register(spark: SparkSession, location: str) -> DataFrame:
     return registers.purchase_register(t.purchases, t.purchase_items, t.vendors)
 
 
-def purchase_register_search(spark: SparkSession, location: str, term: str = "riverbend",
-                             vendor: str | None = None, status: str | None = "PENDING") -> DataFrame:
+def purchase_register_search(spark: SparkSession, location: str, term: str = SAVED_VIEWS.purchase_search,
+                             vendor: str | None = None, status: str | None = SAVED_VIEWS.purchase_status) -> DataFrame:
     """Purchase register searched by order number or vendor name, filtered by vendor and status."""
     t = Tables(spark, location)
     return registers.purchase_register(t.purchases, t.purchase_items, t.vendors, term, vendor, status)

@@ -52,6 +52,29 @@ class Policy:
 
 DEFAULT_POLICY = Policy()
 
+
+@dataclass(frozen=True)
+class SavedViews:
+    """The store's saved report views: the searches and filters its standard reports open with.
+
+    Every report job takes these as parameters; the defaults below are the views the store has saved.
+    """
+
+    catalog_search: str = "tea"
+    catalog_category: str = "Beverages"
+    lookup_term: str = "chai"
+    board_search: str = "milk"
+    featured_product: str = "Sunvale Toned Milk 1 L"
+    alert_type: str = "All"
+    alert_severity: str = "High"
+    sales_period: str = "Last 7 Days"
+    sales_search: str = "12"
+    purchase_search: str = "riverbend"
+    purchase_status: str = "PENDING"
+
+
+SAVED_VIEWS = SavedViews()
+
 # Reporting date and posting time the packaged jobs use unless told otherwise: the close of the
 # current trading period of the store's data.
 DEFAULT_AS_OF = dt.date(2031, 3, 31)
