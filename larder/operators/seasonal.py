@@ -255,7 +255,12 @@ def sarimax_forecast(inputs: DataFrame, as_of: dt.date, policy: Policy = DEFAULT
     the cluster's parallelism); byte-based adaptive coalescing would otherwise pack it into a few tasks.
     """
     spark = inputs.sparkSession
-    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    if partitions is None:
+        try:
+            partitions = spark.sparkContext.defaultParallelism
+        except Exception:  # sessions without a local SparkContext (Spark Connect)
+            partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = max(1, partitions)
     horizon = policy.horizon_days
 
     width = policy.lookback_days + 1

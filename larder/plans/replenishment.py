@@ -136,11 +136,12 @@ def run_plan(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF,
         replace_by_key(t.forecasts, replenishment.forecast_rows(fresh), processed_ids, ["product_id"]),
         folder, "forecasts")
     horizons = replenishment.horizons_from_forecast(fresh, policy)
-    suggestions = publish(
-        replenishment.reorder_suggestions(stock_levels(t.products, t.ledger, policy), horizons, now, policy),
-        folder, "fresh_suggestions")
-    suggestions_table = publish(replace_by_key(t.suggestions, suggestions, processed_ids, ["product_id"]),
+    fresh_suggestions = replenishment.reorder_suggestions(stock_levels(t.products, t.ledger, policy), horizons,
+                                                          now, policy)
+    suggestions_table = publish(replace_by_key(t.suggestions, fresh_suggestions, processed_ids, ["product_id"]),
                                 folder, "reorder_suggestions")
+    # Every row of a processed product in the new table is a fresh one.
+    suggestions = suggestions_table.join(processed_ids, "product_id", "left_semi")
     # Report: products processed, and how many were forecast by the model or fell back to the mean, and why.
     per_product = fresh.groupBy("product_id").agg(F.max("fallback_reason").alias("fallback_reason"))
     processed = publish(per_product.agg(
