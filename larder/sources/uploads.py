@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.operators.ids import allocate_ids
+from larder.operators.joins import join_small
 
 # Header fields of an upload file and the column each one fills.
 UPLOAD_FIELDS = (
@@ -43,10 +44,12 @@ def read_product_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     cells = F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)])
     rows = raw.select(F.input_file_name().alias("upload_file"), F.monotonically_increasing_id().alias("_pos"),
                       cells.alias("_cells"), F.col(f"_c{MAX_COLUMNS}").isNotNull().alias("_too_wide"))
+    # One row per file: joined to the data rows through a size-checked broadcast, so a file holding most rows is
+    # never shuffled to one task by its name.
     firsts = rows.groupBy("upload_file").agg(F.min("_pos").alias("_pos"))
-    headers = rows.join(firsts, ["upload_file", "_pos"], "left_semi").select(
+    headers = join_small(rows, firsts, ["upload_file", "_pos"], "left_semi").select(
         "upload_file", F.col("_cells").alias("_header"))
-    data = rows.join(firsts, ["upload_file", "_pos"], "left_anti").join(headers, "upload_file")
+    data = join_small(join_small(rows, firsts, ["upload_file", "_pos"], "left_anti"), headers, "upload_file")
 
     def field(header_name: str) -> Column:
         at = F.array_position("_header", header_name)
