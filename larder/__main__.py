@@ -1,6 +1,6 @@
 """Run a job from the command line: ``python -m larder JOB LOCATION [--show N]``.
 
-JOB is any job function in ``larder.plans`` (for example ``stock_alerts``, ``forecast_board``, ``refresh_plan``,
+JOB is any job in ``larder.plans`` that needs only the store location (for example ``stock_alerts``, ``forecast_board``, ``refresh_plan``,
 ``post_sales``, ``import_products``, ``stock_levels_stream``). The result is written to ``--out`` as Parquet, or its
 first rows are shown.
 """
@@ -21,8 +21,13 @@ def jobs() -> dict[str, object]:
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "location"]:
+            sig = inspect.signature(fn)
+            params = list(sig.parameters.values())
+            runnable = (fn.__module__ == module.__name__ and not name.startswith("_")
+                        and [p.name for p in params[:2]] == ["spark", "location"]
+                        and all(p.default is not inspect.Parameter.empty for p in params[2:])
+                        and sig.return_annotation in ("DataFrame", "pyspark.sql.DataFrame"))
+            if runnable:
                 found[name] = fn
     return found
 
