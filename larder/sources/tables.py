@@ -1,6 +1,7 @@
 """Reading the store's tables with their declared schemas.
 
-A table lives at ``<location>/<name>.parquet`` (a file or a folder of part files). :func:`read_table` binds
+A table lives at ``<location>/<name>.parquet`` (a file or a folder of part files), or in a catalog database
+(``catalog:<database>``). :func:`read_table` binds
 columns by name, casts them to the declared type and fails on a missing column or on a value that cannot take
 its type, so a bad file stops the job instead of silently producing NULLs.
 """
@@ -46,9 +47,18 @@ def conform(df: DataFrame, schema: StructType, name: str = "table") -> DataFrame
                       for f in schema.fields])
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``location`` and conform it to its declared schema."""
+    """Read table ``name`` and conform it to its declared schema.
+
+    ``location`` is a folder holding ``<name>.parquet``, or ``catalog:<database>`` for tables saved in the session's
+    catalog (where bucketing by document id, if the tables were saved with it, lets joins skip their shuffle).
+    """
     schema = schemas.TABLES[name]
+    if location.startswith(CATALOG_PREFIX):
+        return conform(spark.table(f"{location[len(CATALOG_PREFIX):]}.{name}"), schema, name)
     return conform(spark.read.parquet(table_path(location, name)), schema, name)
 
 

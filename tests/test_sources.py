@@ -71,3 +71,13 @@ def test_csv_missing_header_fails(spark):
     path = _write(folder, "bad.csv", "SKU,Name,Category,Unit,Price\nA1,Milk,Dairy,Ltr,50\n")
     with pytest.raises(PySparkException):
         read_product_csv(spark, path).collect()
+
+
+def test_catalog_location_reads_saved_tables(spark, sf0001):
+    db = "larder_catalog_test"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{tempfile.mkdtemp(prefix='warehouse-')}'")
+    ledger = spark.read.parquet(f"{sf0001}/inventory_ledger.parquet")
+    ledger.write.mode("overwrite").bucketBy(4, "product_id").saveAsTable(f"{db}.inventory_ledger")
+    back = read_table(spark, f"catalog:{db}", "inventory_ledger")
+    assert back.schema == schemas.INVENTORY_LEDGER
+    assert back.count() == ledger.count()
