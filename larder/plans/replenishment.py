@@ -80,8 +80,12 @@ def sanitize_forecast(spark: SparkSession, location: str, as_of: dt.date = DEFAU
     return replenishment.sanitize_forecast(sarimax_forecast(spark, location, as_of, policy), policy)
 
 
-def _forecast(t: Tables, as_of: dt.date, policy: Policy, use_model: bool) -> DataFrame:
+def _forecast(t: Tables, as_of: dt.date, policy: Policy, use_model: bool, stage=None) -> DataFrame:
+    """Horizon forecasts of the active products. ``stage`` (optional) materializes the demand series, which both
+    the mean and the model branch read; without it Spark may compute the series once per branch."""
     series = _series(t, as_of, policy)
+    if stage is not None:
+        series = stage(series, "demand_series")
     averages = demand.average_daily_demand(t.products, series, policy)
     model = None
     if use_model:
@@ -130,7 +134,10 @@ def run_plan(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF,
     """
     t = Tables(spark, location)
     folder = run_folder(spark, "refresh_plan" if use_model else "mean_demand_plan", run_id)
-    fresh = publish(_forecast(t, as_of, policy, use_model), folder, "fresh_forecast")
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        return publish(df, folder, name)
+
+    fresh = publish(_forecast(t, as_of, policy, use_model, stage), folder, "fresh_forecast")
     processed_ids = demand.active_ids(t.products)
     forecasts_table = publish(
         replace_by_key(t.forecasts, replenishment.forecast_rows(fresh), processed_ids, ["product_id"]),
