@@ -107,9 +107,10 @@ def draft_purchase_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def reorder_orders_run(spark: SparkSession, location: str, now: dt.datetime = DEFAULT_NOW,
-                       run_id: str | None = None, job: str = "reorder_purchase_orders") -> postings.Posting:
+                       run_id: str | None = None, folder: str | None = None) -> postings.Posting:
+    """Draft lines from all pending suggestions and place them as one PENDING cart split by vendor."""
     t = Tables(spark, location)
-    folder = run_folder(spark, job, run_id)
+    folder = folder or run_folder(spark, "reorder_purchase_orders", run_id)
     drafts = postings.draft_purchase_lines(t.suggestions, t.products, t.product_vendors)
     cart = postings.drafts_as_cart(drafts, now)
     posting = postings.split_purchase_orders(t.products, t.vendors, t.purchases, t.purchase_items, cart, now,
@@ -129,7 +130,7 @@ def suggest_to_receive(spark: SparkSession, location: str, now: dt.datetime = DE
     """Order all pending suggestions, receive the orders at ``now`` and show each active product's stock rise."""
     t = Tables(spark, location)
     folder = run_folder(spark, "suggest_to_receive", run_id)
-    posting = reorder_orders_run(spark, location, now, run_id=folder.rsplit("/", 1)[-1], job="suggest_to_receive")
+    posting = reorder_orders_run(spark, location, now, folder=folder)
     new_orders = posting.headers.filter(F.col("status") == PENDING)
     purchases = t.purchases.unionByName(new_orders)
     items = posting.items.select("id", "purchase_id", "product_id", "quantity", "cost_price")
