@@ -53,6 +53,14 @@ def product_lookup(products: DataFrame, ledger: DataFrame, term: str, policy: Po
             .withColumn("well_stocked", F.col("stock") > policy.well_stocked_level))
 
 
+def filter_by_name_or_sku(rows: DataFrame, term: str | None) -> DataFrame:
+    """Rows of a result (any DataFrame with name and sku) whose name or SKU contains ``term``, case ignored.
+
+    Applied to a result as shown, for example the five urgent reorders after their limit; no term keeps all rows.
+    """
+    return rows.filter(name_or_sku_contains(term)) if term else rows
+
+
 def vendor_directory(vendors: DataFrame) -> DataFrame:
     """Every vendor's id and name, by name (code point order) then id."""
     return vendors.select("vendor_id", "name").orderBy("name", "vendor_id")

@@ -65,3 +65,18 @@ def test_purchase_register_filters(spark):
              for r in registers.purchase_register(purchases, items, vendors).collect()}
     assert names[14] == ("Unknown Vendor", 0, Decimal("0.00")) and names[15][0] == "Unknown Vendor"
     assert names[12] == ("Acme Foods", 2, Decimal("0.00"))
+
+
+def test_search_terms_are_literal_and_case_blind(spark):
+    from larder.operators import stock as st
+    stock = spark.createDataFrame(
+        [(1, "A_1", "50% OFF Tea", None, None, True, 0, 10), (2, "A11", "500 off tea", None, None, True, 1, 10),
+         (3, "b-3", "Green TEA", None, None, True, 2, 10), (4, "c-4", "Coffee", None, None, True, 3, 10)],
+        "product_id long, sku string, name string, category string, selling_price decimal(12,2), "
+        "is_active boolean, current_stock long, threshold int")
+    urgent = st.urgent_reorders(stock)
+
+    def ids(term):
+        return sorted(r.product_id for r in catalog.filter_by_name_or_sku(urgent, term).collect())
+
+    assert ids("%") == [1] and ids("a_1") == [1] and ids("TeA") == [1, 2, 3] and ids(None) == [1, 2, 3, 4]
