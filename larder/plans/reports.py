@@ -14,7 +14,8 @@ from larder.operators import alerts, catalog, dashboard, registers
 from larder.operators import stock as st
 from larder.policy import DEFAULT_AS_OF, DEFAULT_POLICY, SAVED_VIEWS, Policy
 from larder.sources.tables import Tables
-from larder.sources.uploads import upload_rows
+from larder.sources.sinks import publish, run_folder
+from larder.sources.uploads import upload_previews, upload_rows
 
 
 def active_products(spark: SparkSession, location: str) -> DataFrame:
@@ -55,9 +56,11 @@ def read_table(spark: SparkSession, location: str, name: str = "inventory_ledger
     return Tables(spark, location).read(name)
 
 
-def read_product_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Stored catalog upload rows as text, fields bound by name."""
-    return upload_rows(Tables(spark, location).product_uploads)
+def read_product_csv(spark: SparkSession, location: str, run_id: str | None = None) -> DataFrame:
+    """Stored catalog upload rows as text, fields bound by name; writes each file's three-row preview beside."""
+    rows = upload_rows(Tables(spark, location).product_uploads)
+    publish(upload_previews(rows), run_folder(spark, "read_product_csv", run_id), "previews")
+    return rows
 
 
 def pending_reorders(spark: SparkSession, location: str) -> DataFrame:

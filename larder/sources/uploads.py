@@ -69,7 +69,11 @@ def upload_rows(uploads: DataFrame) -> DataFrame:
 
 
 def upload_previews(uploads: DataFrame, rows: int = 3) -> DataFrame:
-    """The first ``rows`` rows (smallest row_id) of every upload file, for a preview before importing."""
+    """The first ``rows`` rows (smallest row_id) of every upload file, for a preview before importing.
+
+    ``row_number() <= rows`` lets Spark keep only the first rows of each file inside every task before the shuffle
+    (a partial window group limit), so a very large file never travels whole to one task.
+    """
     w = Window.partitionBy("upload_file").orderBy("row_id")
     return (uploads.withColumn("preview_row", F.row_number().over(w))
             .filter(F.col("preview_row") <= rows))

@@ -109,3 +109,16 @@ def test_alert_feed_filters(spark, alert_type, severity, expected):
     stock, suggestions, products = _alert_inputs(spark)
     feed = alerts.alert_feed(stock, suggestions, products, alert_type, severity).collect()
     assert {(r.alert_type, r.product_id) for r in feed} == expected
+
+
+def test_read_product_csv_job_writes_previews(spark, sf001):
+    import uuid
+    from larder.sources.sinks import run_folder
+    run_id = f"previews-{uuid.uuid4().hex}"
+    rows = jobs.read_product_csv(spark, sf001, run_id=run_id)
+    assert_matches(rows, duck(sf001), "SELECT * FROM product_uploads")
+    previews = spark.read.parquet(f"{run_folder(spark, 'read_product_csv', run_id)}/previews/attempt-*")
+    per_file = {r.upload_file: r.n for r in previews.groupBy("upload_file").count().withColumnRenamed(
+        "count", "n").collect()}
+    stored = rows.groupBy("upload_file").count().collect()
+    assert per_file == {r.upload_file: min(3, r["count"]) for r in stored}
