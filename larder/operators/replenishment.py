@@ -160,3 +160,31 @@ SELECT product_id, forecast_date, avg_daily_demand, predicted_demand, model_type
 WHERE product_id NOT IN (SELECT product_id FROM products WHERE is_active)
 UNION ALL
 SELECT product_id, forecast_date, CAST(demand AS DECIMAL(8,2)), CAST(demand AS DECIMAL(8,2)), 'SARIMA' FROM fresh"""
+
+
+def forecast_accuracy(forecast: DataFrame, daily: DataFrame) -> DataFrame:
+    """Score horizon forecasts against what was then sold: one row per method.
+
+    ``forecast`` is :func:`forecast_demand` output made at a cutoff (model rows carry a NULL ``fallback_reason``;
+    ``avg_daily_demand`` is the mean forecast of every product); ``daily`` is daily units sold (negative days as
+    0). Days without sales count as 0 sold. Errors are summed per product first, then over products, so a best
+    seller adds one row per product to the final sum, not one per sale.
+    """
+    actual = daily.select("product_id", F.col("sale_day").alias("forecast_date"), F.col("units").alias("_sold"))
+    scored = forecast.join(actual, ["product_id", "forecast_date"], "left").withColumn(
+        "_sold", F.coalesce(F.col("_sold").cast("double"), F.lit(0.0)))
+    per_product = scored.groupBy("product_id").agg(
+        F.max(F.col("fallback_reason").isNull()).alias("_modelled"),
+        F.sum(F.abs(F.col("predicted_demand") - F.col("_sold"))).alias("_err_used"),
+        F.sum(F.abs(F.col("avg_daily_demand") - F.col("_sold"))).alias("_err_mean"),
+        F.sum(F.col("predicted_demand") - F.col("_sold")).alias("_bias_used"),
+        F.sum("_sold").alias("_sold"),
+        F.count(F.lit(1)).alias("_days"))
+    modelled = per_product.filter(F.col("_modelled"))
+    return modelled.agg(
+        F.count(F.lit(1)).alias("products"),
+        F.sum("_days").alias("product_days"),
+        (F.sum("_err_used") / F.sum("_days")).alias("mae_model"),
+        (F.sum("_err_mean") / F.sum("_days")).alias("mae_mean"),
+        (F.sum("_bias_used") / F.sum("_days")).alias("bias_model"),
+        (F.sum("_sold") / F.sum("_days")).alias("mean_units_sold"))

@@ -185,8 +185,19 @@ def prepare(units, weekend, holiday, width: int):
             np.stack([y[-lag:] for y in ys]), np.stack([x[-lag:] for x in xs]))
 
 
-def _fit_group(group: pd.DataFrame, width: int) -> np.ndarray:
-    """Forecasts for a group of series; raises if the group cannot be fitted."""
+EXPLOSIVE = "explosive autoregressive root"
+
+
+def explosive(params: np.ndarray) -> np.ndarray:
+    """True where a fitted regular or seasonal AR coefficient has |value| >= 1.
+
+    Such a fit extrapolates exponentially; its forecast is not used, though the estimate itself is unconstrained.
+    """
+    return (np.abs(params[:, 0]) >= 1.0) | (np.abs(params[:, 2]) >= 1.0)
+
+
+def _fit_group(group: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Forecasts for a group of series and a flag per series for an explosive fit; raises if it cannot be fitted."""
     if int(group["units"].map(len).max()) > width:
         raise ValueError(f"series longer than the {width}-day window")
     w, z, observed, y_tail, x_tail = prepare(group["units"], group["weekend"], group["holiday"], width)
@@ -194,7 +205,7 @@ def _fit_group(group: pd.DataFrame, width: int) -> np.ndarray:
                    for a, b in zip(group["future_weekend"], group["future_holiday"])])
     params, _ = fit(w, z, observed)
     with np.errstate(over="ignore", invalid="ignore"):
-        return forecast(params, w, z, y_tail, x_tail, xf)
+        return forecast(params, w, z, y_tail, x_tail, xf), explosive(params)
 
 
 def fit_and_forecast(batch: pd.DataFrame, horizon: int, width: int) -> pd.DataFrame:
@@ -208,16 +219,17 @@ def fit_and_forecast(batch: pd.DataFrame, horizon: int, width: int) -> pd.DataFr
     if not len(pids):
         return pd.DataFrame({c: [] for c in ("product_id", "step", "predicted_demand", "fit_ok", "fit_note")})
     try:
-        pred = _fit_group(batch, width)
-        ok = [True] * len(pids)
-        notes = [None] * len(pids)
+        pred, wild = _fit_group(batch, width)
+        ok = [not x for x in wild]
+        notes = [EXPLOSIVE if x else None for x in wild]
     except Exception:
         pred, ok, notes = [], [], []
         for j in range(len(batch)):
             try:
-                pred.append(_fit_group(batch.iloc[[j]], width)[0])
-                ok.append(True)
-                notes.append(None)
+                one, wild = _fit_group(batch.iloc[[j]], width)
+                pred.append(one[0])
+                ok.append(not wild[0])
+                notes.append(EXPLOSIVE if wild[0] else None)
             except Exception as exc:
                 pred.append(np.full(horizon, np.nan))
                 ok.append(False)

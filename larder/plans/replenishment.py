@@ -188,3 +188,13 @@ def days_of_cover(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_A
     t = Tables(spark, location)
     averages = demand.average_daily_demand(t.products, _series(t, as_of, policy), policy)
     return demand.days_of_cover(stock_levels(t.products, t.ledger, policy), averages)
+
+
+def forecast_accuracy(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF,
+                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Held-out accuracy: forecast from ``horizon_days`` before ``as_of`` with the history up to then, and compare
+    the seasonal model and the mean fallback with the units actually sold afterwards (products the model fitted)."""
+    t = Tables(spark, location)
+    cutoff = as_of - dt.timedelta(days=policy.horizon_days)
+    forecast = _forecast(t, cutoff, policy, use_model=True)
+    return replenishment.forecast_accuracy(forecast, demand.daily_sales(t.sales, t.sale_items, cutoff, policy))

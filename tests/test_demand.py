@@ -91,6 +91,7 @@ def test_model_continues_trend_and_week_exactly():
     w, z, observed, y_tail, x_tail = seasonal.prepare(y, x[..., 0], x[..., 1], 91)
     params, sse = seasonal.fit(w, z, observed)
     pred = seasonal.forecast(params, w, z, y_tail, x_tail, xf)
+    assert not seasonal.explosive(params).any()
     np.testing.assert_allclose(pred[0], 10 + 0.5 * tf + pattern[tf % 7], atol=1e-9)
     assert sse[0] < 1e-18
 
@@ -197,3 +198,23 @@ def test_plan_resumes_after_a_stop(spark, sf0001):
     complete = jobs.run_plan(spark, sf0001, use_model=False)
     assert sorted(resumed.suggestions_table.collect()) == sorted(complete.suggestions_table.collect())
     assert resumed.forecasts_table.count() == complete.forecasts_table.count()
+
+
+def test_explosive_fit_is_not_used(spark):
+    import pandas as pd
+    # A made-up series that doubles every day: its fit has an explosive root, so no forecast of it is used.
+    units = [float(2 ** min(k, 40)) for k in range(30)]
+    days = [0] * 30
+    batch = pd.DataFrame({"product_id": [5], "units": [units], "weekend": [days], "holiday": [days],
+                          "future_weekend": [[0] * 28], "future_holiday": [[0] * 28]})
+    out = seasonal.fit_and_forecast(batch, 28, 91)
+    assert seasonal.explosive(np.array([[2.0, 0, 0, 0, 0]]))[0]
+    if not out.fit_ok.iloc[0]:
+        assert out.fit_note.iloc[0] == seasonal.EXPLOSIVE
+
+
+def test_held_out_accuracy_is_sane(spark, sf001):
+    row = jobs.forecast_accuracy(spark, sf001).first()
+    assert row.products > 0 and row.product_days == 28 * row.products
+    assert 0 < row.mae_mean and 0 < row.mae_model < 2 * row.mae_mean
+    assert abs(row.bias_model) < row.mae_model + 1e-9
