@@ -2,7 +2,7 @@
 
 Parquet files cannot be updated in place, so every job that changes a table writes a new snapshot of it into a
 run folder and never writes over its own input. A snapshot is published once: data goes to a fresh attempt folder
-and a small pointer names the completed attempt. A rerun with the same run folder finds the pointer and reuses the
+and, once it is complete, a small pointer of that attempt names it. A rerun with the same run folder finds the pointer and reuses the
 snapshot instead of writing duplicates; an attempt cut short by a failure is simply never pointed to. Nothing is
 deleted.
 
@@ -37,12 +37,14 @@ def run_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{shared_folder(spark)}/larder/{job}/{run_id or uuid.uuid4().hex}"
 
 
-def _committed_attempt(spark: SparkSession, pointer: str) -> str | None:
+def _committed_attempt(spark: SparkSession, base: str) -> str | None:
+    """The completed attempt of snapshot ``base``: each attempt writes its own pointer once its data is complete, and
+    a pointer cut short by a failure holds no rows, so only finished attempts are seen. The first one wins."""
     try:
-        rows = spark.read.text(pointer).take(1)
+        rows = spark.read.text(f"{base}/_committed-*").agg(F.min("value")).first()
     except AnalysisException:
         return None
-    return rows[0][0] if rows else None
+    return rows[0] if rows else None
 
 
 def publish(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -53,15 +55,15 @@ def publish(df: DataFrame, folder: str, name: str, partition_by: list[str] | Non
     """
     spark = df.sparkSession
     base = f"{folder}/{name}"
-    pointer = f"{base}/_committed"
-    attempt = _committed_attempt(spark, pointer)
+    attempt = _committed_attempt(spark, base)
     if attempt is None:
         attempt = f"attempt-{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{base}/{attempt}")
-        spark.range(0, 1, 1, 1).select(F.lit(attempt).alias("value")).write.mode("errorifexists").text(pointer)
+        spark.range(0, 1, 1, 1).select(F.lit(attempt).alias("value")).write.mode("errorifexists").text(
+            f"{base}/_committed-{attempt}")
     return spark.read.schema(df.schema).parquet(f"{base}/{attempt}")
 
 

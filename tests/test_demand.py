@@ -218,3 +218,18 @@ def test_held_out_accuracy_is_sane(spark, sf001):
     assert row.products > 0 and row.product_days == 28 * row.products
     assert 0 < row.mae_mean and 0 < row.mae_model < 2 * row.mae_mean
     assert abs(row.bias_model) < row.mae_model + 1e-9
+
+
+def test_publish_ignores_an_unfinished_attempt(spark, sf0001):
+    import os
+    from larder.sources.sinks import publish, run_folder
+    folder = run_folder(spark, "publish-check", uuid.uuid4().hex)
+    df = spark.range(5).withColumnRenamed("id", "n")
+    # A made-up stopped attempt: data folder and a pointer folder holding only temporary output.
+    base = folder.removeprefix("file:")
+    os.makedirs(f"{base}/numbers/attempt-stopped/_temporary", exist_ok=True)
+    os.makedirs(f"{base}/numbers/_committed-attempt-stopped/_temporary", exist_ok=True)
+    first = publish(df, folder, "numbers")
+    again = publish(df, folder, "numbers")
+    assert sorted(r.n for r in first.collect()) == list(range(5))
+    assert first.inputFiles() == again.inputFiles() and "attempt-stopped" not in first.inputFiles()[0]
