@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.columns import first_failure, ts_lit
 from larder.operators.ids import allocate_ids, max_id
+from larder.operators.joins import join_small
 from larder.policy import DEFAULT_POLICY, PENDING, PURCHASE, RECEIVED, SALE, Policy
 
 REJECT_COLUMNS = ["cart_id", "line_no", "product_id", "reason"]
@@ -166,9 +167,10 @@ def receive_purchases(purchases: DataFrame, purchase_items: DataFrame, requested
     due = (purchases.filter(F.col("status") == PENDING).select("purchase_id")
            .join(requested.select("purchase_id").distinct(), "purchase_id", "left_semi"))
     flagged = due.withColumn("_due", F.lit(True))
-    updated = purchases.join(flagged, "purchase_id", "left").withColumn(
+    # The due orders are usually few: size-checked broadcasts keep the order and line tables from shuffling.
+    updated = join_small(purchases, flagged, "purchase_id", "left").withColumn(
         "status", F.when(F.col("_due"), F.lit(RECEIVED)).otherwise(F.col("status"))).select(*purchases.columns)
-    ledger = purchase_items.join(due, "purchase_id", "left_semi").select(
+    ledger = join_small(purchase_items, due, "purchase_id", "left_semi").select(
         F.col("id").alias("purchase_item_id"), "product_id", F.lit(PURCHASE).alias("transaction_type"),
         F.col("purchase_id").alias("reference_id"), F.col("quantity").alias("quantity_change"),
         ts_lit(now).alias("transaction_date"))
