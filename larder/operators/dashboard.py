@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from larder.functions.columns import date_lit, day_start, name_or_sku_contains
 from larder.operators import stock as st
 from larder.operators.alerts import pending_suggestions
+from larder.operators.joins import join_small
 from larder.policy import DEFAULT_POLICY, PENDING, Policy
 
 
@@ -77,7 +78,7 @@ def top_sellers_month(sales: DataFrame, sale_items: DataFrame, products: DataFra
     """Top sellers over the calendar month of ``as_of``, as a half-open range on sale_date (pushed to the scan)."""
     start, nxt = month_bounds(as_of)
     in_month = sales.filter((F.col("sale_date") >= day_start(start)) & (F.col("sale_date") < day_start(nxt)))
-    lines = sale_items.join(in_month.select("sale_id"), "sale_id", "left_semi")
+    lines = join_small(sale_items, in_month.select("sale_id"), "sale_id", "left_semi")
     return _top(units_by_product(lines), products, policy.top_k)
 
 
@@ -93,8 +94,7 @@ def product_forecast(forecasts: DataFrame, products: DataFrame, name: str, as_of
                      days: int = 7) -> DataFrame:
     """The first ``days`` forecast rows from as_of on for the product(s) with exactly this name."""
     ids = products.filter(F.col("name") == name).select("product_id")
-    rows = (forecasts.filter(F.col("forecast_date") >= date_lit(as_of))
-            .join(ids, "product_id", "left_semi"))
+    rows = join_small(forecasts.filter(F.col("forecast_date") >= date_lit(as_of)), ids, "product_id", "left_semi")
     return rows.orderBy("forecast_date", "product_id").limit(days).select(
         "product_id", "forecast_date", "predicted_demand")
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.columns import date_lit, day_start, is_fixed_holiday, is_weekend
+from larder.operators.joins import join_small
 from larder.policy import DEFAULT_POLICY, Policy
 
 
@@ -27,7 +28,8 @@ def daily_sales(sales: DataFrame, sale_items: DataFrame, as_of: dt.date, policy:
     start = _window_start(as_of, policy)
     headers = sales.filter(F.col("sale_date") >= day_start(start)).select(
         "sale_id", F.to_date("sale_date").alias("sale_day"))
-    lines = sale_items.select("sale_id", "product_id", "quantity").join(headers, "sale_id", "inner")
+    # The window's headers are broadcast when small enough (size-checked); otherwise a sort-merge join on sale_id.
+    lines = join_small(sale_items.select("sale_id", "product_id", "quantity"), headers, "sale_id", "inner")
     return (lines.groupBy("product_id", "sale_day")
             .agg(F.sum("quantity").cast("long").alias("units"))
             .withColumn("units", F.greatest(F.col("units"), F.lit(0).cast("long"))))

@@ -38,7 +38,8 @@ def sales_register(sales: DataFrame, sale_items: DataFrame, period: str = "All",
                    policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per sale in the period with its line count (0 without lines), newest first."""
     rows = _sales_in_period(sales, period, as_of, policy)
-    counts = _line_counts(sale_items.join(rows.select("sale_id"), "sale_id", "left_semi"), "sale_id")
+    # A short period selects few sales: their ids are broadcast (size-checked), so the lines are not shuffled.
+    counts = _line_counts(join_small(sale_items, rows.select("sale_id"), "sale_id", "left_semi"), "sale_id")
     return (rows.join(counts, "sale_id", "left")
             .select("sale_id", "sale_date", "total_amount",
                     F.coalesce("items_count", F.lit(0).cast("long")).alias("items_count"),
