@@ -47,6 +47,12 @@ def _committed_attempt(spark: SparkSession, base: str) -> str | None:
     return rows[0] if rows else None
 
 
+def read_published(spark: SparkSession, folder: str, name: str, schema) -> DataFrame | None:
+    """Snapshot ``name`` in ``folder`` as published, or None when no attempt of it has completed."""
+    attempt = _committed_attempt(spark, f"{folder}/{name}")
+    return None if attempt is None else spark.read.schema(schema).parquet(f"{folder}/{name}/{attempt}")
+
+
 def publish(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as snapshot ``name`` in ``folder`` once, and return the snapshot as read back.
 

@@ -15,13 +15,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from larder import schemas
 from larder.operators import stock as st
 from larder.policy import DEFAULT_POLICY, SALE, Policy
+from larder.sources.sinks import publish, read_published
 
 
 def ledger_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -46,24 +49,63 @@ def stream_daily_sales(ledger: DataFrame) -> DataFrame:
 
 @dataclass
 class UpdateLog:
-    """An append-only log of per-batch updated rows and the keys that identify a row."""
+    """An append-only log of per-batch updated rows, partitioned by batch id, and the keys that identify a row.
+
+    :meth:`compact` publishes the current view as a base snapshot; later reads take the newest base plus only the
+    batches after it (partition pruning on ``batch_id``), so reading the view does not slow down as the log grows.
+    Nothing is ever deleted.
+    """
 
     path: str
     keys: list[str]
 
+    @property
+    def bases(self) -> str:
+        return f"{self.path}_bases"
+
     def writer(self, transform=None):
         def write(batch: DataFrame, batch_id: int) -> None:
             rows = transform(batch, batch_id) if transform else batch
-            rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.path)
+            (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+             .write.mode("append").partitionBy("batch_id").parquet(self.path))
         return write
 
-    def current(self, spark: SparkSession, schema) -> DataFrame:
+    def _latest_base(self, spark: SparkSession) -> int | None:
+        try:
+            pointers = spark.read.text(f"{self.bases}/upto-*/_committed-*")
+        except AnalysisException:
+            return None
+        upto = F.regexp_extract(F.input_file_name(), r"upto-([0-9]+)/", 1).cast("long")
+        return pointers.select(upto.alias("upto")).agg(F.max("upto")).first()[0]
+
+    def _combined(self, spark: SparkSession, full: StructType) -> DataFrame:
+        log = spark.read.schema(full).parquet(self.path)
+        upto = self._latest_base(spark)
+        base = None if upto is None else read_published(spark, self.bases, f"upto-{upto:019d}", full)
+        return log if base is None else base.unionByName(log.filter(F.col("batch_id") > upto))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
+        latest = rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("_v"))
+        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values + ["batch_id"]])
+
+    def current(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The latest value of every key: the row of its highest batch id (replayed copies are identical)."""
-        log = spark.read.schema(schema.add("batch_id", "long")).parquet(self.path)
-        values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
-        latest = log.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+        return self._latest(self._combined(spark, _with_batch(schema))).drop("batch_id")
+
+    def compact(self, spark: SparkSession, schema: StructType) -> int | None:
+        """Publish the current view (with each key's batch id) as a base; returns the last batch id it covers."""
+        rows = self._combined(spark, _with_batch(schema))
+        upto = rows.agg(F.max("batch_id")).first()[0]
+        if upto is None:
+            return None
+        publish(self._latest(rows.filter(F.col("batch_id") <= upto)), self.bases, f"upto-{upto:019d}")
+        return upto
+
+
+def _with_batch(schema: StructType) -> StructType:
+    return StructType(schema.fields + [StructField("batch_id", LongType())])
 
 
 def run_to_end(query_df: DataFrame, log: UpdateLog, checkpoint: str, also=None) -> StreamingQuery:
@@ -97,18 +139,15 @@ DAILY_SCHEMA = "product_id long, day date, units_sold long"
 
 
 def balances_view(spark: SparkSession, log: UpdateLog) -> DataFrame:
-    from pyspark.sql.types import StructType
     return log.current(spark, StructType.fromDDL(BALANCE_SCHEMA))
 
 
 def alert_log_view(spark: SparkSession, log: UpdateLog) -> DataFrame:
     """Latest alert change per product, as emitted by the micro-batches."""
-    from pyspark.sql.types import StructType
     return log.current(spark, StructType.fromDDL(ALERT_SCHEMA))
 
 
 def daily_view(spark: SparkSession, log: UpdateLog) -> DataFrame:
-    from pyspark.sql.types import StructType
     return log.current(spark, StructType.fromDDL(DAILY_SCHEMA))
 
 

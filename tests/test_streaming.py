@@ -61,3 +61,16 @@ def test_alert_changes_clear_when_stock_rises(spark, sf001):
     alerted = latest.filter(F.col("in_alert")).select("product_id")
     final = jobs.stock_alerts_stream(spark, sf001, run_id=run_id, source=f"{folder}/part-*").select("product_id")
     assert cleared > 0 and alerted.subtract(final).count() == 0
+
+
+def test_compaction_keeps_the_view(spark, sf001):
+    from larder.sources.sinks import run_folder
+    folder = _split_ledger(spark, sf001, 4)
+    run_id = f"compact-{uuid.uuid4().hex}"
+    jobs.stock_levels_stream(spark, sf001, run_id=run_id, source=f"{folder}/part-00[01]", files_per_batch=1)
+    log = sl.UpdateLog(f"{run_folder(spark, 'stock_levels_stream', run_id)}/balance_updates", ["product_id"])
+    assert log.compact(spark, sl.StructType.fromDDL(sl.BALANCE_SCHEMA)) == 1
+    final = jobs.stock_levels_stream(spark, sf001, run_id=run_id, source=f"{folder}/part-00[0-3]", files_per_batch=1)
+    assert_matches(final, duck(sf001), sl.STOCK_LEVELS_STREAM_SQL)
+    assert log.compact(spark, sl.StructType.fromDDL(sl.BALANCE_SCHEMA)) == 3
+    assert_matches(sl.balances_view(spark, log), duck(sf001), sl.STOCK_LEVELS_STREAM_SQL)
