@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from larder import schemas
 from larder.operators import stock as st
@@ -94,6 +94,17 @@ class UpdateLog:
         """The latest value of every key: the row of its highest batch id (replayed copies are identical)."""
         return self._latest(self._combined(spark, _with_batch(schema))).drop("batch_id")
 
+    def maybe_compact(self, spark: SparkSession, schema: StructType, every: int | None) -> int | None:
+        """Compact when at least ``every`` batches arrived since the newest base (None: never)."""
+        if not every:
+            return None
+        full = _with_batch(schema)
+        newest = spark.read.schema(full).parquet(self.path).agg(F.max("batch_id")).first()[0]
+        base = self._latest_base(spark)
+        if newest is None or newest - (-1 if base is None else base) < every:
+            return None
+        return self.compact(spark, schema)
+
     def compact(self, spark: SparkSession, schema: StructType) -> int | None:
         """Publish the current view (with each key's batch id) as a base; returns the last batch id it covers."""
         rows = self._combined(spark, _with_batch(schema))
@@ -132,23 +143,29 @@ def run_to_end(query_df: DataFrame, log: UpdateLog, checkpoint: str, also=None)
     return query
 
 
-BALANCE_SCHEMA = "product_id long, current_stock long"
-ALERT_SCHEMA = ("product_id long, label string, current_stock long, threshold int, severity string, message string, "
-                "in_alert boolean")
-DAILY_SCHEMA = "product_id long, day date, units_sold long"
+def _fields(*pairs) -> StructType:
+    return StructType([StructField(name, dtype) for name, dtype in pairs])
+
+
+# Rows of the update logs, without their batch id.
+BALANCE = _fields(("product_id", LongType()), ("current_stock", LongType()))
+ALERT = _fields(("product_id", LongType()), ("label", StringType()), ("current_stock", LongType()),
+                ("threshold", IntegerType()), ("severity", StringType()), ("message", StringType()),
+                ("in_alert", BooleanType()))
+DAILY = _fields(("product_id", LongType()), ("day", DateType()), ("units_sold", LongType()))
 
 
 def balances_view(spark: SparkSession, log: UpdateLog) -> DataFrame:
-    return log.current(spark, StructType.fromDDL(BALANCE_SCHEMA))
+    return log.current(spark, BALANCE)
 
 
 def alert_log_view(spark: SparkSession, log: UpdateLog) -> DataFrame:
     """Latest alert change per product, as emitted by the micro-batches."""
-    return log.current(spark, StructType.fromDDL(ALERT_SCHEMA))
+    return log.current(spark, ALERT)
 
 
 def daily_view(spark: SparkSession, log: UpdateLog) -> DataFrame:
-    return log.current(spark, StructType.fromDDL(DAILY_SCHEMA))
+    return log.current(spark, DAILY)
 
 
 def alert_changes(products: DataFrame, policy: Policy = DEFAULT_POLICY):

@@ -69,8 +69,19 @@ def test_compaction_keeps_the_view(spark, sf001):
     run_id = f"compact-{uuid.uuid4().hex}"
     jobs.stock_levels_stream(spark, sf001, run_id=run_id, source=f"{folder}/part-00[01]", files_per_batch=1)
     log = sl.UpdateLog(f"{run_folder(spark, 'stock_levels_stream', run_id)}/balance_updates", ["product_id"])
-    assert log.compact(spark, sl.StructType.fromDDL(sl.BALANCE_SCHEMA)) == 1
+    assert log.compact(spark, sl.BALANCE) == 1
     final = jobs.stock_levels_stream(spark, sf001, run_id=run_id, source=f"{folder}/part-00[0-3]", files_per_batch=1)
     assert_matches(final, duck(sf001), sl.STOCK_LEVELS_STREAM_SQL)
-    assert log.compact(spark, sl.StructType.fromDDL(sl.BALANCE_SCHEMA)) == 3
+    assert log.compact(spark, sl.BALANCE) == 3
     assert_matches(sl.balances_view(spark, log), duck(sf001), sl.STOCK_LEVELS_STREAM_SQL)
+
+
+def test_jobs_compact_after_enough_batches(spark, sf001):
+    from larder.sources.sinks import run_folder
+    folder = _split_ledger(spark, sf001, 3)
+    run_id = f"auto-{uuid.uuid4().hex}"
+    out = jobs.daily_sales_stream(spark, sf001, run_id=run_id, source=f"{folder}/part-*", files_per_batch=1,
+                                  compact_after=2)
+    log = sl.UpdateLog(f"{run_folder(spark, 'daily_sales_stream', run_id)}/daily_updates", ["product_id", "day"])
+    assert log._latest_base(spark) == 2
+    assert_matches(out, duck(sf001), sl.DAILY_SALES_STREAM_SQL)
