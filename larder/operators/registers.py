@@ -62,7 +62,7 @@ def search_sales(sales: DataFrame, sale_items: DataFrame, products: DataFrame, t
                   .groupBy("sale_id").agg(F.count(F.lit(1)).alias("name_lines")))
     id_match = F.col("sale_id").cast("string").contains(term)
     by_id = rows.filter(id_match).select("sale_id")
-    all_lines = _line_counts(sale_items.join(by_id, "sale_id", "left_semi"), "sale_id").withColumnRenamed(
+    all_lines = _line_counts(join_small(sale_items, by_id, "sale_id", "left_semi"), "sale_id").withColumnRenamed(
         "items_count", "lines")
     joined = (rows.join(name_lines, "sale_id", "left").join(all_lines, "sale_id", "left")
               .withColumn("_id_match", id_match))
@@ -120,7 +120,7 @@ def purchase_register(purchases: DataFrame, purchase_items: DataFrame, vendors:
     if vendor is not None:
         names = names.filter(F.col("vendor_name") == vendor)
     how = "inner" if (by_name is not None or vendor is not None) else "left"
-    counts = _line_counts(purchase_items.join(orders.select("purchase_id"), "purchase_id", "left_semi"),
+    counts = _line_counts(join_small(purchase_items, orders.select("purchase_id"), "purchase_id", "left_semi"),
                           "purchase_id")
     return (join_small(orders, names, "vendor_id", how).join(counts, "purchase_id", "left")
             .select("purchase_id", "purchase_date",
