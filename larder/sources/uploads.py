@@ -47,8 +47,9 @@ def read_product_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     # One row per file: joined to the data rows through a size-checked broadcast, so a file holding most rows is
     # never shuffled to one task by its name.
     firsts = rows.groupBy("upload_file").agg(F.min("_pos").alias("_pos"))
+    # A byte-order mark saved before the first header name is not part of it.
     headers = join_small(rows, firsts, ["upload_file", "_pos"], "left_semi").select(
-        "upload_file", F.col("_cells").alias("_header"))
+        "upload_file", F.transform("_cells", lambda h: F.regexp_replace(h, "^\ufeff", "")).alias("_header"))
     data = join_small(join_small(rows, firsts, ["upload_file", "_pos"], "left_anti"), headers, "upload_file")
 
     def field(header_name: str) -> Column:

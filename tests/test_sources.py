@@ -81,3 +81,11 @@ def test_catalog_location_reads_saved_tables(spark, sf0001):
     back = read_table(spark, f"catalog:{db}", "inventory_ledger")
     assert back.schema == schemas.INVENTORY_LEDGER
     assert back.count() == ledger.count()
+
+
+def test_csv_header_with_byte_order_mark(spark):
+    folder = tempfile.mkdtemp(prefix="uploads-")
+    # A made-up upload saved with a byte-order mark before the first header name.
+    path = _write(folder, "bom.csv", "\ufeffSKU,Name,Category,Unit,Price,Reorder_Pt\nA1,Milk,Dairy,Ltr,50,10\n")
+    rows = read_product_csv(spark, path).collect()
+    assert [(r.sku, r.name, r.price) for r in rows] == [("A1", "Milk", "50")]
