@@ -7,7 +7,8 @@ For each product the daily units y are modelled as
 
 an ARIMA(1,1,1)(1,1,0) with period 7 and no constant, stationarity and invertibility not enforced. Parameters are
 estimated by conditional least squares (zero pre-sample values, Box and Jenkins) with damped Gauss-Newton
-(Levenberg-Marquardt) steps and a fixed iteration budget. A coefficient whose differenced regressor is identically
+(Levenberg-Marquardt) steps, each series stopping once it no longer improves, within a fixed iteration budget. A
+coefficient whose differenced regressor is identically
 zero (the weekend flag has period 7, so seasonal differencing removes it; the holiday flag when no holiday falls in
 the history) cannot be estimated and is held at 0.
 
@@ -15,7 +16,8 @@ The estimator is pure NumPy and vectorized over many series: Spark groups each p
 row (see :mod:`larder.operators.demand`), and :func:`sarimax_forecast` hands Arrow batches of those rows to
 ``mapInPandas``. Every series is left-padded with zeros to the fixed window length, which under zero pre-sample
 values changes nothing in the estimate, so a batch is fitted as one array and a product's result does not depend on
-which other products share its batch. A failure is caught per product.
+which other products share its batch. A failure is caught per product, and a fit with an autoregressive coefficient
+of magnitude 1 or more (exponential extrapolation) is reported as not usable, so the product falls back to its mean.
 """
 
 from __future__ import annotations
