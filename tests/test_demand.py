@@ -213,8 +213,9 @@ def test_explosive_fit_is_not_used(spark):
         assert out.fit_note.iloc[0] == seasonal.EXPLOSIVE
 
 
-def test_held_out_accuracy_is_sane(spark, sf001):
-    row = jobs.forecast_accuracy(spark, sf001).first()
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_held_out_accuracy_is_sane(spark, request, which):
+    row = jobs.forecast_accuracy(spark, request.getfixturevalue(which)).first()
     assert row.products > 0 and row.product_days == 28 * row.products
     assert 0 < row.mae_mean and 0 < row.mae_model < 2 * row.mae_mean
     assert abs(row.bias_model) < row.mae_model + 1e-9
