@@ -2,15 +2,76 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.llm.jaccard import similar_documents
+from larder.llm.labelled import held_out, labelled_sample
+from larder.llm.mixing import mix_sources
+from larder.llm.packing import pack_documents
+from larder.llm.quality import score_quality
+from larder.llm.toxicity import score_toxicity
+
+#: Labelled documents of each class that a classifier learns from, at most.
+LABELLED = 4096
+#: From this score on, a document counts as label 1.
+PREDICTED_FROM = 0.3
 
 
 def read(spark: SparkSession, location: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{table}.parquet")
 
 
+def word_count(text: str = "text") -> F.Column:
+    """Words of a text: runs of anything but white space; 0 for a null text."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
+def weights_in_turn(sources: Sequence) -> dict:
+    """3, 1, 2 and again from the front."""
+    return {source: (3, 1, 2)[i % 3] for i, source in enumerate(sources)}
+
+
+def vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def _classified(scored: DataFrame, parts: int, part: int) -> DataFrame:
+    return scored.select("doc_id", held_out(F.col("doc_id"), parts, part).alias("held_out"), "score",
+                         (F.col("score") >= PREDICTED_FROM).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's toxicity; a quarter of the labels is held out for testing."""
+    docs = read(spark, location, "documents").select("doc_id", "text")
+    sample = labelled_sample(docs, read(spark, location, "labels"), "toxic", ~held_out(F.col("doc_id"), 4, 2), LABELLED)
+    return _classified(score_toxicity(docs, sample), 4, 2)
+
+
 def near_copy_groups(spark: SparkSession, location: str) -> DataFrame:
     """Every document with the smallest id of its group of near copies: 4-word n-grams that agree to 85 %."""
     return similar_documents(read(spark, location, "documents"), size=4, percent=85)
+
+
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's quality; a fifth of the labels is held out for testing."""
+    docs = read(spark, location, "documents").select("doc_id", "text")
+    sample = labelled_sample(docs, read(spark, location, "labels"), "quality", ~held_out(F.col("doc_id"), 5, 0), LABELLED // 2)
+    return _classified(score_quality(docs, sample), 5, 0)
+
+
+def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's pieces and their places in sequences of 2048 tokens."""
+    return pack_documents(read(spark, location, "documents"), vocabulary())
+
+
+def source_mix(spark: SparkSession, location: str) -> DataFrame:
+    """How many words of every document go into a mix of one and a half times the corpus."""
+    docs = read(spark, location, "documents").select("doc_id", "text", "source")
+    mixed = mix_sources(docs, F.array("source"), word_count(), weights_in_turn)
+    mine = F.col("targets")[0]
+    return mixed.select("doc_id", word_count().alias("size"), mine["size"].alias("source_size"), mine["target"].alias("target"),
+                        (F.col("copies") * word_count()).alias("taken"))

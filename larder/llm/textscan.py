@@ -89,11 +89,12 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[ra
         at = end
 
 
-def scan(column: pa.Array, fold: np.ndarray = LOWER, limit: int = SLICE_BYTES) -> Iterator[Slice]:
-    """The words of every text in ``column``. ``fold`` maps bytes before hashing; by default it lower-cases A to Z."""
+def scan(column: pa.Array, fold: np.ndarray = LOWER, limit: int = SLICE_BYTES, inside_word: np.ndarray = _IN_WORD) -> Iterator[Slice]:
+    """The words of every text in ``column``. ``fold`` maps bytes before hashing; by default it lower-cases A to Z.
+    ``inside_word`` marks the bytes that words consist of, after folding; by default all but white space."""
     for rows, raw, bounds in text_slices(column, limit):
         data = fold[raw]
-        inside = _IN_WORD[data]
+        inside = inside_word[data]
         opens, closes = inside.copy(), inside.copy()
         opens[1:] &= ~inside[:-1]
         closes[:-1] &= ~inside[1:]
