@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.jaccard import similar_documents
 from larder.llm.labelled import held_out, labelled_sample
+from larder.llm.lines import without_repeated_lines
 from larder.llm.mixing import mix_sources
 from larder.llm.packing import pack_documents
 from larder.llm.quality import score_quality
@@ -44,6 +45,11 @@ def _classified(scored: DataFrame, parts: int, part: int) -> DataFrame:
                          (F.col("score") >= PREDICTED_FROM).cast("int").alias("predicted"))
 
 
+def deduplicated_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every document without the lines that stand earlier in the corpus, give or take a word."""
+    return without_repeated_lines(read(spark, location, "documents").select("doc_id", "text"))
+
+
 def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
     """Every document's toxicity; a quarter of the labels is held out for testing."""
     docs = read(spark, location, "documents").select("doc_id", "text")
