@@ -8,12 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.llm.embeddings import similar_vectors
 from larder.llm.jaccard import similar_documents
 from larder.llm.labelled import held_out, labelled_sample
 from larder.llm.lines import without_repeated_lines
 from larder.llm.mixing import mix_sources
 from larder.llm.packing import pack_documents
+from larder.llm.pages import main_text
 from larder.llm.quality import score_quality
+from larder.llm.search import top_products
 from larder.llm.toxicity import score_toxicity
 
 #: Labelled documents of each class that a classifier learns from, at most.
@@ -81,3 +84,22 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
     mine = F.col("targets")[0]
     return mixed.select("doc_id", word_count().alias("size"), mine["size"].alias("source_size"), mine["target"].alias("target"),
                         (F.col("copies") * word_count()).alias("taken"))
+
+
+def near_copy_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """Every embedding with its close ones (cosine from 0.95) and the one vector kept of each group."""
+    found = similar_vectors(read(spark, location, "embeddings"), cosine=0.95)
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+
+
+def page_texts(spark: SparkSession, location: str) -> DataFrame:
+    """The main text of every page."""
+    texts = main_text(read(spark, location, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_by_product(spark: SparkSession, location: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding with all others, after scaling to whole numbers."""
+    whole = F.transform("embedding", lambda x: F.when(F.isnan(x) | (F.abs(x) == float("inf")), None).otherwise(F.floor(x.cast("double") * 256)))
+    found = top_products(read(spark, location, "embeddings").select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0, k=5)
+    return found.withColumn("score", F.col("score").cast("long"))
