@@ -7,14 +7,18 @@ the sparse document-by-n-gram matrix with its transpose, of which only entries t
 * A pair that reaches the bound shares an n-gram among the first few of each set, in any order common to all documents.
   How many follows from the set's size alone. Only that part of the matrix is dealt out by n-gram. The order puts frequent
   n-grams last, so passages that many documents share hardly ever meet there.
-* Overlap counts of the pairs left are exact. Pairs whose sizes or positions rule the bound out are dropped first.
-* A group of copies isn't expanded into all its pairs. Each n-gram first links its documents to a few of them; after that
-  only documents that are still in different groups are compared, which finds every link that joins two groups.
+* Pairs whose sizes or positions rule the bound out are dropped, then those whose parity bits differ in more places than
+  the bound lets two sets differ. Overlap counts of the pairs left are exact.
+* A group of copies isn't expanded into all its pairs. Each n-gram first links its documents to a few of them, in turns, until few
+  pairs are left between different groups. All of those are compared at last, which finds every link that joins two groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import count
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -29,36 +33,57 @@ from larder.operators.joins import join_small
 #: So many of the most frequent n-grams are put last, by frequency. The number changes the work, never the result.
 FREQUENT = 1 << 18
 _COUNTED_AT_ONCE = 1 << 21
-_LEADERS = 4
+#: Leaders in the first turn, which links nearly everything, and in later ones, which only large groups need.
+_LEADERS, _MORE_LEADERS = 4, 16
+#: Slots of the short parity bits.
+_SHORT = 256
+_PAIRS_A_ROW = 16
+
+
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *rows])))
 
 
 def _signature(found: np.ndarray) -> int:
     return int(mix(np.array([found.sum() ^ np.uint64(len(found))], dtype=np.uint64)).view(np.int64)[0]) if len(found) else 0
 
 
+def _parity(found: np.ndarray) -> np.ndarray:
+    """For each of about as many slots as the set has n-grams, whether an odd number falls there, as bits of integers. Two
+    sets differ in at least as many n-grams as these bits differ. The same for few slots stands before it."""
+    slots = max(_SHORT, 1 << int(len(found) - 1).bit_length())
+    odd = np.bincount((found & np.uint64(slots - 1)).view(np.int64), minlength=slots)
+    short = odd.reshape(-1, _SHORT).sum(axis=0)
+    return np.packbits((np.concatenate((short, odd)) & 1).astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _sizes_and_frequent(size: int):
-    """Per document its id, set size and signature; besides, n-grams that recur within a task, with their counts."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("sig", pa.int64()), ("gram", pa.int64()), ("seen", pa.int64())])
+    """Per document its id, set size, signature and parity bits; besides, n-grams that recur within a task, and how often."""
+    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("sig", pa.int64()), ("parity", pa.list_(pa.int64())),
+                        ("gram", pa.int64()), ("seen", pa.int64())])
 
     def recurring(sets: list[np.ndarray]) -> pa.RecordBatch:
         grams, seen = np.unique(np.concatenate(sets), return_counts=True)
         grams, seen = grams[seen > 1].view(np.int64), seen[seen > 1]
         none = pa.nulls(len(grams), pa.int64())
-        return pa.RecordBatch.from_arrays([none, none, none, pa.array(grams), pa.array(seen)], schema=schema)
+        return pa.RecordBatch.from_arrays(
+            [none, none, none, pa.nulls(len(grams), pa.list_(pa.int64())), pa.array(grams), pa.array(seen)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, held = [], 0
         for batch in batches:
-            n, sig = np.zeros(len(batch), dtype=np.int64), np.zeros(len(batch), dtype=np.int64)
+            n, sig, parity = np.zeros(len(batch), dtype=np.int64), np.zeros(len(batch), dtype=np.int64), []
             for row, found in shingle_sets(batch.column(1), size):
                 n[row], sig[row] = len(found), _signature(found)
+                parity.append(_parity(found))
                 sets.append(found)
                 held += len(found)
                 if held > _COUNTED_AT_ONCE:
                     yield recurring(sets)
                     sets, held = [], 0
             none = pa.nulls(len(batch), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(sig), none, none], schema=schema)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(sig), _lists(parity), none, none], schema=schema)
         if sets:
             yield recurring(sets)
 
@@ -105,9 +130,8 @@ def _whole_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [found for _, found in shingle_sets(batch.column(0), size)]
-            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-            grams = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.array([_signature(s) for s in sets], dtype=np.int64)), grams], schema=schema)
+            yield pa.RecordBatch.from_arrays([pa.array(np.array([_signature(s) for s in sets], dtype=np.int64)),
+                                              _lists([s.view(np.int64) for s in sets])], schema=schema)
 
     return run
 
@@ -120,9 +144,39 @@ def _possible(percent: int) -> F.Column:
         (100 + percent) * room >= percent * (F.col("n") + F.col("m")))
 
 
+def _may_agree(percent: int) -> F.Column:
+    """Whether parity bits ``x`` and ``y`` of sets of sizes ``n`` and ``m`` differ in no more places than two sets at the bound can."""
+    def folded(bits: str, other: str) -> F.Column:
+        half = (F.size(bits) / 2).cast("int")
+        halves = F.zip_with(F.slice(bits, 1, F.greatest(half, F.lit(1))), F.slice(bits, half + 1, F.greatest(half, F.lit(1))),
+                            lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(bits) > F.size(other), halves).otherwise(F.col(bits))
+
+    apart = F.aggregate(F.zip_with(folded("x", "y"), folded("y", "x"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, k: s + k)
+    return (100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("m"))
+
+
+def _parities(sizes: DataFrame, sigs: DataFrame) -> DataFrame:
+    """``sig`` and parity ``bits`` of the sets named in ``sigs``."""
+    return sizes.join(sigs, "sig", "left_semi").groupBy("sig").agg(F.first("parity").alias("parity"), F.first("n").alias("size")).withColumn(
+        "bits", F.slice("parity", _SHORT // 64 + 1, F.size("parity")))
+
+
+def _alike(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` whose parity bits leave room for the bound."""
+    bits = _parities(sizes, _members(pairs))
+    both = pairs.join(bits.select(F.col("sig").alias("a"), F.col("bits").alias("x"), F.col("size").alias("n")), "a").join(
+        bits.select(F.col("sig").alias("b"), F.col("bits").alias("y"), F.col("size").alias("m")), "b")
+    return both.where(_may_agree(percent)).select("a", "b")
+
+
+def _members(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("sig")).unionByName(pairs.select(F.col("b").alias("sig"))).distinct()
+
+
 def _links(pairs: DataFrame, docs: DataFrame, sizes: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (signatures a < b) that reach the bound, by whole sets."""
-    wanted = pairs.select(F.col("a").alias("sig")).unionByName(pairs.select(F.col("b").alias("sig"))).distinct()
+    wanted = _members(pairs)
     holders = stage(sizes.join(wanted, "sig").groupBy("sig").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "holders")
     texts = join_small(docs, holders, "doc_id", "left_semi").select("text")
     sets = texts.mapInArrow(_whole_sets(size), "sig long, grams array<long>").join(wanted, "sig", "left_semi")
@@ -133,6 +187,17 @@ def _links(pairs: DataFrame, docs: DataFrame, sizes: DataFrame, size: int, perce
     return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def _with_leaders(grouped: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each document with a few leaders of its n-grams' lists that are in other groups. Every turn has other leaders."""
+    number = _MORE_LEADERS if turn else _LEADERS
+    leaders = grouped.groupBy("gram").agg(*(
+        F.min(F.struct(F.xxhash64("sig", F.lit(turn * number + k)).alias("by"), "sig", "n", "place", "component")).alias(f"l{k}") for k in range(number)))
+    each = F.array_distinct(F.array(*(F.struct(*(F.col(f"l{k}.{c}").alias(c) for c in ("sig", "n", "place", "component"))) for k in range(number))))
+    near = grouped.join(leaders, "gram").select("sig", "n", "place", "component", F.explode(each).alias("l"))
+    return near.where("sig <> l.sig and component <> l.component").select(
+        F.least("sig", "l.sig").alias("a"), F.greatest("sig", "l.sig").alias("b"), "n", "place", F.col("l.n").alias("m"), F.col("l.place").alias("at"))
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` % of their ``size``-word n-grams.
 
@@ -143,9 +208,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     document with several texts.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = stage(docs.mapInArrow(_sizes_and_frequent(size), "doc_id long, n long, sig long, gram long, seen long"), "sizes")
+    found = stage(docs.mapInArrow(_sizes_and_frequent(size), "doc_id long, n long, sig long, parity array<long>, gram long, seen long"), "sizes")
+    sizes = found.where("doc_id is not null and n > 0")
     rows = found.where("gram is null").select("doc_id", "n", "sig")
-    sizes = rows.where("doc_id is not null and n > 0")
 
     often = found.where("gram is not null").groupBy("gram").agg(F.sum("seen").alias("seen")).where("seen >= 8")
     top = sorted((r.gram % 2**64, r.seen) for r in often.orderBy(F.desc("seen"), "gram").limit(FREQUENT).toLocalIterator())
@@ -154,29 +219,36 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
     leading = stage(docs.where("doc_id is not null").select("text").mapInArrow(
         _leading_grams(size, percent, frequent), "gram long, sig long, n int, place int"), "grams")
-    shared = leading.groupBy("gram").agg(F.min("sig").alias("low"), F.max("sig").alias("high")).where("low <> high").select("gram")
+    shared = leading.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1").select("gram")
     shared = stage(leading.join(shared, "gram").distinct(), "shared")
 
-    turns = [F.xxhash64("sig", F.lit(k)) for k in range(_LEADERS)]
-    leaders = shared.groupBy("gram").agg(*(F.min(F.struct(t.alias("t"), "sig", "n", "place")).alias(f"l{k}") for k, t in enumerate(turns)))
-    near = shared.join(leaders, "gram").select(
-        "sig", "n", "place", F.explode(F.array_distinct(F.array(*(
-            F.struct(F.col(f"l{k}.sig").alias("sig"), F.col(f"l{k}.n").alias("n"), F.col(f"l{k}.place").alias("place"))
-            for k in range(_LEADERS))))).alias("l")).select(
-        "sig", "n", "place", F.col("l.sig").alias("other"), F.col("l.n").alias("m"), F.col("l.place").alias("at"))
-    ordered = (F.least("sig", "other").alias("a"), F.greatest("sig", "other").alias("b"))
-    tried = stage(near.where(F.col("sig") != F.col("other")).where(_possible(percent)).select(*ordered).distinct(), "pairs")
-    links = stage(_links(tried, docs, sizes, size, percent), "near")
-
-    groups = stage(connected_components(links), "groups")
-    grouped = shared.join(groups.withColumnRenamed("node", "sig"), "sig", "left").withColumn("component", F.coalesce("component", "sig"))
-    apart = grouped.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("gram")
-    grouped = stage(grouped.join(apart, "gram"), "apart")
+    grouped, groups, tried, links = shared.withColumn("component", F.col("sig")), None, None, None
+    for turn in count():
+        pairs = _with_leaders(grouped, turn).where(_possible(percent)).select("a", "b").distinct()
+        pairs = stage(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+        alike = stage(_alike(pairs, sizes, percent), "alike")
+        found = stage(_links(alike, docs, sizes, size, percent), "near")
+        tried, links = (pairs, found) if tried is None else (tried.unionByName(pairs), links.unionByName(found))
+        groups = stage(connected_components(links), "groups")
+        grouped = shared.join(groups.withColumnRenamed("node", "sig"), "sig", "left").withColumn("component", F.coalesce("component", "sig"))
+        sums = grouped.groupBy("gram", "component").agg(F.count("*").alias("k")).groupBy("gram").agg(
+            F.sum("k").alias("n"), F.sum(F.col("k") * F.col("k")).alias("within")).where("n * n > within")
+        apart = stage(sums, "apart")
+        grouped = stage(grouped.join(apart.select("gram"), "gram"), "apart")
+        left, held = apart.agg(F.coalesce(F.sum(F.col("n") * F.col("n") - F.col("within")), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+        if left <= _PAIRS_A_ROW * held or 25 * found.count() < links.count():
+            break
+
+    short = [f"p{k}" for k in range(_SHORT // 64)]
+    bits = _parities(sizes, grouped.select("sig").distinct()).select("sig", *(F.col("parity")[k].alias(p) for k, p in enumerate(short)))
+    grouped = stage(grouped.join(bits, "sig"), "apart")
     other = grouped.select("gram", F.col("sig").alias("other"), F.col("n").alias("m"), F.col("place").alias("at"),
-                           F.col("component").alias("beside"))
-    rest = grouped.join(other, "gram").where("sig < other and component <> beside").where(_possible(percent))
-    rest = stage(rest.select(*ordered).distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
-    more = stage(_links(rest, docs, sizes, size, percent), "near")
+                           F.col("component").alias("beside"), *(F.col(p).alias(f"q{p}") for p in short))
+    differ = reduce(add, (F.bit_count(F.col(p).bitwiseXOR(F.col(f"q{p}"))) for p in short))
+    rest = grouped.join(other, "gram").where("sig < other and component <> beside").where(_possible(percent)).where(
+        (100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("m")))
+    rest = stage(rest.select(F.col("sig").alias("a"), F.col("other").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
+    more = stage(_links(stage(_alike(rest, sizes, percent), "alike"), docs, sizes, size, percent), "near")
     if not more.isEmpty():
         groups = stage(connected_components(links.unionByName(more)), "groups")
 
