@@ -179,12 +179,12 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     """``docs`` without the lines that an earlier line repeats (see :func:`repeated_lines`), and ``lines_dropped``.
 
     Needs ``doc_id`` and ``text``. No row goes, even if its text ends up empty; null texts stay null. Rows that agree in id and text
-    lose the same lines, so a row repeated as a whole keeps its text.
+    lose the same lines, so a row repeated as a whole keeps its text. A column ``lines_dropped`` is replaced.
     """
     gone = stage(repeated_lines(docs, min_words), "gone").select(F.col("doc_key").alias("_key"), F.col("lines").alias("_gone"))
     found = join_small(docs.withColumn("_key", F.xxhash64("doc_id", "text")), gone, "_key", "left", max_rows=_FEW)
     lines = F.split("text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    return found.select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns),
+    return found.select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "lines_dropped"),
                         F.coalesce(F.size("_gone"), F.lit(0)).alias("lines_dropped"))

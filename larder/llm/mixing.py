@@ -45,16 +45,16 @@ def route(capacity: dict[tuple, int], targets: dict, repeats: int) -> dict[tuple
     while True:
         cost: dict = {p: given[p] // capacity[p] for p in capacity if given[p] < repeats * capacity[p]}
         came: dict = {}
-        changed = set(cost)
+        changed = dict.fromkeys(cost)  # dicts keep their order, so ties fall the same way in every run
         while changed:
-            following = set()
+            following: dict = {}
             for node in changed:
                 steps = ([(("to", s), node) for s in node] if node in capacity else
                          [(p, node) for p in capacity if flow.get((p, node[1]), 0) > 0])
                 for step, source in steps:
                     if cost[node] < cost.get(step, math.inf):
                         cost[step], came[step] = cost[node], source
-                        following.add(step)
+                        following[step] = None
             changed = following
         ends = [(cost["to", s], str(s), s) for s in wanted if wanted[s] > 0 and ("to", s) in cost]
         if not ends:
@@ -98,12 +98,12 @@ def mix_sources(docs: DataFrame, sources: Column, words: Column, weigh: Callable
 
     ``sources`` is an array of source names, ``words`` the document's size, and ``weigh`` gives each source its weight, taking
     the sources by code point with null last. Rows that agree in ``doc_id`` and ``text`` are taken together. Reruns and other
-    partitionings choose the same documents. The number of different sets of sources must fit in memory.
+    partitionings choose the same documents. Columns named ``copies`` or ``targets`` are replaced. The number of different sets of sources must fit in memory.
     """
     keyed = docs.withColumn("_set", _key(sources)).withColumn("_row", F.xxhash64(F.lit(seed), "doc_id", "text", "_set"))
     sized = keyed.select("_set", "_row", sources.alias("sources"), F.coalesce(words, F.lit(0)).cast("long").alias("words"))
     sized = stage(sized, "sizes")
-    sets = sized.groupBy("_set").agg(F.first("sources").alias("sources"), F.sum("words").alias("words"), F.count("*").alias("docs")).collect()
+    sets = sized.groupBy("_set").agg(F.first("sources").alias("sources"), F.sum("words").alias("words"), F.count("*").alias("docs")).orderBy("_set").collect()
     members = {r["_set"]: tuple(dict.fromkeys(r["sources"])) for r in sets}
     names = sorted({s for m in members.values() for s in m}, key=lambda s: (s is None, s or ""))
     sizes = {s: sum(r["words"] for r in sets if s in members[r["_set"]]) for s in names}
@@ -130,8 +130,10 @@ def mix_sources(docs: DataFrame, sources: Column, words: Column, weigh: Callable
     chosen = stage(edge.groupBy("set").applyInPandas(_fill(["row", "words"]), "set string, row long"), "chosen")
     chosen = chosen.select(F.col("set").alias("_set"), F.col("row").alias("_row"), F.lit(1).alias("_chosen"))
 
-    placed = keyed.join(F.broadcast(table), "_set").join(F.broadcast(cut), "_set", "left").join(chosen, ["_set", "_row"], "left")
-    part = F.pmod(F.col("_row"), F.col("parts"))
-    once_more = F.when(F.col("cut").isNull() | (part > F.col("cut")), 0).when(part < F.col("cut"), 1).otherwise(F.coalesce("_chosen", F.lit(0)))
-    return placed.select(*(F.col(c) for c in docs.columns), (F.col("whole") + once_more).cast("int").alias("copies"),
-                         F.col("_sources").alias("targets"))
+    plan = table.select("_set", F.struct("whole", "parts", "_sources").alias("_plan"))  # names of ``docs`` must not clash
+    placed = keyed.join(F.broadcast(plan), "_set").join(F.broadcast(cut.select("_set", F.col("cut").alias("_cut"))), "_set", "left").join(
+        chosen, ["_set", "_row"], "left")
+    part = F.pmod(F.col("_row"), F.col("_plan.parts"))
+    once_more = F.when(F.col("_cut").isNull() | (part > F.col("_cut")), 0).when(part < F.col("_cut"), 1).otherwise(F.coalesce("_chosen", F.lit(0)))
+    return placed.select(*(F.col(c) for c in docs.columns if c not in ("copies", "targets")),
+                         (F.col("_plan.whole") + once_more).cast("int").alias("copies"), F.col("_plan._sources").alias("targets"))

@@ -21,6 +21,8 @@ from larder.llm.textscan import text_slices
 
 #: The split pattern of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Control strings of the vocabularies; inside a text, too, each is one id.
+CONTROL = {"<|endoftext|>": 50256}
 _RANKED_TOGETHER = 500_000
 
 
@@ -40,14 +42,14 @@ def tokenize(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int =
         import tiktoken
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, shipped.value.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=CONTROL)
         for batch in batches:
             names = batch.column(0)
             for rows, data, bounds in text_slices(batch.column(1)):
                 out = []
                 for i, row in enumerate(rows):
                     text = data[bounds[i]:bounds[i + 1]].tobytes().decode()
-                    ids = np.append(np.array(encoding.encode_ordinary(text), dtype="<u4"), np.uint32(end_id)).astype("<u4")
+                    ids = np.append(np.array(encoding.encode(text, allowed_special="all"), dtype="<u4"), np.uint32(end_id)).astype("<u4")
                     first = (len(ids) - 1) % length + 1
                     cuts = [0, *range(first, len(ids) + 1, length)]
                     name = names[row].as_py()

@@ -160,9 +160,10 @@ def main_text(pages: DataFrame, least: float = 0.35, least_in_article: float = 0
 
     Needs ``url`` and ``html``. Style nodes that vary less than ``least`` are left out, or ``least_in_article`` inside an article or main element, where
     a node needs ``enough`` occurrences to be judged. If a page has an article or main element with text, only what is inside counts. A null
-    or empty page has an empty text. A column ``text`` is replaced.
+    or empty page has an empty text. A column ``text`` is replaced, ``html`` is left out.
     """
-    kept = pages.drop("text").withColumn("_host", F.lower(F.coalesce(F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/@]*@)?([^/:?#]+)", 1), F.lit(""))))
+    row = F.struct(*(F.col(c) for c in pages.columns if c not in ("text", "html"))).alias("row")  # names of ``pages`` must not clash
+    kept = pages.select(row, "html", F.lower(F.coalesce(F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/@]*@)?([^/:?#]+)", 1), F.lit(""))).alias("_host"))
     kept = kept.withColumn("_page", F.xxhash64("_host", "html")).withColumn("_html", F.coalesce("html", F.lit("")))
     columns = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept.schema if f.name not in ("_html", "html"))
     parsed = stage(kept.drop("html").mapInArrow(_parsed, f"{columns}, blocks array<{_BLOCK}>, elements array<{_ELEMENT}>"), "parsed")
@@ -185,5 +186,4 @@ def main_text(pages: DataFrame, least: float = 0.35, least_in_article: float = 0
     article = F.exists("blocks", lambda b: b["article"] & ~b["hidden"])
     text = F.array_join(F.transform(F.filter("blocks", lambda b: shown(b) & (b["article"] | ~article)), lambda b: b["text"]), "\n")
     found = parsed.drop("elements").join(dull, "_page", "left")
-    names = [c for c in kept.columns if c not in ("_host", "_page", "_html", "html")]
-    return found.select(*names, text.alias("text"))
+    return found.select("row", text.alias("text")).select("row.*", "text")
