@@ -40,8 +40,8 @@ def is_number_text(text: Column) -> Column:
 
 
 def truncate_int(value: Column) -> Column:
-    """Truncate toward zero to an int ('10.7' gives 10, '-2.5' gives -2)."""
-    return F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value)).cast("int")
+    """Truncate toward zero to an int ('10.7' gives 10, '-2.5' gives -2); NULL when too large."""
+    return F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value)).try_cast("int")
 
 
 def first_failure(*checks: tuple[Column, str]) -> Column:

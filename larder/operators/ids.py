@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.sources.sinks import publish, run_folder
+
 
 def _buckets(df: DataFrame) -> int:
     spark = df.sparkSession
@@ -31,7 +33,9 @@ def allocate_ids(df: DataFrame, order_by: list[str], id_col: str, after: DataFra
     """
     n = _buckets(df)
     if ordered:
-        bucketed = df.repartitionByRange(n, *order_by).withColumn("_bucket", F.spark_partition_id())
+        # Ranges come from a sample and may differ each time they are worked out, so the buckets are written once.
+        bucketed = publish(df.repartitionByRange(n, *order_by).withColumn("_bucket", F.spark_partition_id()),
+                           run_folder(df.sparkSession, "ordered_ids"), "buckets")
     else:
         bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*order_by), F.lit(n)).cast("int"))
     numbered = bucketed.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_by)))

@@ -37,13 +37,23 @@ def _blank(text: Column) -> Column:
 
 
 def _decimal(text: Column) -> Column:
-    """Decimal value of number text; NULL when it is not a number or too large for a price or threshold."""
-    value = F.trim(text).try_cast("decimal(38,10)")
-    return F.when(is_number_text(text) & (F.abs(value) < F.lit(10 ** 9)), value)
+    """Decimal value of number text, cut after the third decimal: all that rounding to cents and truncating depend on."""
+    digits = F.regexp_extract(F.trim(text), r"^[+-]?[0-9]+(\.[0-9]{1,3})?", 0)
+    return F.when(is_number_text(text), digits.try_cast("decimal(38,3)"))
 
 
-def _price(value: Column) -> Column:
-    return F.round(value, 2).cast("decimal(12,2)")
+def _price(text: Column) -> Column:
+    """Number text rounded half up to cents; NULL when it is not a number or too large for the column."""
+    return F.round(_decimal(text), 2).try_cast("decimal(12,2)")
+
+
+def _threshold(text: Column) -> Column:
+    """Number text truncated toward zero; NULL when it is not a number or too large for the column."""
+    return truncate_int(_decimal(text))
+
+
+def _negative(text: Column) -> Column:
+    return F.coalesce(F.trim(text).rlike(r"^-[0-9.]*[1-9]"), F.lit(False)) & is_number_text(text)
 
 
 def _first_per_sku(valid: DataFrame, products: DataFrame, last: bool = False) -> DataFrame:
@@ -62,21 +72,24 @@ def import_products(products: DataFrame, uploads: DataFrame) -> Batch:
     """Import upload rows as new active products; the first valid row of a SKU wins, known SKUs are skipped.
 
     Text is kept as given (leading zeros and spaces in SKUs stay); a blank category or unit becomes NULL; the price
-    is rounded half up to cents and the threshold truncated toward zero. Negative numbers are accepted.
+    is rounded half up to cents and the threshold truncated toward zero. Negative numbers are accepted; numbers that
+    their column can't hold are refused.
     """
-    price, threshold = _decimal(F.col("price")), _decimal(F.col("reorder_pt"))
+    price, threshold = _price(F.col("price")), _threshold(F.col("reorder_pt"))
     checked = uploads.withColumn("reason", first_failure(
         (~_blank(F.col("sku")), "blank sku"),
         (~_blank(F.col("name")), "blank name"),
         (~_blank(F.col("price")), "blank price"),
-        (price.isNotNull(), "price is not a number"),
-        (threshold.isNotNull(), "reorder point is not a number")))
+        (is_number_text(F.col("price")), "price is not a number"),
+        (is_number_text(F.col("reorder_pt")), "reorder point is not a number"),
+        (price.isNotNull(), "price is too large"),
+        (threshold.isNotNull(), "reorder point is too large")))
     valid = checked.filter(F.col("reason").isNull()).select(
         "row_id", "sku", "name",
         F.when(~_blank(F.col("category")), F.col("category")).alias("category"),
         F.when(~_blank(F.col("unit")), F.col("unit")).alias("unit"),
-        _price(price).alias("selling_price"),
-        truncate_int(threshold).alias("reorder_threshold"),
+        price.alias("selling_price"),
+        threshold.alias("reorder_threshold"),
         F.lit(True).alias("is_active"))
     added = _first_per_sku(valid, products)
     rows = added.select("row_id", *PRODUCT_COLUMNS[1:])
@@ -101,18 +114,20 @@ def add_products(products: DataFrame, entries: DataFrame, policy: Policy = DEFAU
     'Other', unit 'Pc', price 0.00, threshold ``policy.default_threshold``. SKUs already in the catalog or on an
     earlier accepted entry are refused.
     """
-    price, threshold = _decimal(F.col("price")), _decimal(F.col("reorder_pt"))
+    price, threshold = _price(F.col("price")), _threshold(F.col("reorder_pt"))
     checked = entries.withColumn("reason", first_failure(
         (~_blank(F.col("sku")), "blank sku"),
         (~_blank(F.col("name")), "blank name"),
-        (price.isNull() | (price >= 0), "negative price"),
-        (threshold.isNull() | (threshold >= 0), "negative reorder point")))
+        (~_negative(F.col("price")), "negative price"),
+        (~_negative(F.col("reorder_pt")), "negative reorder point"),
+        (price.isNotNull() | ~is_number_text(F.col("price")), "price is too large"),
+        (threshold.isNotNull() | ~is_number_text(F.col("reorder_pt")), "reorder point is too large")))
     valid = checked.filter(F.col("reason").isNull()).select(
         "row_id", "sku", "name",
         F.when(~_blank(F.col("category")), F.col("category")).otherwise(DEFAULT_CATEGORY).alias("category"),
         F.when(~_blank(F.col("unit")), F.col("unit")).otherwise(DEFAULT_UNIT).alias("unit"),
-        F.coalesce(_price(price), F.lit(0).cast("decimal(12,2)")).alias("selling_price"),
-        F.coalesce(truncate_int(threshold), F.lit(policy.default_threshold)).alias("reorder_threshold"),
+        F.coalesce(price, F.lit(0).cast("decimal(12,2)")).alias("selling_price"),
+        F.coalesce(threshold, F.lit(policy.default_threshold)).alias("reorder_threshold"),
         F.lit(True).alias("is_active"))
     added = _first_per_sku(valid, products)
     rows = added.select("row_id", *PRODUCT_COLUMNS[1:])
@@ -125,19 +140,21 @@ def update_products(products: DataFrame, changes: DataFrame) -> Batch:
     A valid change has a non-blank name and numeric price and reorder point >= 0. Blank category and unit become
     'Other' and 'Pc'. Products without a valid change are unchanged; an unknown SKU changes nothing.
     """
-    price, threshold = _decimal(F.col("price")), _decimal(F.col("reorder_pt"))
+    price, threshold = _price(F.col("price")), _threshold(F.col("reorder_pt"))
     known = changes.join(products.select("sku"), "sku", "left_semi")
     checked = known.withColumn("reason", first_failure(
         (~_blank(F.col("name")), "blank name"),
-        (price.isNotNull() & (price >= 0), "price is not a number >= 0"),
-        (threshold.isNotNull() & (threshold >= 0), "reorder point is not a number >= 0")))
+        (is_number_text(F.col("price")) & ~_negative(F.col("price")), "price is not a number >= 0"),
+        (is_number_text(F.col("reorder_pt")) & ~_negative(F.col("reorder_pt")), "reorder point is not a number >= 0"),
+        (price.isNotNull(), "price is too large"),
+        (threshold.isNotNull(), "reorder point is too large")))
     valid = checked.filter(F.col("reason").isNull())
     last = valid.groupBy("sku").agg(F.max("row_id").alias("row_id"))
     chosen = valid.join(last, ["sku", "row_id"], "left_semi").select(
         "sku", F.col("name").alias("_name"),
         F.when(~_blank(F.col("category")), F.col("category")).otherwise(DEFAULT_CATEGORY).alias("_category"),
         F.when(~_blank(F.col("unit")), F.col("unit")).otherwise(DEFAULT_UNIT).alias("_unit"),
-        _price(price).alias("_price"), truncate_int(threshold).alias("_threshold"),
+        price.alias("_price"), threshold.alias("_threshold"),
         F.lit(True).alias("_changed"))
     merged = products.join(chosen, "sku", "left")
     changed = F.coalesce(F.col("_changed"), F.lit(False))
@@ -196,9 +213,14 @@ _NUM = r"'^[+-]?[0-9]+(\.[0-9]+)?$'"
 
 
 def number_sql(col: str) -> str:
-    """SQL of the decimal value of number text in ``col`` (NULL when not a number or too large)."""
-    return (f"CASE WHEN regexp_full_match(trim({col}), {_NUM}) AND abs(CAST(trim({col}) AS DECIMAL(38,10))) < 1e9 "
-            f"THEN CAST(trim({col}) AS DECIMAL(38,10)) END")
+    """SQL of the decimal value of number text in ``col``, cut after the third decimal (NULL when not a number)."""
+    return (f"CASE WHEN regexp_full_match(trim({col}), {_NUM}) "
+            f"THEN TRY_CAST(regexp_extract(trim({col}), '^[+-]?[0-9]+(\\.[0-9]{{1,3}})?') AS DECIMAL(38,3)) END")
+
+
+#: SQL: whether the numbers ``price_n`` and ``thr_n`` fit their columns, where they are numbers.
+NUMBERS_FIT_SQL = ("(price_n IS NULL OR TRY_CAST(round(price_n, 2) AS DECIMAL(12,2)) IS NOT NULL) "
+                   "AND (thr_n IS NULL OR TRY_CAST(trunc(thr_n) AS INTEGER) IS NOT NULL)")
 
 
 IMPORT_PRODUCTS_SQL = f"""
@@ -208,7 +230,7 @@ WITH v AS (
          {number_sql('reorder_pt')} AS thr_n
   FROM product_uploads
   WHERE trim(sku) <> '' AND trim(name) <> '' AND trim(price) <> ''),
-ok AS (SELECT * FROM v WHERE price_n IS NOT NULL AND thr_n IS NOT NULL
+ok AS (SELECT * FROM v WHERE price_n IS NOT NULL AND thr_n IS NOT NULL AND {NUMBERS_FIT_SQL}
        AND sku NOT IN (SELECT sku FROM products WHERE sku IS NOT NULL)),
 first AS (SELECT * FROM ok WHERE row_id IN (SELECT MIN(row_id) FROM ok GROUP BY sku))
 SELECT row_id, sku, name, CASE WHEN cat_blank THEN NULL ELSE category END AS category,

@@ -38,8 +38,11 @@ def sales_register(sales: DataFrame, sale_items: DataFrame, period: str = "All",
                    policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per sale in the period with its line count (0 without lines), newest first."""
     rows = _sales_in_period(sales, period, as_of, policy)
-    # A short period selects few sales: their ids are broadcast (size-checked), so the lines are not shuffled.
-    counts = _line_counts(join_small(sale_items, rows.select("sale_id"), "sale_id", "left_semi"), "sale_id")
+    lines = sale_items
+    if rows is not sales:
+        # A short period selects few sales: their ids are broadcast (size-checked), so the lines are not shuffled.
+        lines = join_small(lines, rows.select("sale_id"), "sale_id", "left_semi")
+    counts = _line_counts(lines, "sale_id")
     return (rows.join(counts, "sale_id", "left")
             .select("sale_id", "sale_date", "total_amount",
                     F.coalesce("items_count", F.lit(0).cast("long")).alias("items_count"),
@@ -120,8 +123,10 @@ def purchase_register(purchases: DataFrame, purchase_items: DataFrame, vendors:
     if vendor is not None:
         names = names.filter(F.col("vendor_name") == vendor)
     how = "inner" if (by_name is not None or vendor is not None) else "left"
-    counts = _line_counts(join_small(purchase_items, orders.select("purchase_id"), "purchase_id", "left_semi"),
-                          "purchase_id")
+    lines = purchase_items
+    if orders is not purchases:
+        lines = join_small(lines, orders.select("purchase_id"), "purchase_id", "left_semi")
+    counts = _line_counts(lines, "purchase_id")
     return (join_small(orders, names, "vendor_id", how).join(counts, "purchase_id", "left")
             .select("purchase_id", "purchase_date",
                     F.coalesce("total_amount", F.lit(0).cast("decimal(18,2)")).alias("total_amount"),
@@ -235,7 +240,8 @@ def vendor_spend(purchases: DataFrame, vendors: DataFrame) -> DataFrame:
     """Per vendor: orders placed, total spend (every status), value received, value still open, last order date.
 
     Orders are reduced per vendor with map-side partial sums before they meet the vendor list, so a vendor with a
-    large share of the orders is combined inside each map task. Vendors without orders show zeros.
+    large share of the orders is combined inside each map task. Vendors without orders show zeros; orders of no known
+    vendor are one row without an id.
     """
     amount = F.coalesce("total_amount", F.lit(0).cast("decimal(18,2)"))
     per_vendor = purchases.groupBy("vendor_id").agg(
@@ -244,15 +250,19 @@ def vendor_spend(purchases: DataFrame, vendors: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("status") == RECEIVED, amount)).alias("received_value"),
         F.sum(F.when(F.col("status") == PENDING, amount)).alias("open_value"),
         F.max("purchase_date").alias("last_order_date"))
+    unknown = per_vendor.join(vendors, "vendor_id", "left_anti").agg(
+        F.sum("orders").alias("orders"), *(F.sum(c).alias(c) for c in ("total_spend", "received_value", "open_value")),
+        F.max("last_order_date").alias("last_order_date")).where("orders > 0").select(
+        F.lit(None).cast(vendors.schema["vendor_id"].dataType).alias("vendor_id"), F.lit(UNKNOWN_VENDOR).alias("name"), "*")
     zero = F.lit(0).cast("decimal(28,2)")
-    return (vendors.select("vendor_id", "name").join(per_vendor, "vendor_id", "left")
+    return (vendors.select("vendor_id", "name").join(per_vendor, "vendor_id", "left").unionByName(unknown)
             .select("vendor_id", "name",
                     F.coalesce("orders", F.lit(0).cast("long")).alias("orders"),
                     F.coalesce(F.col("total_spend").cast("decimal(28,2)"), zero).alias("total_spend"),
                     F.coalesce(F.col("received_value").cast("decimal(28,2)"), zero).alias("received_value"),
                     F.coalesce(F.col("open_value").cast("decimal(28,2)"), zero).alias("open_value"),
                     "last_order_date")
-            .orderBy(F.col("total_spend").desc(), "vendor_id"))
+            .orderBy(F.col("total_spend").desc(), F.col("vendor_id").asc_nulls_last()))
 
 
 VENDOR_SPEND_SQL = """
@@ -261,10 +271,14 @@ WITH o AS (
          SUM(COALESCE(total_amount, 0)) FILTER (WHERE status = 'RECEIVED') AS received_value,
          SUM(COALESCE(total_amount, 0)) FILTER (WHERE status = 'PENDING') AS open_value,
          MAX(purchase_date) AS last_order_date
-  FROM purchases GROUP BY vendor_id)
+  FROM (SELECT * REPLACE (CASE WHEN vendor_id IN (SELECT vendor_id FROM vendor_master WHERE vendor_id IS NOT NULL)
+                          THEN vendor_id END AS vendor_id) FROM purchases) GROUP BY vendor_id)
 SELECT v.vendor_id, v.name, CAST(COALESCE(o.orders, 0) AS BIGINT) AS orders,
        CAST(COALESCE(o.total_spend, 0) AS DECIMAL(28,2)) AS total_spend,
        CAST(COALESCE(o.received_value, 0) AS DECIMAL(28,2)) AS received_value,
        CAST(COALESCE(o.open_value, 0) AS DECIMAL(28,2)) AS open_value, o.last_order_date
 FROM vendor_master v LEFT JOIN o ON o.vendor_id = v.vendor_id
-ORDER BY total_spend DESC, v.vendor_id"""
+UNION ALL
+SELECT vendor_id, 'Unknown Vendor', orders, total_spend, COALESCE(received_value, 0), COALESCE(open_value, 0), last_order_date
+FROM o WHERE vendor_id IS NULL
+ORDER BY total_spend DESC, vendor_id NULLS LAST"""

@@ -84,7 +84,7 @@ def _forecast(t: Tables, as_of: dt.date, policy: Policy, use_model: bool, stage=
     """Horizon forecasts of the active products. ``stage`` (optional) materializes the demand series, which both
     the mean and the model branch read; without it Spark may compute the series once per branch."""
     series = _series(t, as_of, policy)
-    if stage is not None:
+    if stage is not None and use_model:  # without the model one branch reads it
         series = stage(series, "demand_series")
     averages = demand.average_daily_demand(t.products, series, policy)
     model = None

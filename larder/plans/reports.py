@@ -109,9 +109,12 @@ def dashboard_bundle(spark: SparkSession, location: str, as_of: dt.date = DEFAUL
     return dashboard.dashboard(t.products, t.ledger, t.purchases, t.sale_items, t.forecasts, as_of, policy)
 
 
-def dashboard_summary(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The dashboard's headline row (its side lists are in :func:`dashboard_bundle`)."""
-    return dashboard_bundle(spark, location, as_of).summary
+def dashboard_summary(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
+    """The dashboard's headline row; writes its three side lists (top sellers, urgent reorders, forecast by day) beside."""
+    bundle, folder = dashboard_bundle(spark, location, as_of), run_folder(spark, "dashboard_summary", run_id)
+    for name in ("top_sellers", "urgent_reorders", "forecast_by_day"):
+        publish(getattr(bundle, name), folder, name)
+    return bundle.summary
 
 
 def top_sellers(spark: SparkSession, location: str) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, NumericType, StructType
 
 from larder import schemas
 
@@ -29,9 +29,12 @@ def _conform(col_name: str, stored, declared) -> Column:
     col = F.col(col_name)
     if stored == declared:
         return col
-    cast = col.cast(declared)
-    # Raise on values that do not convert, whatever the session's ANSI setting.
-    return F.when(col.isNotNull() & cast.isNull(),
+    cast = col.try_cast(declared)
+    # Raise on values that do not convert, whatever the session's ANSI setting; whole numbers must not lose a fraction.
+    changed = cast.isNull()
+    if isinstance(declared, IntegralType) and isinstance(stored, NumericType):
+        changed = changed | (cast != col)
+    return F.when(col.isNotNull() & changed,
                   F.raise_error(F.concat(F.lit(f"value of {col_name} does not convert to {declared.simpleString()}: "),
                                          col.cast("string")))).otherwise(cast).alias(col_name)
 

@@ -24,10 +24,6 @@ UPLOAD_FIELDS = (
 )
 
 
-# Widest upload file read; cells beyond it would be dropped, so a wider file fails instead (see below).
-MAX_COLUMNS = 64
-
-
 def read_product_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read upload CSV files as text rows, each file's fields bound by the names in its own header.
 
@@ -35,15 +31,18 @@ def read_product_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     (``multiLine``, so a file is read whole by one task and quoted cells may hold commas, quotes and line breaks);
     each file's first row is its header, and a field's cell is looked up at the position of its name in that
     header. Cells keep their spaces and a blank cell is an empty string. ``row_id`` numbers data rows in file
-    order (files by path). A file lacking a field, or wider than ``MAX_COLUMNS``, fails the job.
+    order (files by path). A file lacking a field fails the job.
     """
-    schema = ", ".join(f"_c{i} string" for i in range(MAX_COLUMNS + 1))
-    raw = (spark.read.schema(schema).option("header", False).option("multiLine", True).option("escape", '"')
+    # A row has at most one cell more than its line has commas; cells beyond the widest line's have no header.
+    commas = spark.read.text(paths).agg(F.max(F.regexp_count("value", F.lit(",")))).first()[0]
+    width = 1 + (commas or 0)
+    schema = ", ".join(f"_c{i} string" for i in range(width))
+    raw = (spark.read.schema(schema).option("header", False).option("multiLine", True).option("escape", '"').option("maxColumns", width + 1)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(paths))
-    cells = F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)])
+    cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
     rows = raw.select(F.input_file_name().alias("upload_file"), F.monotonically_increasing_id().alias("_pos"),
-                      cells.alias("_cells"), F.col(f"_c{MAX_COLUMNS}").isNotNull().alias("_too_wide"))
+                      cells.alias("_cells"))
     # One row per file: joined to the data rows through a size-checked broadcast, so a file holding most rows is
     # never shuffled to one task by its name.
     firsts = rows.groupBy("upload_file").agg(F.min("_pos").alias("_pos"))
@@ -57,9 +56,7 @@ def read_product_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         missing = F.raise_error(F.concat(F.lit(f"upload lacks header field {header_name}: "), F.col("upload_file")))
         return F.when(at == 0, missing).otherwise(F.coalesce(F.element_at("_cells", at.cast("int")), F.lit("")))
 
-    too_wide = F.raise_error(F.concat(F.lit(f"upload wider than {MAX_COLUMNS} columns: "), F.col("upload_file")))
-    bound = data.select("upload_file", "_pos",
-                        *[F.when(F.col("_too_wide"), too_wide).otherwise(field(h)).alias(c) for h, c in UPLOAD_FIELDS])
+    bound = data.select("upload_file", "_pos", *[field(h).alias(c) for h, c in UPLOAD_FIELDS])
     return allocate_ids(bound, ["upload_file", "_pos"], "row_id", ordered=True).select(
         "row_id", "upload_file", *[c for _, c in UPLOAD_FIELDS])
 

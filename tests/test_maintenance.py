@@ -115,3 +115,20 @@ def test_set_active_flags_only_listed(spark):
     assert on == {1: True, 2: True}
     off = {r.product_id: r.is_active for r in maintenance.set_products_active(products, ids.limit(0), False).collect()}
     assert off == {1: True, 2: False}
+
+
+def test_large_numbers_are_taken_or_refused_never_defaulted(spark):
+    rows = [("L1", "Ship", "Other", "Pc", "5000000000", "1500000000"), ("L2", "Too dear", "Other", "Pc", "10000000000", "1"),
+            ("L3", "Too many", "Other", "Pc", "1", "2147483648"), ("L4", "Long", "Other", "Pc", "1.00499999999999", "9.99999999999"),
+            ("L5", "Longer", "Other", "Pc", "9" * 60, "1")]
+    for job in (maintenance.import_products, maintenance.add_products):
+        batch = job(_catalog(spark), _uploads(spark, rows))
+        added = {r.sku: (r.selling_price, r.reorder_threshold) for r in batch.rows.collect()}
+        assert added == {"L1": (Decimal("5000000000.00"), 1500000000), "L4": (Decimal("1.00"), 9)}
+        assert {r.sku: r.reason for r in batch.rejects.collect()} == {
+            "L2": "price is too large", "L3": "reorder point is too large", "L5": "price is too large"}
+    edits = [("A1", *rows[0][1:]), ("A1", *rows[1][1:]), ("B2", *rows[3][1:]), ("B2", "Tiny", "Other", "Pc", "-0.00001", "1")]
+    batch = maintenance.update_products(_catalog(spark), _uploads(spark, edits))
+    assert {r.sku: (r.selling_price, r.reorder_threshold) for r in batch.table.collect()} == {
+        "A1": (Decimal("5000000000.00"), 1500000000), "B2": (Decimal("1.00"), 9)}
+    assert batch.rejects.count() == 2

@@ -122,3 +122,19 @@ def test_read_product_csv_job_writes_previews(spark, sf001):
         "count", "n").collect()}
     stored = rows.groupBy("upload_file").count().collect()
     assert per_file == {r.upload_file: min(3, r["count"]) for r in stored}
+
+
+def test_dashboard_lists_are_written_beside_the_row(spark, sf001):
+    from larder.sources.sinks import read_published, run_folder
+
+    jobs.dashboard_summary(spark, sf001, run_id="lists")
+    bundle = jobs.dashboard_bundle(spark, sf001)
+    for name in ("top_sellers", "urgent_reorders", "forecast_by_day"):
+        wanted = getattr(bundle, name)
+        found = read_published(spark, run_folder(spark, "dashboard_summary", "lists"), name, wanted.schema)
+        assert found.count() > 0 and sorted(found.collect(), key=str) == sorted(wanted.collect(), key=str)
+
+
+def test_vendor_spend_adds_up_to_all_orders(spark, sf001):
+    total = jobs.vendor_spend(spark, sf001).groupBy().sum("total_spend").first()[0]
+    assert total == jobs.Tables(spark, sf001).purchases.groupBy().sum("total_amount").first()[0]

@@ -89,3 +89,33 @@ def test_csv_header_with_byte_order_mark(spark):
     path = _write(folder, "bom.csv", "\ufeffSKU,Name,Category,Unit,Price,Reorder_Pt\nA1,Milk,Dairy,Ltr,50,10\n")
     rows = read_product_csv(spark, path).collect()
     assert [(r.sku, r.name, r.price) for r in rows] == [("A1", "Milk", "50")]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("value", [2.7, 5_000_000_000.0])
+def test_numbers_that_do_not_fit_fail(spark, ansi, value):
+    df = spark.createDataFrame([(7, "SALE", 1, value, "2031-01-01 10:00:00")],
+                               "product_id long, transaction_type string, reference_id long, quantity_change double, transaction_date string")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(PySparkException):
+            conform(df, schemas.INVENTORY_LEDGER, "inventory_ledger").collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_wide_csv(spark):
+    extra = ",".join(f"x{i}" for i in range(70))
+    path = _write(tempfile.mkdtemp(prefix="uploads-"), "w.csv", f"{extra},SKU,Name,Category,Unit,Price,Reorder_Pt\n{extra},A1,Milk,Dairy,Ltr,50,10\n")
+    row = read_product_csv(spark, path).first()
+    assert (row.sku, row.reorder_pt) == ("A1", "10")
+
+
+def test_row_ids_of_a_large_csv_are_dense_and_in_file_order(spark):
+    rows = 600_000
+    lines = "".join(f"S{i},Item,Other,Pc,1,{i}\n" for i in range(rows))
+    path = _write(tempfile.mkdtemp(prefix="uploads-"), "l.csv", "SKU,Name,Category,Unit,Price,Reorder_Pt\n" + lines)
+    found = read_product_csv(spark, path)
+    assert found.count() == rows
+    assert found.where("row_id <> cast(reorder_pt as long) + 1").isEmpty()
