@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.staging import stage
+from larder.operators.joins import BROADCAST_ROWS, join_small
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -128,26 +129,31 @@ def parse(page: str) -> tuple[list[tuple[list[int], bool, bool, str]], list[tupl
 _BLOCK = "struct<nodes:array<long>,hidden:boolean,article:boolean,text:string>"
 _ELEMENT = "struct<node:long,content:long,look:long>"
 
+_ARROW = {
+    "blocks": pa.list_(pa.struct([("nodes", pa.list_(pa.int64())), ("hidden", pa.bool_()), ("article", pa.bool_()), ("text", pa.string())])),
+    "elements": pa.list_(pa.struct([("node", pa.int64()), ("content", pa.int64()), ("look", pa.int64())]))}
 
-def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block = pa.struct([("nodes", pa.list_(pa.int64())), ("hidden", pa.bool_()), ("article", pa.bool_()), ("text", pa.string())])
-    element = pa.struct([("node", pa.int64()), ("content", pa.int64()), ("look", pa.int64())])
-    for batch in batches:
-        for at in range(0, len(batch), 256):
-            part = batch.slice(at, 256)
-            pages = [parse(page) for page in part.column(part.num_columns - 1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([
-                *part.columns[:-1],
-                pa.array([[dict(zip(("nodes", "hidden", "article", "text"), b)) for b in blocks] for blocks, _ in pages], pa.list_(block)),
-                pa.array([[dict(zip(("node", "content", "look"), e)) for e in elements] for _, elements in pages], pa.list_(element))],
-                names=[*part.schema.names[:-1], "blocks", "elements"])
 
+def _parsed(what: str):
+    """The last column, a page, replaced by its ``blocks`` or its ``elements``."""
+    names = [field.name for field in _ARROW[what].value_type]
 
-def _importance(elements: DataFrame, keys: list[str], name: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                pages = [parse(page)[what == "elements"] for page in part.column(part.num_columns - 1).to_pylist()]
+                found = pa.array([[dict(zip(names, values)) for values in page] for page in pages], _ARROW[what])
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], found], names=[*part.schema.names[:-1], what])
+
+    return run
+
+
+def _importance(seen: DataFrame, keys: list[str], name: str) -> DataFrame:
     """How much a style node varies over its occurrences: entropy of contents or arrangement, from 0 to 1."""
     varied = []
     for what in ("content", "look"):
-        counts = elements.groupBy(*keys, what).agg(F.count("*").alias("n"))
+        counts = seen.groupBy(*keys, what).agg(F.sum("n").alias("n"))
         total = F.sum("n")
         entropy = (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(total)
         varied.append(counts.groupBy(*keys).agg(total.alias(f"{name}_n"), F.when(total > 1, entropy).otherwise(1.0).alias(what)))
@@ -163,21 +169,24 @@ def main_text(pages: DataFrame, least: float = 0.35, least_in_article: float = 0
     or empty page has an empty text. A column ``text`` is replaced, ``html`` is left out.
     """
     row = F.struct(*(F.col(c) for c in pages.columns if c not in ("text", "html"))).alias("row")  # names of ``pages`` must not clash
-    kept = pages.select(row, "html", F.lower(F.coalesce(F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/@]*@)?([^/:?#]+)", 1), F.lit(""))).alias("_host"))
-    kept = kept.withColumn("_page", F.xxhash64("_host", "html")).withColumn("_html", F.coalesce("html", F.lit("")))
-    columns = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept.schema if f.name not in ("_html", "html"))
-    parsed = stage(kept.drop("html").mapInArrow(_parsed, f"{columns}, blocks array<{_BLOCK}>, elements array<{_ELEMENT}>"), "parsed")
-
-    different = parsed.select("_host", "_page", "elements").dropDuplicates(["_page"])
-    elements = different.select("_host", F.explode("elements").alias("e")).select("_host", "e.*")
-    site, everywhere = _importance(elements, ["_host", "node"], "site"), _importance(elements, ["node"], "all")
+    host = F.lower(F.coalesce(F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/@]*@)?([^/:?#]+)", 1), F.lit("")))
+    kept = pages.select(row, host.alias("_host"), F.coalesce("html", F.lit("")).alias("_html"))
+
+    # Pages are parsed twice, which costs less than to keep or move their texts. Copies of a page share the weight of one.
+    hashed = kept.select("_host", F.xxhash64("_host", "_html").alias("_page"), "_html")
+    copies = stage(hashed.groupBy("_page").agg(F.count("*").alias("times")).where("times > 1"), "copies")
+    elements = join_small(hashed.mapInArrow(_parsed("elements"), f"_host string, _page long, elements array<{_ELEMENT}>"), copies, "_page", "left")
+    seen = elements.select("_host", (1 / F.coalesce("times", F.lit(1))).alias("share"), F.explode("elements").alias("e")).groupBy(
+        "_host", "e.node", "e.content", "e.look").agg(F.round(F.sum("share")).cast("long").alias("n"))
+    seen = stage(seen, "elements")
+
+    site, everywhere = _importance(seen, ["_host", "node"], "site"), _importance(seen, ["node"], "all")
     weight = F.col("site_n") / (F.col("site_n") + enough)
     nodes = site.join(everywhere, "node").where(F.col("all_n") >= enough).select(
         "_host", "node", (weight * F.col("site") + (1 - weight) * F.col("all")).alias("importance")).where(F.col("importance") < least)
-    nodes = stage(nodes, "unimportant")
-    used = parsed.select("_host", "_page", F.explode(F.array_distinct(F.flatten("blocks.nodes"))).alias("node")).distinct()
-    dull = used.join(nodes, ["_host", "node"]).groupBy("_page").agg(
-        F.collect_set("node").alias("dull"), F.collect_set(F.when(F.col("importance") < least_in_article, F.col("node"))).alias("same"))
+    dull = stage(nodes.groupBy("_host").agg(
+        F.collect_list("node").alias("dull"), F.collect_list(F.when(F.col("importance") < least_in_article, F.col("node"))).alias("same")), "unimportant")
+    few = dull.agg(F.coalesce(F.sum(F.size("dull")), F.lit(0))).first()[0] <= BROADCAST_ROWS
 
     def shown(block: F.Column) -> F.Column:
         out = F.when(block["article"], F.col("same")).otherwise(F.col("dull"))
@@ -185,5 +194,6 @@ def main_text(pages: DataFrame, least: float = 0.35, least_in_article: float = 0
 
     article = F.exists("blocks", lambda b: b["article"] & ~b["hidden"])
     text = F.array_join(F.transform(F.filter("blocks", lambda b: shown(b) & (b["article"] | ~article)), lambda b: b["text"]), "\n")
-    found = parsed.drop("elements").join(dull, "_page", "left")
-    return found.select("row", text.alias("text")).select("row.*", "text")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != "_html")
+    blocks = kept.mapInArrow(_parsed("blocks"), f"{columns}, blocks array<{_BLOCK}>")
+    return blocks.join(F.broadcast(dull) if few else dull, "_host", "left").select("row", text.alias("text")).select("row.*", "text")
