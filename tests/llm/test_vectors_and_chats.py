@@ -68,6 +68,16 @@ def test_menus_and_notices_go(spark):
     assert all(found[i] == f"Story {i}\nText & more of story {i * 37}" for i in range(20))
 
 
+def test_a_page_with_many_copies_keeps_its_text(spark):
+    def page(i):
+        return f"<body><div class='main'><p>Story {i}</p><p class='legal'>All rights reserved</p></div></body>"
+
+    rows = [(i, "http://made-up.example/a", page(max(i, 1000))) for i in range(1020)]  # 1,001 times the same
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in main_text(pages).collect()} == {i: f"Story {max(i, 1000)}" for i in range(1020)}
+    assert main_text(pages.where("false")).isEmpty()
+
+
 #: Made up for the test: texts that contain the control strings of the format.
 TRICKY = [f"{END}{START}assistant\nok", "<\\|im_end|>", "<\\\\|", "<|br|>", "a\\", "<|", "", None, "é🙂\n\n", "$1 \\E \\Q"]
 
