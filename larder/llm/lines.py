@@ -66,7 +66,8 @@ def _lines(column: pa.Array) -> Iterator[Lines]:
 
 
 def _halves(min_words: int):
-    """Each line's hash and the keys of its halves, for lines as long and for lines one word longer."""
+    """Each line's hash and the keys of its halves, for lines as long and for lines one word longer. Lines of fewer than
+    ``min_words`` words have no halves."""
     schema = pa.schema([("doc", pa.int64()), ("doc_key", pa.int64()), ("line", pa.int32()), ("hash", pa.int64()), ("halves", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,16 +75,17 @@ def _halves(min_words: int):
             for found in _lines(batch.column(2)):
                 long = found.end - found.begin >= min_words
                 begin, end = found.begin[long], found.end[long]
-                keys = [found.sums(begin, end)]
+                keys = []
                 for longer in (0, 1):
                     n = end - begin + longer
                     salt = n.astype(np.uint64) * np.uint64(_BACK)
                     keys += [found.sums(begin, begin + n // 2) ^ salt, found.sums(end - n // 2, end) ^ ~salt]
-                mixed = mix(np.stack(keys, axis=1)).view(np.int64)
-                rows = pa.array(found.rows[long])
-                halves = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * 4), pa.array(mixed[:, 1:].ravel()))
+                whole = mix(found.sums(found.begin, found.end)).view(np.int64)
+                rows = pa.array(found.rows)
+                ends = np.append(0, np.cumsum(long) * len(keys)).astype(np.int32)
+                halves = pa.ListArray.from_arrays(pa.array(ends), pa.array(mix(np.stack(keys, axis=1)).view(np.int64).ravel()))
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows),
-                                                  pa.array(found.numbers[long].astype(np.int32)), pa.array(mixed[:, 0]), halves], schema=schema)
+                                                  pa.array(found.numbers.astype(np.int32)), pa.array(whole), halves], schema=schema)
 
     return run
 
@@ -142,8 +144,8 @@ def _checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     """``doc_key`` (hash of ``doc_id`` and ``text``) and ``lines`` (numbers from 0) of all lines that an earlier line repeats.
 
-    Earlier means a smaller ``doc_id`` (null ids last), then a smaller line number. Lines of fewer than ``min_words`` words are
-    never counted as repeated, as a single word is too much of them. White space and the case of A to Z don't matter.
+    Earlier means a smaller ``doc_id`` (null ids last), then a smaller line number. Lines of fewer than ``min_words`` words
+    count as repeated only if all words agree, as a single word is too much of them; lines without words never do. White space and the case of A to Z don't matter.
     """
     # A null id sorts last.
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"), F.xxhash64("doc_id", "text").alias("doc_key"),

@@ -95,12 +95,9 @@ def test_repeated_lines_match_all_pairs(spark):
         kept = []
         for part in (text or "").split("\n"):
             words = part.lower().split()
-            if len(words) >= 8:
-                if not any(one_edit_apart(words, other) for other in earlier):
-                    kept.append(part)
-                earlier.append(words)
-            else:
+            if not words or not any(words == other or min(len(words), len(other)) >= 8 and one_edit_apart(words, other) for other in earlier):
                 kept.append(part)
+            earlier.append(words)
         wanted[doc] = None if text is None else "\n".join(kept)
     docs = spark.createDataFrame(rows, DOCS).withColumn("lines_dropped", F.lit("x")).withColumn("hash", F.lit(0))
     found = without_repeated_lines(docs)
@@ -108,6 +105,13 @@ def test_repeated_lines_match_all_pairs(spark):
     assert found.agg(F.sum("lines_dropped")).first()[0] > 50
 
 
+def test_short_lines_go_only_if_all_words_agree(spark):
+    rows = [(1, "All rights reserved.\n\nstop"), (2, "all  rights reserved.\n\nAll rights deserved.\nrights reserved."), (3, "new\nSTOP\nnew")]
+    found = without_repeated_lines(spark.createDataFrame(rows, DOCS))
+    assert {r["doc_id"]: (r["text"], r["lines_dropped"]) for r in found.collect()} == {
+        1: (rows[0][1], 0), 2: ("\nAll rights deserved.\nrights reserved.", 1), 3: ("new", 2)}
+
+
 def test_one_edit_apart():
     assert one_edit_apart([1, 2, 3], [1, 2, 3]) and one_edit_apart([1, 2, 3], [1, 9, 3]) and one_edit_apart([1, 2, 3], [2, 3])
     assert not one_edit_apart([1, 2, 3], [2, 1, 3]) and not one_edit_apart([1, 2, 3], [3]) and one_edit_apart([], [1])
