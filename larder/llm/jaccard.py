@@ -10,7 +10,9 @@ the sparse document-by-n-gram matrix with its transpose, of which only entries t
 * Pairs whose sizes or positions rule the bound out are dropped, then those whose parity bits differ in more places than
   the bound lets two sets differ. Overlap counts of the pairs left are exact.
 * A group of copies isn't expanded into all its pairs. Each n-gram first links its documents to a few of them, in turns, until few
-  pairs are left between different groups. All of those are compared at last, which finds every link that joins two groups.
+  pairs are left between different groups or turns hardly find links. All of those are compared at last, which finds every link that
+  joins two groups. There a pair only needs to meet at the first n-gram it shares, which must leave enough of both sets behind it. So
+  documents made from one template, alike but below the bound, hardly ever meet at the template's n-grams.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ _LEADERS, _MORE_LEADERS = 4, 16
 #: Slots of the short parity bits.
 _SHORT = 256
 _PAIRS_A_ROW = 16
+#: Documents of an n-gram that one task compares with others at a time, about.
+_BLOCK = 4096
 
 
 def _lists(rows: list[np.ndarray]) -> pa.ListArray:
@@ -144,6 +148,23 @@ def _possible(percent: int) -> F.Column:
         (100 + percent) * room >= percent * (F.col("n") + F.col("m")))
 
 
+def _pairs_at_first_shared(grouped: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that meet at an n-gram which may be the first one they share, if they reach the bound.
+
+    The smaller set must hold the n-gram so early that even a partner of its own size could reach the bound; all other rows
+    only look for smaller sets. Long lists are compared in blocks, so no task gets all pairs of an n-gram.
+    """
+    smaller = grouped.where((100 + percent) * (F.col("n") - F.col("place")) >= 2 * percent * F.col("n"))
+    blocks = smaller.groupBy("gram").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
+    smaller = smaller.join(blocks, "gram").withColumn("block", F.pmod(F.xxhash64("sig"), "blocks").cast("int"))
+    larger = grouped.join(blocks, "gram").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    renamed = {"sig": "other", "n": "m", "place": "at", "component": "beside"}
+    other = smaller.drop("blocks").withColumnsRenamed(renamed | {c: f"q{c}" for c in grouped.columns if c not in renamed and c != "gram"})
+    behind = F.least(F.col("n") - F.col("place"), F.col("m") - F.col("at"))
+    return larger.join(other, ["gram", "block"]).where("component <> beside and (m < n or m = n and other < sig)").where(
+        (100 * F.col("m") >= percent * F.col("n")) & ((100 + percent) * behind >= percent * (F.col("n") + F.col("m"))))
+
+
 def _may_agree(percent: int) -> F.Column:
     """Whether parity bits ``x`` and ``y`` of sets of sizes ``n`` and ``m`` differ in no more places than two sets at the bound can."""
     def folded(bits: str, other: str) -> F.Column:
@@ -236,18 +257,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         apart = stage(sums, "apart")
         grouped = stage(grouped.join(apart.select("gram"), "gram"), "apart")
         left, held = apart.agg(F.coalesce(F.sum(F.col("n") * F.col("n") - F.col("within")), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
-        if left <= _PAIRS_A_ROW * held or 25 * found.count() < links.count():
+        if left <= _PAIRS_A_ROW * held or 25 * found.count() <= links.count():
             break
 
     short = [f"p{k}" for k in range(_SHORT // 64)]
     bits = _parities(sizes, grouped.select("sig").distinct()).select("sig", *(F.col("parity")[k].alias(p) for k, p in enumerate(short)))
     grouped = stage(grouped.join(bits, "sig"), "apart")
-    other = grouped.select("gram", F.col("sig").alias("other"), F.col("n").alias("m"), F.col("place").alias("at"),
-                           F.col("component").alias("beside"), *(F.col(p).alias(f"q{p}") for p in short))
     differ = reduce(add, (F.bit_count(F.col(p).bitwiseXOR(F.col(f"q{p}"))) for p in short))
-    rest = grouped.join(other, "gram").where("sig < other and component <> beside").where(_possible(percent)).where(
-        (100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("m")))
-    rest = stage(rest.select(F.col("sig").alias("a"), F.col("other").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
+    rest = _pairs_at_first_shared(grouped, percent).where((100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("m")))
+    rest = stage(rest.select(F.least("sig", "other").alias("a"), F.greatest("sig", "other").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
     more = stage(_links(stage(_alike(rest, sizes, percent), "alike"), docs, sizes, size, percent), "near")
     if not more.isEmpty():
         groups = stage(connected_components(links.unionByName(more)), "groups")

@@ -70,6 +70,13 @@ def test_near_copies_of_one_large_group(spark):
     assert found == {**dict.fromkeys(range(600), 0), 900: 900}
 
 
+def test_documents_of_one_template_below_the_bound(spark):
+    template = [f"w{i}" for i in range(88)]
+    rows = [(i, " ".join([*template, *(f"own{i}.{k}" for k in range(16))])) for i in range(40)]  # they agree to 72 %
+    docs = spark.createDataFrame(rows, DOCS)
+    assert {r["doc_id"]: r["component_id"] for r in similar_documents(docs).collect()} == {i: i for i in range(40)}
+
+
 def test_near_copies_without_ids_or_with_repeated_ones(spark):
     text = " ".join(f"w{i}" for i in range(40))
     rows = [(None, text), (None, None), (3, text), (3, text), (2, text), (4, None)]
