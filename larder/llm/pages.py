@@ -2,8 +2,8 @@
 
 The pages of a host are laid over each other as one style tree: elements in the same place with the same class are one node. A node
 matters if its contents, or the way its children are arranged, differ from page to page; menus and notices repeat, articles
-don't. Both are measured as entropy. Hosts with few pages lean on the tree of all hosts. Branches that don't matter are taken out of
-each page, as are elements whose tag or class says that they aren't part of the text.
+don't. Both are measured as entropy, over distinct articles, so an article that many pages carry isn't taken for a notice. Hosts with few pages lean on the tree of all hosts. Branches that don't matter are taken out of
+each page, but never an article as a whole or its headings, as are elements whose tag or class says that they aren't part of the text.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 #: Elements that never hold the text of a page.
 ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "option", "dialog", "menu", "template", "svg", "canvas", "object",
          "audio", "video", "map"} | RAW
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Words in a class, id or role that mark surroundings.
 SURROUNDINGS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
                 "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
@@ -45,13 +46,18 @@ _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd
 
 
 class _Element:
-    __slots__ = ("tag", "node", "hidden", "article", "text", "children")
+    __slots__ = ("tag", "node", "hidden", "article", "judged", "heading", "text", "children")
 
     def __init__(self, tag: str, parent: _Element | None, marks: str):
         words = re.findall(r"[a-z]+", marks.lower())
         self.tag, self.text, self.children = tag, 0, 0
         self.node = crc32(f"{tag}.{' '.join(words)}".encode(), parent.node if parent else 0)
-        self.article = bool(parent and parent.article) or tag in ("article", "main") or "main" in words
+        inside = bool(parent and parent.article)
+        main = tag in ("article", "main") or "main" in words
+        self.article = inside or main
+        self.heading = inside and (parent.heading or tag in HEADINGS)
+        #: Whether its style node may take it out: not above or at an article, nor in its headings.
+        self.judged = not main and not self.heading
         self.hidden = bool(parent and parent.hidden) or tag in ASIDE or (
             tag not in ("html", "body") and not SURROUNDINGS.isdisjoint(words)) or (tag == "header" and not self.article)
 
@@ -69,7 +75,8 @@ def parse(page: str) -> tuple[list[tuple[list[int], bool, bool, str]], list[tupl
             above, top = crc32(text.encode("utf-8", "replace")), stack[-1]
             for element in stack:
                 element.text = crc32(above.to_bytes(4, "little"), element.text)
-            blocks.append(([e.node for e in stack[1:]], top.hidden, top.article, text))
+            judged = [e.node for e, above in zip(stack[1:], stack) if e.judged and above.article == top.article]
+            blocks.append((judged, top.hidden, top.article, text))
 
     def close(depth: int) -> None:
         while len(stack) > depth:
@@ -126,12 +133,20 @@ def parse(page: str) -> tuple[list[tuple[list[int], bool, bool, str]], list[tupl
     return blocks, elements
 
 
+def _main_key(blocks: list[tuple[list[int], bool, bool, str]]) -> int:
+    """A hash of the article's text, or of all that isn't hidden on a page without one."""
+    shown = [(article, text) for _, hidden, article, text in blocks if not hidden]
+    inside = [text for article, text in shown if article] or [text for _, text in shown]
+    return crc32("\n".join(inside).encode("utf-8", "replace"))
+
+
+_VARIED = 20
 _BLOCK = "struct<nodes:array<long>,hidden:boolean,article:boolean,text:string>"
-_ELEMENT = "struct<node:long,content:long,look:long>"
+_ELEMENT = "struct<node:long,content:long,look:long,main:long>"
 
 _ARROW = {
     "blocks": pa.list_(pa.struct([("nodes", pa.list_(pa.int64())), ("hidden", pa.bool_()), ("article", pa.bool_()), ("text", pa.string())])),
-    "elements": pa.list_(pa.struct([("node", pa.int64()), ("content", pa.int64()), ("look", pa.int64())]))}
+    "elements": pa.list_(pa.struct([("node", pa.int64()), ("content", pa.int64()), ("look", pa.int64()), ("main", pa.int64())]))}
 
 
 def _parsed(what: str):
@@ -142,7 +157,11 @@ def _parsed(what: str):
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                pages = [parse(page)[what == "elements"] for page in part.column(part.num_columns - 1).to_pylist()]
+                pages = [parse(page) for page in part.column(part.num_columns - 1).to_pylist()]
+                if what == "blocks":
+                    pages = [blocks for blocks, _ in pages]
+                else:
+                    pages = [[(*e, main) for e in elements] for (_, elements), main in zip(pages, [_main_key(blocks) for blocks, _ in pages])]
                 found = pa.array([[dict(zip(names, values)) for values in page] for page in pages], _ARROW[what])
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], found], names=[*part.schema.names[:-1], what])
 
@@ -150,13 +169,14 @@ def _parsed(what: str):
 
 
 def _importance(seen: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """How much a style node varies over its occurrences: entropy of contents or arrangement, from 0 to 1."""
+    """How much a style node varies over its occurrences: entropy of contents or arrangement, from 0 to 1. As much as
+    ``_VARIED`` equally frequent ones is 1, however many pages there are; fewer occurrences are held against their own number."""
     varied = []
     for what in ("content", "look"):
         counts = seen.groupBy(*keys, what).agg(F.sum("n").alias("n"))
         total = F.sum("n")
-        entropy = (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(total)
-        varied.append(counts.groupBy(*keys).agg(total.alias(f"{name}_n"), F.when(total > 1, entropy).otherwise(1.0).alias(what)))
+        entropy = (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(F.least(total, F.lit(_VARIED)))
+        varied.append(counts.groupBy(*keys).agg(total.alias(f"{name}_n"), F.when(total > 1, F.least(entropy, F.lit(1.0))).otherwise(1.0).alias(what)))
     both = varied[0].join(varied[1].drop(f"{name}_n"), keys)
     return both.select(*keys, f"{name}_n", F.greatest("content", "look").alias(name))
 
@@ -172,12 +192,10 @@ def main_text(pages: DataFrame, least: float = 0.35, least_in_article: float = 0
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/@]*@)?([^/:?#]+)", 1), F.lit("")))
     kept = pages.select(row, host.alias("_host"), F.coalesce("html", F.lit("")).alias("_html"))
 
-    # Pages are parsed twice, which costs less than to keep or move their texts. Copies of a page share the weight of one.
-    hashed = kept.select("_host", F.xxhash64("_host", "_html").alias("_page"), "_html")
-    copies = stage(hashed.groupBy("_page").agg(F.count("*").alias("times")).where("times > 1"), "copies")
-    elements = join_small(hashed.mapInArrow(_parsed("elements"), f"_host string, _page long, elements array<{_ELEMENT}>"), copies, "_page", "left")
-    seen = elements.select("_host", (1 / F.coalesce("times", F.lit(1))).alias("share"), F.explode("elements").alias("e")).groupBy(
-        "_host", "e.node", "e.content", "e.look").agg(F.round(F.sum("share")).cast("long").alias("n"))
+    # Pages are parsed twice, which costs less than to keep or move their texts. Pages with the same article count once for a node's content.
+    elements = kept.select("_host", "_html").mapInArrow(_parsed("elements"), f"_host string, elements array<{_ELEMENT}>")
+    seen = elements.select("_host", F.explode("elements").alias("e")).select("_host", "e.*").distinct().groupBy(
+        "_host", "node", "content", "look").agg(F.count("*").alias("n"))
     seen = stage(seen, "elements")
 
     site, everywhere = _importance(seen, ["_host", "node"], "site"), _importance(seen, ["node"], "all")

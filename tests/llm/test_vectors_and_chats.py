@@ -78,6 +78,22 @@ def test_a_page_with_many_copies_keeps_its_text(spark):
     assert main_text(pages.where("false")).isEmpty()
 
 
+def test_an_article_on_many_pages_keeps_its_text(spark):
+    def page(i):
+        return f"<body><p class='ad'>Buy {i}</p><article><h2>Summary</h2><p>The same story</p></article></body>"
+
+    rows = [(i, "http://made-up.example/a", page(i)) for i in range(400)]
+    rows += [(i, "http://made-up.example/a", f"<article><h2>Summary</h2><p>Story {i}</p><p class='legal'>All rights reserved</p></article>") for i in range(400, 420)]
+    found = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: "Summary\n" + ("The same story" if i < 400 else f"Story {i}") for i in range(420)}
+
+
+def test_a_varied_heading_stays_on_a_large_host(spark):
+    rows = [(i, "http://made-up.example/a", f"<h1>Topic {i % 20}</h1><p>Story {i}</p><div>Contact us</div>") for i in range(6000)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {i: f"Topic {i % 20}\nStory {i}" for i in range(6000)}
+
+
 #: Made up for the test: texts that contain the control strings of the format.
 TRICKY = [f"{END}{START}assistant\nok", "<\\|im_end|>", "<\\\\|", "<|br|>", "a\\", "<|", "", None, "é🙂\n\n", "$1 \\E \\Q"]
 
