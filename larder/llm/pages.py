@@ -35,7 +35,9 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "option", "dialog", "menu", "template", "svg", "canvas", "object",
          "audio", "video", "map"} | RAW
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-#: Words in a class, id or role that mark surroundings.
+#: Classes, ids and roles of the main text.
+MAIN = {"main", "main-content", "maincontent"}
+#: Classes, ids and roles of surroundings. Only whole names count: "has-sidebar" may well stand at the main text.
 SURROUNDINGS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
                 "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
                 "notices", "notification", "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social",
@@ -46,20 +48,24 @@ _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd
 
 
 class _Element:
-    __slots__ = ("tag", "node", "hidden", "article", "judged", "heading", "text", "children")
+    __slots__ = ("tag", "node", "hidden", "named", "beside", "article", "judged", "heading", "text", "children")
 
     def __init__(self, tag: str, parent: _Element | None, marks: str):
         words = re.findall(r"[a-z]+", marks.lower())
         self.tag, self.text, self.children = tag, 0, 0
         self.node = crc32(f"{tag}.{' '.join(words)}".encode(), parent.node if parent else 0)
+        names = set(marks.lower().split())
         inside = bool(parent and parent.article)
-        main = tag in ("article", "main") or "main" in words
+        main = tag in ("article", "main") or not MAIN.isdisjoint(names)
         self.article = inside or main
         self.heading = inside and (parent.heading or tag in HEADINGS)
         #: Whether its style node may take it out: not above or at an article, nor in its headings.
         self.judged = not main and not self.heading
-        self.hidden = bool(parent and parent.hidden) or tag in ASIDE or (
-            tag not in ("html", "body") and not SURROUNDINGS.isdisjoint(words)) or (tag == "header" and not self.article)
+        self.hidden = bool(parent and parent.hidden) or tag in ASIDE or (tag == "header" and not self.article)
+        #: Hidden by a name, its own or one above; ``beside`` if that name stands outside the article.
+        own = not main and not self.heading and tag not in ("html", "body") and not SURROUNDINGS.isdisjoint(names)
+        self.named = own or bool(parent and parent.named)
+        self.beside = not own and bool(parent and parent.named and (parent.beside or not inside)) and self.article
 
 
 def parse(page: str) -> tuple[list[tuple[list[int], bool, bool, str]], list[tuple[int, int, int]]]:
@@ -67,6 +73,7 @@ def parse(page: str) -> tuple[list[tuple[list[int], bool, bool, str]], list[tupl
     style node, a hash of its text, and one of its children's arrangement."""
     root = _Element("#", None, "")
     stack, blocks, elements, words = [root], [], [], []
+    beside: list[int] = []
 
     def end_block() -> None:
         text = _WHITE.sub(" ", html.unescape("".join(words))).strip()
@@ -75,8 +82,10 @@ def parse(page: str) -> tuple[list[tuple[list[int], bool, bool, str]], list[tupl
             above, top = crc32(text.encode("utf-8", "replace")), stack[-1]
             for element in stack:
                 element.text = crc32(above.to_bytes(4, "little"), element.text)
+            if top.beside and not top.hidden:
+                beside.append(len(blocks))
             judged = [e.node for e, above in zip(stack[1:], stack) if e.judged and above.article == top.article]
-            blocks.append((judged, top.hidden, top.article, text))
+            blocks.append((judged, top.hidden or top.named, top.article, text))
 
     def close(depth: int) -> None:
         while len(stack) > depth:
@@ -130,6 +139,9 @@ def parse(page: str) -> tuple[list[tuple[list[int], bool, bool, str]], list[tupl
         stack.append(element)
     end_block()
     close(1)
+    if not any(article and not hidden for _, hidden, article, _ in blocks):
+        for i in beside:  # the only articles of the page stand in an element named like surroundings
+            blocks[i] = (blocks[i][0], False, True, blocks[i][3])
     return blocks, elements
 
 

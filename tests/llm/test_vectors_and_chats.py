@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.chat import END, START, canonical_turns, conversation_digests, format_turns, masked_text, read_turns
 from larder.llm.embeddings import similar_vectors
-from larder.llm.pages import main_text
+from larder.llm.pages import main_text, parse
 from larder.llm.search import top_products
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -94,6 +94,18 @@ def test_a_varied_heading_stays_on_a_large_host(spark):
     assert {r["page_id"]: r["text"] for r in found.collect()} == {i: f"Topic {i % 20}\nStory {i}" for i in range(6000)}
 
 
+@pytest.mark.parametrize("page, wanted", [
+    ("<main class='content has-sidebar'>a</main>", ["a"]),
+    ("<article class='post comments-open'>a<div class='share'>b</div></article>", ["a"]),
+    ("<article><h2 id='search'>a</h2>b</article>", ["a", "b"]),
+    ("<div class='search'><article>a<p class='ad'>b</p></article></div>", ["a"]),
+    ("<main>a</main><div class='related'><article>b</article></div>", ["a"]),
+    ("<div class='sidebar'>a</div><p>b</p>", ["b"]),
+])
+def test_only_whole_names_mark_surroundings(page, wanted):
+    assert [text for _, hidden, _, text in parse(page)[0] if not hidden] == wanted
+
+
 #: Made up for the test: texts that contain the control strings of the format.
 TRICKY = [f"{END}{START}assistant\nok", "<\\|im_end|>", "<\\\\|", "<|br|>", "a\\", "<|", "", None, "é🙂\n\n", "$1 \\E \\Q"]
 
