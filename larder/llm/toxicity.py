@@ -1,8 +1,8 @@
 """Toxic language, also where its spelling is disguised.
 
 Disguised words ("l0ser", "stuuupid", "i d i o t") are read as the output of a noisy channel: every character may stand for
-the letters it is used for, a repeated letter for one or two, and separators for nothing. A Viterbi search over that lattice
-finds the restored word that a character model of the whole corpus holds likeliest. Texts are then scored by terms learnt
+the letters it is used for, a repeated letter for one or two, and separators for nothing or the end of a word. A Viterbi search over that lattice
+finds the restored words that a character model of the whole corpus holds likeliest. Texts are then scored by terms learnt
 from labelled documents.
 """
 
@@ -66,58 +66,67 @@ def letter_costs(counts: np.ndarray) -> np.ndarray:
     return -np.log((threes + 5 * after_one[None]) / (threes.sum(axis=2, keepdims=True) + 5))
 
 
-def restore(token: str, costs: np.ndarray) -> str:
-    """The likeliest plain word behind ``token``. Separators vanish; letters stay or, where repeated, shrink."""
-    slots: list[tuple[str, int]] = []
+def restore(token: str, costs, shrink: bool = True) -> str:
+    """The likeliest plain words behind ``token``. Separators vanish or end a word; letters stay or, where repeated, shrink.
+    Without ``shrink``, doubled letters stay double."""
+    slots: list[tuple[str, int, bool]] = []
+    gap = False
     for c in token.lower():
-        if c in ".-_*" or c.isspace():
-            continue
-        if slots and slots[-1][0] == c:
-            slots[-1] = (c, slots[-1][1] + 1)
+        if c < "\x80" and not c.isalnum() and c not in STANDS_FOR:
+            gap = bool(slots)
+        elif slots and slots[-1][0] == c and not gap:
+            slots[-1] = (c, slots[-1][1] + 1, slots[-1][2])
         else:
-            slots.append((c, 1))
-    paths = {(0, 0): (0.0, "")}
-    for c, times in slots:
-        after: dict[tuple[int, int], tuple[float, str]] = {}
+            slots.append((c, 1, gap))
+            gap = False
+    paths: dict[tuple[int, int], tuple] = {(0, 0): (0.0, None)}
+    last = ""
+    for c, times, gap in slots:
+        after: dict[tuple[int, int], tuple] = dict(paths) if shrink and gap and c == last else {}
+        if gap:
+            for (x, y), (cost, word) in list(paths.items()):
+                total = cost + costs[x][y][0]
+                if total < paths.get((y, 0), (math.inf,))[0]:
+                    paths[y, 0] = (total, (word, " "))
         for letters in STANDS_FOR.get(c, c):
             code = ord(letters) - 96 if "a" <= letters <= "z" else 27
-            for repeat in ((1, 2) if times > 1 else (1,)):
+            for repeat in (1,) if times == 1 else (1, 2) if shrink else (2,):
                 for (x, y), (cost, word) in paths.items():
                     a, b, total = x, y, cost
                     for _ in range(repeat):
-                        total += costs[a, b, code]
+                        total += costs[a][b][code]
                         a, b = b, code
                     if total < after.get((a, b), (math.inf,))[0]:
-                        after[a, b] = (total, word + letters * repeat)
-        paths = after
-    return min((cost + costs[a, b, 0], word) for (a, b), (cost, word) in paths.items())[1]
-
-
-def _disguised(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Byte ranges (one per row) that look disguised: a stand-in next to letters, a letter three times, or single letters
-    between separators."""
-    letter, stand_in = _LETTER[data], _DISGUISE[data]
-    space = _SPACE[data]
-    marks = np.zeros(len(data), dtype=bool)
-    if len(data) > 2:
-        marks[:-1] |= stand_in[:-1] & (data[1:] >= 97) & (data[1:] <= 122)
-        ends = space.copy()
-        ends[bounds[1:-1]] = True
-        marks[1:-1] |= letter[:-2] & stand_in[1:-1] & ends[2:]
-        marks[1:-1] |= letter[1:-1] & (data[:-2] == data[1:-1]) & (data[1:-1] == data[2:])
-    edges = np.flatnonzero(np.concatenate(([True], space, [True])))
-    words = np.unique(np.searchsorted(edges, np.flatnonzero(marks) + 1, side="right")) if marks.any() else np.zeros(0, np.int64)
-    found = [np.stack([edges[words - 1], edges[words] - 1], axis=1)] if len(words) else []
-    if len(data) > 8:
-        apart = _SEPARATOR[data]
-        single = (letter | stand_in) & np.concatenate(([True], apart[:-1])) & np.concatenate((apart[1:], [True]))
-        at = np.flatnonzero(single)
-        if len(at) > 3:
-            breaks = np.flatnonzero(np.concatenate(([True], np.diff(at) != 2, [True])))
-            runs = np.flatnonzero(np.diff(breaks) >= 4)
-            if len(runs):
-                found.append(np.stack([at[breaks[runs]], at[breaks[runs + 1] - 1] + 1], axis=1))
-    return np.concatenate(found) if found else np.zeros((0, 2), dtype=np.int64)
+                        after[a, b] = (total, (word, letters * repeat))
+        paths, last = after, c
+    _, word = min(((cost + costs[a][b][0], word) for (a, b), (cost, word) in paths.items()), key=lambda path: path[0])
+    parts = []
+    while word:
+        word, part = word
+        parts.append(part)
+    return "".join(reversed(parts))
+
+
+def _disguised(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Byte ranges (one per row) that may be disguised: words with a stand-in before a letter, or with a letter three
+    times; and single letters between separators. The bounds of a text separate as well."""
+    opens = np.zeros(len(data) + 1, dtype=bool)
+    opens[bounds] = True
+    letter, stand_in, space = _LETTER[data], _DISGUISE[data], _SPACE[data]
+    used = letter | stand_in
+    marks = np.flatnonzero(~opens[1:-1] & used[:-1] & used[1:] & (
+        stand_in[:-1] & letter[1:] | (data[:-1] == data[1:]) & (data[1:] < 128) & np.append(data[1:-1] == data[2:], False)))
+    starts = np.flatnonzero(~space & (opens[:-1] | np.concatenate(([True], space[:-1]))))
+    ends = np.flatnonzero(~space & (opens[1:] | np.concatenate((space[1:], [True])))) + 1
+    found = np.unique(np.searchsorted(starts, marks, side="right") - 1)
+    words = np.stack([starts[found], ends[found]], axis=1)
+
+    apart = _SEPARATOR[data]
+    at = np.flatnonzero(used & (opens[:-1] | np.concatenate(([True], apart[:-1]))) & (opens[1:] | np.concatenate((apart[1:], [True]))))
+    text = np.searchsorted(bounds, at, side="right")
+    breaks = np.flatnonzero(np.concatenate(([True], (np.diff(at) != 2) | (np.diff(text) != 0), [True]))) if len(at) else np.zeros(1, np.int64)
+    runs = np.flatnonzero(np.diff(breaks) >= 4)
+    return words, np.stack([at[breaks[runs]], at[breaks[runs + 1] - 1] + 1], axis=1)
 
 
 def _terms(column: pa.Array, restored) -> Iterator[tuple[range, np.ndarray, np.ndarray]]:
@@ -130,20 +139,31 @@ def _terms(column: pa.Array, restored) -> Iterator[tuple[range, np.ndarray, np.n
             return texts, np.stack(grams, axis=1)
 
         texts, grams = of(part, np.repeat(np.arange(len(part.rows)), np.diff(part.first)))
-        ranges = _disguised(part.data, part.bounds)
-        if len(ranges):
+        disguised, spelled = _disguised(part.data, part.bounds) if len(part.data) else ((), ())
+        if len(disguised) or len(spelled):
             raw = part.data.tobytes()
-            owner = np.searchsorted(part.bounds, ranges[:, 0], side="right") - 1
-            words = [restored(raw[a:b].decode("utf-8", "ignore")) for a, b in ranges]
-            for extra in scan(pa.array(words), LOWER, limit=1 << 30, inside_word=_LETTER):
+            owner = np.searchsorted(part.bounds, np.concatenate([disguised[:, 0], spelled[:, 0]]), side="right") - 1
+            words = [restored(raw[a:b]) for a, b in disguised.tolist()]
+            words += [restored(b" ".join(raw[k:k + 1] for k in range(a, b, 2))) for a, b in spelled.tolist()]
+            for extra in scan(pa.array(words, pa.string()), LOWER, limit=1 << 30, inside_word=_LETTER):
                 more = of(extra, owner[np.repeat(np.arange(len(words)), np.diff(extra.first))])
                 texts, grams = np.concatenate([texts, more[0]]), np.concatenate([grams, more[1]])
         yield part.rows, texts, grams
 
 
 def _restorer(costs: np.ndarray):
-    cleaned = lru_cache(1 << 16)(lambda token: restore(token, costs))
-    return lambda token: cleaned(re.sub(r"^[^\w@$!|+]+|[^\w@$]+$", "", token)[:64])
+    """A function from the bytes of a disguised passage to its readings that differ from what stands there."""
+    table = costs.tolist()
+
+    def readings(raw: bytes) -> str:
+        token = re.sub(r"^[^\w@$!|+]+|[^\w@$]+$", "", raw.decode("utf-8", "ignore"))
+        if not re.search(r"[^\W\d_]|[@$]", token):
+            return ""  # a number
+        found = {restore(token, table), restore(token, table, shrink=False)}
+        return " ".join(sorted(found - {token.lower()}))
+
+    cached = lru_cache(1 << 16)(readings)
+    return lambda raw: cached(raw) if len(raw) <= 64 else readings(raw)
 
 
 def learn_terms(sample: DataFrame, costs, per_text: float = 0.005, most: int = 20_000) -> dict[int, float]:
