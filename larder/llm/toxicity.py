@@ -30,8 +30,8 @@ _LETTER = np.zeros(256, dtype=bool)
 _LETTER[ord("a"):ord("z") + 1], _LETTER[128:] = True, True
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
-_SEPARATOR = _SPACE.copy()
-_SEPARATOR[[ord(c) for c in ".-_*"]] = True
+_SEPARATOR = ~_LETTER
+_SEPARATOR[ord("0"):ord("9") + 1] = False
 #: Letters for the character model: 0 stands between words, 27 for any letter beyond a to z.
 _CODE = np.zeros(256, dtype=np.int64)
 _CODE[ord("a"):ord("z") + 1], _CODE[128:] = np.arange(1, 27), 27
@@ -108,14 +108,14 @@ def restore(token: str, costs, shrink: bool = True) -> str:
 
 
 def _disguised(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Byte ranges (one per row) that may be disguised: words with a stand-in before a letter, or with a letter three
-    times; and single letters between separators. The bounds of a text separate as well."""
+    """Byte ranges (one per row) that may be disguised: words with a stand-in next to a letter or another one, or with a doubled
+    letter; and single letters between separators. The bounds of a text separate as well."""
     opens = np.zeros(len(data) + 1, dtype=bool)
     opens[bounds] = True
     letter, stand_in, space = _LETTER[data], _DISGUISE[data], _SPACE[data]
     used = letter | stand_in
     marks = np.flatnonzero(~opens[1:-1] & used[:-1] & used[1:] & (
-        stand_in[:-1] & letter[1:] | (data[:-1] == data[1:]) & (data[1:] < 128) & np.append(data[1:-1] == data[2:], False)))
+        stand_in[:-1] | stand_in[1:] | (data[:-1] == data[1:]) & (data[1:] < 128)))
     starts = np.flatnonzero(~space & (opens[:-1] | np.concatenate(([True], space[:-1]))))
     ends = np.flatnonzero(~space & (opens[1:] | np.concatenate((space[1:], [True])))) + 1
     found = np.unique(np.searchsorted(starts, marks, side="right") - 1)

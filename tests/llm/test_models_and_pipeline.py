@@ -50,7 +50,8 @@ def test_disguises_count_like_the_plain_word(spark):
     plain = ["such a loser", "you are stupid", "what an idiot", "kick his ass", "he took a piss"]
     calm = ["such a nice day", "you are welcome", "what an evening", "take his hand", "he took a walk"]
     learnt = [(f"{t} number{i} of{i * 7} many{i * 3} texts{i}", label) for i in range(30) for label, texts in ((1, plain), (0, calm)) for t in texts]
-    hidden = ["such a l o s e r", "y o u a r e a l o s e r " + "a n d y o u k n o w i t " * 3 + "s t u p i d", "what an i d i o t"]
+    hidden = ["such a l o s e r", "y o u a r e a l o s e r " + "a n d y o u k n o w i t " * 3 + "s t u p i d", "such a stuupid thing", "kick a$$ now", "he took a p155",
+              "what an i d i o t, really", "what an i d i o t! really", "what an i d i o t"]
     docs = spark.createDataFrame(list(enumerate(hidden + calm)), "doc_id long, text string").coalesce(1)
     scores = {r["doc_id"]: r["score"] for r in score_toxicity(docs.unionByName(spark.createDataFrame(
         [(100 + i, t) for i, (t, _) in enumerate(learnt)], "doc_id long, text string")), spark.createDataFrame(learnt, SAMPLE)).collect()}
