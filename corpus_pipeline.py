@@ -33,11 +33,17 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id. Documents without an id stay."""
-    groups = similar_documents(docs).where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("times"))
-    marked = stage(groups.where("first <> doc_id or times > 1"), "copies").select("doc_id", (F.col("first") == F.col("doc_id")).alias("_repeated"))
-    found = join_small(docs, marked, "doc_id", "left")
-    once = found.where("_repeated is null").unionByName(found.where("_repeated").dropDuplicates(["doc_id"]))
+    """One document of each group of near copies, the one with the smallest id. Documents without an id stay. Different texts
+    with the same id are documents of their own."""
+    keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    groups = similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text")).where("doc_id is not null").groupBy(
+        F.col("doc_id").alias("_key")).agg(F.min("component_id").alias("group"), F.count("*").alias("times"))
+    ids = keyed.where("_key is not null").select("_key", F.col("doc_id").alias("id")).distinct()
+    members = stage(groups.join(ids, "_key"), "groups")
+    first = members.groupBy("group").agg(F.min(F.struct("id", "_key")).alias("first"), F.sum("times").alias("rows")).where("rows > 1")
+    marked = stage(members.join(first, "group").select("_key", (F.col("first._key") == F.col("_key")).alias("_repeated")), "copies")
+    found = join_small(keyed, marked, "_key", "left")
+    once = found.where("_repeated is null").unionByName(found.where("_repeated").dropDuplicates(["_key"]))
     return once.select(*docs.columns)
 
 

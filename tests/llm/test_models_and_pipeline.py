@@ -90,6 +90,13 @@ def test_odd_tables(spark, odd, operator):
     assert found == queries.read(spark, odd, table).count() if table else found > 0
 
 
+def test_texts_that_share_an_id_are_judged_on_their_own(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, a), (5, a + " more"), (5, b), (5, c), (5, c), (None, a), (None, a)]
+    found = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, a), (5, b), (5, c), (None, a), (None, a)], key=str)
+
+
 def test_pipeline_stages(spark, sf0001):
     docs = queries.read(spark, sf0001, "documents").withColumn("component", F.lit("x"))
     columns, kept = docs.columns, docs.count()
