@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.llm.clusters import cluster_vectors
+from larder.llm.codelength import score_texts
+from larder.llm.codes import compress_vectors
 from larder.llm.embeddings import similar_vectors
 from larder.llm.jaccard import similar_documents
 from larder.llm.labelled import held_out, labelled_sample
@@ -18,6 +22,8 @@ from larder.llm.pages import main_text
 from larder.llm.quality import score_quality
 from larder.llm.search import top_products
 from larder.llm.toxicity import score_toxicity
+from larder.llm.vectors import usable
+from larder.operators.joins import join_small
 
 #: Labelled documents of each class that a classifier learns from, at most.
 LABELLED = 4096
@@ -103,3 +109,41 @@ def nearest_by_product(spark: SparkSession, location: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.when(F.isnan(x) | (F.abs(x) == float("inf")), None).otherwise(F.floor(x.cast("double") * 256)))
     found = top_products(read(spark, location, "embeddings").select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0, k=5)
     return found.withColumn("score", F.col("score").cast("long"))
+
+
+def whole_numbers(scale: int) -> F.Column:
+    """The components of ``embedding`` times ``scale``, rounded down; null if any is null or not finite."""
+    return F.when(usable("embedding"), F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)))
+
+
+def digest(numbers: Iterable) -> str:
+    return hashlib.sha256(",".join(map(str, numbers)).encode()).hexdigest()
+
+
+def vector_clusters(spark: SparkSession, location: str) -> DataFrame:
+    """Every embedding's cluster among 16, its distance to the centroid, and how tight its cluster and the whole clustering are."""
+    vectors = read(spark, location, "embeddings").select("vec_id", whole_numbers(64).alias("vector"))
+    start = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    found, centroids = cluster_vectors(vectors, start, dimensions=64, clusters=16, rounds=3)
+    inertia = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())  # a row a cluster
+    within = F.array(*(F.lit(inertia.get(i, 0)).cast("long") for i in range(len(centroids))))
+    names = F.array(*(F.lit(digest(c)) for c in centroids)).cast("array<string>")
+    return found.select("vec_id", "cluster", "distance", F.get(within, "cluster").alias("cluster_inertia"),
+                        F.lit(sum(inertia.values())).cast("long").alias("inertia"), F.get(names, "cluster").alias("centroid_sha256"))
+
+
+def text_probabilities(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's log-probability; a seventh of the documents is held out from what the model learns."""
+    held = held_out(F.col("doc_id"), 7, 2)
+    scored = score_texts(read(spark, location, "documents").select("doc_id", "text"), ~held)
+    return scored.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes")
+
+
+def vector_codes(spark: SparkSession, location: str) -> DataFrame:
+    """Every embedding as 16 bytes, with what that loses for it and for all embeddings with its label."""
+    vectors = read(spark, location, "embeddings").select("vec_id", "label", whole_numbers(256).alias("vector"))
+    coded, codebooks = compress_vectors(vectors, parts=16, entries=64, rounds=2)
+    coded = coded.withColumn("_label", F.coalesce("label", F.lit(0))).withColumn("_none", F.col("label").isNull())
+    by_label = coded.groupBy("_label", "_none").agg(F.sum("error").alias("label_error"))
+    return join_small(coded, by_label, ["_label", "_none"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest(codebooks.ravel())).alias("codebooks_sha256"))

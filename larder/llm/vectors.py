@@ -27,3 +27,9 @@ def unpack(cell: pa.Scalar, vector: str) -> tuple[pa.StructArray, np.ndarray]:
     structs = cell.values
     lists = structs.field(vector)
     return structs, lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(structs), -1)
+
+
+def column_sums(rows: DataFrame, column: str) -> np.ndarray:
+    """Sums over all rows of each place of an array column of whole numbers; only as many numbers as one array holds reach the driver."""
+    sums = rows.select(F.posexplode(column).alias("place", "value")).groupBy("place").agg(F.sum("value").alias("total")).collect()
+    return np.array([total for _, total in sorted(sums)], dtype=np.int64)
