@@ -14,6 +14,7 @@ from larder.llm import codelength, queries
 from larder.llm.clusters import SortedCentroids, cluster_vectors
 from larder.llm.codelength import score_texts
 from larder.llm.codes import Balls, compress_vectors
+from tests.conftest import data_root
 
 VECTORS = "vec_id long, embedding array<float>, label int, note string"
 
@@ -176,8 +177,8 @@ def test_nothing_to_learn_from_and_no_documents(spark):
     assert score_texts(rows.limit(0), F.lit(True)).count() == 0
 
 
-def test_held_out_texts_are_likelier_than_by_token_counts(spark, sf001):
-    found = queries.text_probabilities(spark, sf001).toPandas()
+def test_held_out_texts_are_likelier_than_by_token_counts(spark):
+    found = queries.text_probabilities(spark, str(data_root() / "sf0.1")).toPandas()
     assert (found.held_out == found.doc_id.map(lambda i: zlib.crc32(str(i).encode()) % 7 == 2)).all()
     held = found[found.held_out]
     assert held.score.sum() > held.base_score.sum() and (found.score < 0).all()
