@@ -64,7 +64,8 @@ def _first_per_sku(valid: DataFrame, products: DataFrame, last: bool = False) ->
     return fresh.join(chosen, ["sku", "row_id"], "left_semi")
 
 
-def _with_new_ids(added: DataFrame, products: DataFrame) -> DataFrame:
+def with_new_ids(added: DataFrame, products: DataFrame) -> DataFrame:
+    """Accepted rows of a batch with product ids above the catalog's largest."""
     return allocate_ids(added, ["row_id"], "product_id", max_id(products, "product_id"))
 
 
@@ -104,7 +105,7 @@ def _rejects(checked: DataFrame, added: DataFrame) -> DataFrame:
 
 
 def _append_products(products: DataFrame, rows: DataFrame) -> DataFrame:
-    return products.select(*PRODUCT_COLUMNS).unionByName(_with_new_ids(rows, products).select(*PRODUCT_COLUMNS))
+    return products.select(*PRODUCT_COLUMNS).unionByName(with_new_ids(rows, products).select(*PRODUCT_COLUMNS))
 
 
 def add_products(products: DataFrame, entries: DataFrame, policy: Policy = DEFAULT_POLICY) -> Batch:

@@ -12,15 +12,16 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.columns import first_failure, ts_lit
 from larder.operators.ids import allocate_ids, max_id
 from larder.operators.joins import join_small
 from larder.policy import DEFAULT_POLICY, PENDING, PURCHASE, RECEIVED, SALE, Policy
+from larder.sources.sinks import replace_by_key
 
-REJECT_COLUMNS = ["cart_id", "line_no", "product_id", "reason"]
+CART_COLUMNS = ["cart_id", "line_no", "product_id", "quantity", "vendor_id", "cost_price", "po_date", "status"]
 
 # A stage materializes an intermediate result that several outputs share (for example by writing it and reading it
 # back), so that ids are allocated once. The default keeps the plan lazy.
@@ -42,9 +43,9 @@ class Posting:
     rejects: DataFrame
 
 
-def _split(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split(checked: DataFrame, cart_type: str) -> tuple[DataFrame, DataFrame]:
     accepted = checked.filter(F.col("reason").isNull()).drop("reason")
-    rejects = checked.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    rejects = checked.filter(F.col("reason").isNotNull()).select(*CART_COLUMNS, F.lit(cart_type).alias("cart_type"), "reason")
     return accepted, rejects
 
 
@@ -55,14 +56,14 @@ def post_sales(products: DataFrame, sales: DataFrame, sale_items: DataFrame, car
     A line needs an active product with a price and quantity >= 1; stock is not checked. Each accepted line also
     takes its units out of stock with a SALE ledger row dated ``now``.
     """
-    lines = cart_lines.filter(F.col("cart_type") == SALE).select("cart_id", "line_no", "product_id", "quantity")
+    lines = cart_lines.filter(F.col("cart_type") == SALE).select(*CART_COLUMNS)
     catalog = products.select("product_id", F.lit(True).alias("_known"), "is_active", "selling_price")
     checked = lines.join(catalog, "product_id", "left").withColumn("reason", first_failure(
         (F.col("quantity") >= 1, "quantity below 1"),
         (F.col("_known"), "unknown product"),
         (F.col("is_active"), "inactive product"),
         (F.col("selling_price").isNotNull(), "no selling price")))
-    accepted, rejects = _split(checked)
+    accepted, rejects = _split(checked, SALE)
     priced = accepted.select(
         "cart_id", "line_no", "product_id", "quantity", F.col("selling_price").alias("unit_price"),
         (F.col("selling_price") * F.col("quantity")).cast("decimal(22,2)").alias("line_total"))
@@ -97,8 +98,12 @@ def _purchase_checks(products: DataFrame, vendors: DataFrame, lines: DataFrame)
 
 
 def purchase_cart_lines(cart_lines: DataFrame) -> DataFrame:
-    return cart_lines.filter(F.col("cart_type") == PURCHASE).select(
-        "cart_id", "line_no", "product_id", "quantity", "vendor_id", "cost_price", "po_date", "status")
+    return cart_lines.filter(F.col("cart_type") == PURCHASE).select(*CART_COLUMNS)
+
+
+def posted_carts_removed(cart_lines: DataFrame, cart_type: str) -> DataFrame:
+    """The open carts after posting those of ``cart_type``."""
+    return cart_lines.filter(~F.col("cart_type").eqNullSafe(cart_type))
 
 
 def split_purchase_orders(products: DataFrame, vendors: DataFrame, purchases: DataFrame,
@@ -110,11 +115,15 @@ def split_purchase_orders(products: DataFrame, vendors: DataFrame, purchases: Da
     status). An order takes its cart's status and the cart's date at the time of day of ``now``. Orders created
     as RECEIVED also yield stock receipts, dated at the order date (see :func:`receipts_for_new_orders`).
     """
-    accepted, rejects = _split(_purchase_checks(products, vendors, lines))
-    accepted = accepted.select("cart_id", "line_no", "product_id", "quantity", "vendor_id", "cost_price",
-                               "po_date", "status")
-    # Date and status belong to the cart: taken over all its lines, so a line missing them still gets the cart's.
-    carts = lines.groupBy("cart_id").agg(F.max("po_date").alias("po_date"), F.max("status").alias("status"))
+    accepted, rejects = _split(_purchase_checks(products, vendors, lines), PURCHASE)
+    accepted = accepted.select(*CART_COLUMNS)
+
+    def of_first_line(column: str) -> Column:
+        """The cart's value: that of the first of all its lines, refused ones included, that has one."""
+        given = F.when(F.col(column).isNotNull(), F.struct("line_no", column))
+        return F.min(given)[column].alias(column)
+
+    carts = lines.groupBy("cart_id").agg(of_first_line("po_date"), of_first_line("status"))
     orders = accepted.groupBy("cart_id", "vendor_id").agg(
         F.min("line_no").alias("first_line"),
         F.count(F.lit(1)).alias("line_count"),
@@ -152,11 +161,17 @@ def receipts_for_new_orders(items: DataFrame) -> DataFrame:
 
 @dataclass
 class Receipt:
-    """Purchases with received statuses applied, and the ledger rows the receipt adds."""
+    """The orders that a receipt marks as received, and the ledger rows it adds."""
 
-    purchases: DataFrame
+    before: DataFrame
+    received: DataFrame
     ledger: DataFrame
 
+    @property
+    def purchases(self) -> DataFrame:
+        """All orders after the receipt."""
+        return replace_by_key(self.before, self.received, self.received, ["purchase_id"])
+
 
 def receive_purchases(purchases: DataFrame, purchase_items: DataFrame, requested: DataFrame,
                       now: dt.datetime) -> Receipt:
@@ -164,17 +179,14 @@ def receive_purchases(purchases: DataFrame, purchase_items: DataFrame, requested
 
     The status test is part of the job, so receiving an order twice adds nothing the second time.
     """
-    due = (purchases.filter(F.col("status") == PENDING).select("purchase_id")
-           .join(requested.select("purchase_id").distinct(), "purchase_id", "left_semi"))
-    flagged = due.withColumn("_due", F.lit(True))
-    # The due orders are usually few: size-checked broadcasts keep the order and line tables from shuffling.
-    updated = join_small(purchases, flagged, "purchase_id", "left").withColumn(
-        "status", F.when(F.col("_due"), F.lit(RECEIVED)).otherwise(F.col("status"))).select(*purchases.columns)
-    ledger = join_small(purchase_items, due, "purchase_id", "left_semi").select(
+    due = purchases.filter(F.col("status") == PENDING).join(requested.select("purchase_id").distinct(), "purchase_id", "left_semi")
+    received = due.withColumn("status", F.lit(RECEIVED)).select(*purchases.columns)
+    # The due orders are usually few: a size-checked broadcast keeps the line table from shuffling.
+    ledger = join_small(purchase_items, due.select("purchase_id"), "purchase_id", "left_semi").select(
         F.col("id").alias("purchase_item_id"), "product_id", F.lit(PURCHASE).alias("transaction_type"),
         F.col("purchase_id").alias("reference_id"), F.col("quantity").alias("quantity_change"),
         ts_lit(now).alias("transaction_date"))
-    return Receipt(updated, ledger)
+    return Receipt(purchases, received, ledger)
 
 
 def pending_order_receipts(purchases: DataFrame, purchase_items: DataFrame, now: dt.datetime) -> DataFrame:
@@ -257,8 +269,9 @@ WHERE s.status = 'PENDING' AND s.recommended_quantity > 0 AND p.is_active"""
 
 _ACCEPTED_PURCHASE_LINES = """
 carts AS (
-  SELECT cart_id, MAX(po_date) AS cart_date, MAX(status) AS cart_status FROM cart_lines
-  WHERE cart_type = 'PURCHASE' GROUP BY cart_id),
+  SELECT cart_id, arg_min(po_date, line_no) FILTER (WHERE po_date IS NOT NULL) AS cart_date,
+         arg_min(status, line_no) FILTER (WHERE status IS NOT NULL) AS cart_status
+  FROM cart_lines WHERE cart_type = 'PURCHASE' GROUP BY cart_id),
 ok AS (
   SELECT c.cart_id, c.line_no, c.product_id, c.quantity, c.vendor_id, c.cost_price,
          k.cart_date AS po_date, k.cart_status AS status
@@ -296,6 +309,25 @@ SELECT cart_id, line_no, product_id, 'PURCHASE' AS transaction_type, quantity AS
 FROM ok WHERE status = 'RECEIVED'"""
 
 
+TRADING_DAY_SQL = f"""
+WITH {_ACCEPTED_PURCHASE_LINES},
+sold AS (
+  SELECT c.product_id, SUM(c.quantity) AS units FROM cart_lines c JOIN products p ON p.product_id = c.product_id
+  WHERE c.cart_type = 'SALE' AND c.quantity >= 1 AND p.is_active AND p.selling_price IS NOT NULL GROUP BY c.product_id),
+arrived AS (
+  SELECT product_id, SUM(quantity) AS units FROM (
+    SELECT product_id, quantity FROM ok WHERE status IN ('RECEIVED', 'PENDING')
+    UNION ALL
+    SELECT i.product_id, i.quantity FROM purchase_items i JOIN purchases p ON p.purchase_id = i.purchase_id WHERE p.status = 'PENDING')
+  GROUP BY product_id),
+opening AS (SELECT product_id, SUM(quantity_change) AS units FROM inventory_ledger GROUP BY product_id)
+SELECT p.product_id, CAST(COALESCE(o.units, 0) AS BIGINT) AS opening_stock, CAST(COALESCE(s.units, 0) AS BIGINT) AS sold,
+       CAST(COALESCE(a.units, 0) AS BIGINT) AS received,
+       CAST(COALESCE(o.units, 0) - COALESCE(s.units, 0) + COALESCE(a.units, 0) AS BIGINT) AS closing_stock
+FROM products p LEFT JOIN opening o ON o.product_id = p.product_id LEFT JOIN sold s ON s.product_id = p.product_id
+LEFT JOIN arrived a ON a.product_id = p.product_id"""
+
+
 _DRAFTED = """
 d AS (
   SELECT s.product_id, v.vendor_id, s.recommended_quantity AS quantity,

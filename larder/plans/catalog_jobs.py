@@ -6,13 +6,16 @@ rejected input rows and a small report, and returns the rows that were added or
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import maintenance
 from larder.sources.sinks import publish, run_folder
+from larder.sources.store import Changes, writable
 from larder.sources.tables import Tables
-from larder.sources.uploads import upload_rows
+from larder.sources.uploads import numbered_rows, read_product_csv, upload_previews, upload_rows
 
 
 def _publish_batch(batch: maintenance.Batch, folder: str, table: str) -> maintenance.Batch:
@@ -40,6 +43,33 @@ def import_products(spark: SparkSession, location: str) -> DataFrame:
     return import_products_run(spark, location).rows
 
 
+def import_product_files_run(spark: SparkSession, location: str, files: str | list[str], run_id: str | None = None) -> dict[str, DataFrame]:
+    """Import catalog CSV files, in the order of their names, into the product table, once for a ``run_id``.
+
+    Returns ``outcomes``, one row per file row (upload_file, row_number, sku, added, reason when skipped); ``report``, the rows read, added and
+    skipped of each file; ``previews``, the first three rows of each file; and ``products``, the catalog rows that were added. The rules are
+    those of :func:`larder.operators.maintenance.import_products`: a product that an earlier row or file added counts as known.
+    """
+    def work(t: Tables) -> Changes:
+        folder = run_folder(spark, "import_product_files-steps")
+        uploads = publish(numbered_rows(read_product_csv(spark, files)), folder, "uploads")
+        batch = maintenance.import_products(t.products, uploads)
+        skipped = publish(batch.rejects, folder, "skipped").select("row_id", "reason")
+        outcomes = publish(uploads.join(skipped, "row_id", "left").select(
+            "row_id", "upload_file", "row_number", "sku", F.col("reason").isNull().alias("added"), "reason"), folder, "outcomes")
+        report = outcomes.groupBy("upload_file").agg(F.count(F.lit(1)).alias("rows_read"), F.count_if("added").alias("added"),
+                                                     F.count_if(~F.col("added")).alias("skipped"))
+        return Changes(append={"products": maintenance.with_new_ids(batch.rows, t.products)},
+                       results={"outcomes": outcomes.drop("row_id"), "report": report, "previews": upload_previews(uploads)})
+
+    return writable(spark, location, "import_product_files", run_id).apply(run_id or uuid.uuid4().hex, work)
+
+
+def import_product_files(spark: SparkSession, location: str, files: str | list[str], run_id: str | None = None) -> DataFrame:
+    """Import catalog CSV files and tell for every file row whether it became a product."""
+    return import_product_files_run(spark, location, files, run_id)["outcomes"].select("upload_file", "row_number", "sku", "added")
+
+
 def add_products(spark: SparkSession, location: str, entries: DataFrame, run_id: str | None = None) -> DataFrame:
     """Add a batch of typed product entries (row_id, sku, name, category, unit, price, reorder_pt as typed) with the
     entry form's checks and defaults; writes the new catalog and the refused entries, returns the accepted rows."""

@@ -128,6 +128,20 @@ PRODUCT_UPLOADS = _schema(
     ("reorder_pt", StringType()),
 )
 
+# Cart lines that a posting refused, with the reason. Jobs write this table; a new store starts without rows in it.
+REJECTED_CART_LINES = _schema(
+    ("cart_id", LongType()),
+    ("line_no", IntegerType()),
+    ("cart_type", StringType()),
+    ("product_id", LongType()),
+    ("quantity", IntegerType()),
+    ("vendor_id", LongType()),
+    ("cost_price", PRICE),
+    ("po_date", DateType()),
+    ("status", StringType()),
+    ("reason", StringType()),
+)
+
 HOLIDAYS = _schema(("holiday_date", DateType()))
 
 TABLES: dict[str, StructType] = {
@@ -144,3 +158,6 @@ TABLES: dict[str, StructType] = {
     "cart_lines": CART_LINES,
     "product_uploads": PRODUCT_UPLOADS,
 }
+
+# Tables that jobs add to a writable store.
+WRITTEN_TABLES: dict[str, StructType] = {"rejected_cart_lines": REJECTED_CART_LINES}

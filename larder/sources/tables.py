@@ -3,13 +3,16 @@
 A table lives at ``<location>/<name>.parquet`` (a file or a folder of part files), or in a catalog database
 (``catalog:<database>``). :func:`read_table` binds
 columns by name, casts them to the declared type and fails on a missing column or on a value that cannot take
-its type, so a bad file stops the job instead of silently producing NULLs.
+its type, so a bad file stops the job instead of silently producing NULLs. Tables that jobs change lie in a writable store
+(``store:<folder>``, see :mod:`larder.sources.store`).
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+import json
+from functools import cached_property, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructType
@@ -51,14 +54,45 @@ def conform(df: DataFrame, schema: StructType, name: str = "table") -> DataFrame
 
 
 CATALOG_PREFIX = "catalog:"
+STORE_PREFIX = "store:"
+
+
+def latest_version(spark: SparkSession, root: str) -> dict | None:
+    """The newest version of the writable store in ``root``: the parts of its tables and the runs that changed them. None without a store."""
+    try:
+        files = spark.read.text(f"{root}/versions/*").inputFiles()
+    except AnalysisException:
+        return None
+    folders = sorted({file.rsplit("/", 2)[1] for file in files})
+    if not folders:
+        return None
+    if len(folders) > 1 and folders[-1].split("-")[0] == folders[-2].split("-")[0]:
+        raise RuntimeError(f"two runs changed {root} at the same time: {folders[-2]} and {folders[-1]}")
+    return json.loads(spark.read.text(f"{root}/versions/{folders[-1]}").first().value)
+
+
+def read_parts(spark: SparkSession, name: str, parts: list[dict]) -> DataFrame:
+    """The rows of ``parts`` of a writable store's table: folders written by its runs, and the tables of the location that it was opened over."""
+    schema = (schemas.TABLES | schemas.WRITTEN_TABLES)[name]
+    frames = [read_table(spark, part["location"], name) for part in parts if "location" in part]
+    folders = [part["path"] for part in parts if "path" in part]
+    if folders or not frames:
+        frames.append(spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read table ``name`` and conform it to its declared schema.
 
-    ``location`` is a folder holding ``<name>.parquet``, or ``catalog:<database>`` for tables saved in the session's
-    catalog (where bucketing by document id, if the tables were saved with it, lets joins skip their shuffle).
+    ``location`` is a folder holding ``<name>.parquet``, ``catalog:<database>`` for tables saved in the session's
+    catalog (where bucketing by document id, if the tables were saved with it, lets joins skip their shuffle), or
+    ``store:<folder>`` for a writable store, read as it is at the time of the call.
     """
+    if location.startswith(STORE_PREFIX):
+        version = latest_version(spark, location[len(STORE_PREFIX):])
+        if version is None:
+            raise FileNotFoundError(f"no store at {location}")
+        return read_parts(spark, name, [part for part in version["parts"] if part["table"] == name])
     schema = schemas.TABLES[name]
     if location.startswith(CATALOG_PREFIX):
         return conform(spark.table(f"{location[len(CATALOG_PREFIX):]}.{name}"), schema, name)
