@@ -12,9 +12,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from larder.plans import catalog_jobs, exchange_jobs, postings, replenishment, reports, stock_reports, stream_jobs
+from larder.plans import catalog_jobs, exchange_jobs, postings, replenishment, reports, stock_reports, stream_jobs, vendor_jobs
 
-MODULES = (stock_reports, reports, replenishment, postings, catalog_jobs, exchange_jobs, stream_jobs)
+MODULES = (stock_reports, reports, replenishment, postings, catalog_jobs, exchange_jobs, stream_jobs, vendor_jobs)
 
 
 def jobs() -> dict[str, object]:

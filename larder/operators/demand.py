@@ -10,6 +10,7 @@ group: a product contributes at most one value per day of the window.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from larder.functions.columns import date_lit, day_start, is_fixed_holiday, is_weekend
 from larder.operators.joins import join_small
 from larder.policy import DEFAULT_POLICY, Policy
+from larder.schemas import HOLIDAYS
+from larder.sources.tables import conform
 
 
 def _window_start(as_of: dt.date, policy: Policy) -> dt.date:
@@ -59,30 +62,43 @@ def fill_daily_gaps(series: DataFrame) -> DataFrame:
         "product_id", F.date_add("first_day", F.col("pos")).alias("day"), "units")
 
 
-def calendar_features(days: DataFrame, day_col: str = "day") -> DataFrame:
-    """Weekend (Saturday, Sunday) and fixed-holiday flags for each distinct day."""
-    return days.select(F.col(day_col).alias("day")).distinct().select(
-        "day", is_weekend(F.col("day")).alias("is_weekend"), is_fixed_holiday(F.col("day")).alias("is_holiday"))
+def holiday_flag(rows: DataFrame, holidays: DataFrame | None) -> tuple[DataFrame, Callable[[Column], Column]]:
+    """``rows``, and a function that tells for a date whether it is a holiday (1 or 0).
+
+    ``holidays`` is a table of ``holiday_date``; without one, the fixed national days count. The dates of the table, a few
+    hundred at most, go along with every row as one array, so dates inside arrays can be looked up, too.
+    """
+    if holidays is None:
+        return rows, is_fixed_holiday
+    dates = conform(holidays, HOLIDAYS, "holidays").agg(F.collect_set("holiday_date").alias("_holidays"))
+    return rows.crossJoin(F.broadcast(dates)), lambda day: F.coalesce(F.array_contains("_holidays", day), F.lit(False)).cast("int")
+
+
+def calendar_features(days: DataFrame, day_col: str = "day", holidays: DataFrame | None = None) -> DataFrame:
+    """Weekend (Saturday, Sunday) and holiday flags for each distinct day."""
+    rows, is_holiday = holiday_flag(days.select(F.col(day_col).alias("day")).distinct(), holidays)
+    return rows.select("day", is_weekend(F.col("day")).alias("is_weekend"), is_holiday(F.col("day")).alias("is_holiday"))
 
 
 def sale_days(sales: DataFrame) -> DataFrame:
     return sales.select(F.to_date("sale_date").alias("day"))
 
 
-def with_calendar(rows: DataFrame, day_col: str = "day") -> DataFrame:
-    """Add weekend and holiday flags computed from the date itself (no join needed)."""
+def with_calendar(rows: DataFrame, day_col: str = "day", holidays: DataFrame | None = None) -> DataFrame:
+    """Add weekend and holiday flags."""
     day = F.col(day_col)
-    return rows.withColumn("is_weekend", is_weekend(day)).withColumn("is_holiday", is_fixed_holiday(day))
+    rows, is_holiday = holiday_flag(rows, holidays)
+    return rows.withColumn("is_weekend", is_weekend(day)).withColumn("is_holiday", is_holiday(day)).drop("_holidays")
 
 
 def active_ids(products: DataFrame) -> DataFrame:
     return products.filter(F.col("is_active")).select("product_id")
 
 
-def history_features(products: DataFrame, series: DataFrame) -> DataFrame:
+def history_features(products: DataFrame, series: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
     """The model input in long form: active products' gap-filled days with calendar flags."""
     active = series.join(active_ids(products), "product_id", "left_semi")
-    return with_calendar(fill_daily_gaps(active))
+    return with_calendar(fill_daily_gaps(active), holidays=holidays)
 
 
 def clamp_demand(value: Column, policy: Policy = DEFAULT_POLICY) -> Column:

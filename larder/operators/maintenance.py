@@ -25,11 +25,12 @@ DEFAULT_UNIT = "Pc"
 
 @dataclass
 class Batch:
-    """Rows a batch adds or changes, the refused input rows with a reason, and the table after the batch."""
+    """The accepted rows of a batch, the refused ones with a reason, the table after the batch, and its rows that are new or changed."""
 
     rows: DataFrame
     rejects: DataFrame
     table: DataFrame
+    changed: DataFrame
 
 
 def _blank(text: Column) -> Column:
@@ -94,7 +95,7 @@ def import_products(products: DataFrame, uploads: DataFrame) -> Batch:
         F.lit(True).alias("is_active"))
     added = _first_per_sku(valid, products)
     rows = added.select("row_id", *PRODUCT_COLUMNS[1:])
-    return Batch(rows, _rejects(checked, added), _append_products(products, rows))
+    return _added_products(products, rows, _rejects(checked, added))
 
 
 def _rejects(checked: DataFrame, added: DataFrame) -> DataFrame:
@@ -104,8 +105,9 @@ def _rejects(checked: DataFrame, added: DataFrame) -> DataFrame:
                     .alias("reason")))
 
 
-def _append_products(products: DataFrame, rows: DataFrame) -> DataFrame:
-    return products.select(*PRODUCT_COLUMNS).unionByName(with_new_ids(rows, products).select(*PRODUCT_COLUMNS))
+def _added_products(products: DataFrame, rows: DataFrame, rejects: DataFrame) -> Batch:
+    new = with_new_ids(rows, products).select(*PRODUCT_COLUMNS)
+    return Batch(rows, rejects, products.select(*PRODUCT_COLUMNS).unionByName(new), new)
 
 
 def add_products(products: DataFrame, entries: DataFrame, policy: Policy = DEFAULT_POLICY) -> Batch:
@@ -132,7 +134,7 @@ def add_products(products: DataFrame, entries: DataFrame, policy: Policy = DEFAU
         F.lit(True).alias("is_active"))
     added = _first_per_sku(valid, products)
     rows = added.select("row_id", *PRODUCT_COLUMNS[1:])
-    return Batch(rows, _rejects(checked, added), _append_products(products, rows))
+    return _added_products(products, rows, _rejects(checked, added))
 
 
 def update_products(products: DataFrame, changes: DataFrame) -> Batch:
@@ -163,12 +165,12 @@ def update_products(products: DataFrame, changes: DataFrame) -> Batch:
     def pick(new: str, old: str) -> Column:
         return F.when(changed, F.col(new)).otherwise(F.col(old)).alias(old)
 
-    table = merged.select("product_id", "sku", pick("_name", "name"), pick("_category", "category"),
+    after = merged.select("product_id", "sku", pick("_name", "name"), pick("_category", "category"),
                           pick("_unit", "unit"), pick("_price", "selling_price"),
-                          pick("_threshold", "reorder_threshold"), "is_active")
-    rows = merged.filter(changed).select("product_id", "sku")
+                          pick("_threshold", "reorder_threshold"), "is_active", changed.alias("_edited"))
+    table, edited = after.drop("_edited"), after.filter("_edited").drop("_edited")
     rejects = checked.filter(F.col("reason").isNotNull()).select("row_id", "sku", "reason")
-    return Batch(rows, rejects, table)
+    return Batch(edited.select("product_id", "sku"), rejects, table, edited)
 
 
 def set_products_active(products: DataFrame, ids: DataFrame, active: bool) -> DataFrame:
@@ -205,9 +207,9 @@ def add_vendors(vendors: DataFrame, entries: DataFrame) -> Batch:
         "source_vendor_id", "name", "contact", "address",
         F.coalesce("lead_time_days", F.lit(0)).alias("lead_time_days"))
     with_ids = allocate_ids(accepted, ["source_vendor_id"], "vendor_id", max_id(vendors, "vendor_id"))
-    table = vendors.unionByName(with_ids.select(*vendors.columns))
+    new = with_ids.select(*vendors.columns)
     rejects = checked.filter(F.col("reason").isNotNull()).select("source_vendor_id", "reason")
-    return Batch(accepted, rejects, table)
+    return Batch(accepted, rejects, vendors.unionByName(new), new)
 
 
 _NUM = r"'^[+-]?[0-9]+(\.[0-9]+)?$'"

@@ -110,6 +110,43 @@ def reorder_suggestions(stock: DataFrame, horizons: DataFrame, now: dt.datetime,
                     F.lit(PENDING).alias("status")))
 
 
+def lead_time_reorder(stock: DataFrame, horizons: DataFrame, product_vendors: DataFrame, vendors: DataFrame,
+                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Reorder quantities that also cover the demand expected while the product's vendor delivers.
+
+    The rule of :func:`reorder_quantity` in exact decimals, with the first week's demand, spread over the vendor's lead time, added to both the
+    reorder point and the order. An unknown vendor or lead time, or one below 0, adds nothing.
+    """
+    rows = (stock.filter("is_active").join(horizons, "product_id", "left").join(product_vendors.select("product_id", "vendor_id"), "product_id", "left")
+            .join(vendors.select("vendor_id", "lead_time_days"), "vendor_id", "left"))
+    lead = F.greatest(F.coalesce("lead_time_days", F.lit(0)), F.lit(0))
+    week, month = (F.coalesce(c, F.lit(0)).cast("decimal(18,2)") for c in ("week1", "month"))
+    extra = (week * lead / policy.week_days).cast("decimal(30,10)") + week * F.lit(str(policy.safety_ratio)).cast("decimal(4,2)")
+    point = F.greatest(F.round(week + extra, 6), F.col("threshold").cast("decimal(38,6)")).cast("decimal(38,6)")
+    wanted = F.greatest(F.round(month + extra - F.col("current_stock"), 6), (F.col("threshold") * policy.min_order_multiple).cast("decimal(38,6)"))
+    return rows.select("product_id", "vendor_id", lead.cast("int").alias("lead_time_days"), "current_stock", point.alias("reorder_point"),
+                       F.ceil(wanted).cast("long").alias("recommended_quantity")).filter(
+        (F.col("current_stock") <= F.col("reorder_point")) & (F.col("recommended_quantity") > 0))
+
+
+LEAD_TIME_REORDER_SQL = """
+WITH f AS (
+  SELECT product_id, SUM(predicted_demand) FILTER (WHERE n <= 7) AS week1, SUM(predicted_demand) AS month
+  FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY forecast_date) AS n FROM forecasts) GROUP BY product_id),
+s AS (SELECT product_id, SUM(quantity_change) AS units FROM inventory_ledger GROUP BY product_id),
+x AS (
+  SELECT p.product_id, pv.vendor_id, GREATEST(COALESCE(v.lead_time_days, 0), 0) AS lead, CAST(COALESCE(s.units, 0) AS BIGINT) AS stock,
+         COALESCE(p.reorder_threshold, 10) AS threshold, CAST(COALESCE(f.week1, 0) AS DOUBLE) AS w, CAST(COALESCE(f.month, 0) AS DOUBLE) AS m
+  FROM products p LEFT JOIN f ON f.product_id = p.product_id LEFT JOIN s ON s.product_id = p.product_id
+  LEFT JOIN product_vendors pv ON pv.product_id = p.product_id LEFT JOIN vendor_master v ON v.vendor_id = pv.vendor_id WHERE p.is_active)
+SELECT * FROM (
+  SELECT product_id, vendor_id, lead AS lead_time_days, stock AS current_stock,
+         CAST(GREATEST(round(w + w * lead / 7 + 0.2 * w, 6), threshold) AS DECIMAL(38,6)) AS reorder_point,
+         CAST(ceil(GREATEST(round(m + w * lead / 7 + 0.2 * w - stock, 6), 2 * threshold)) AS BIGINT) AS recommended_quantity
+  FROM x)
+WHERE current_stock <= reorder_point AND recommended_quantity > 0"""
+
+
 def reorder_sql(week1: str, month: str, source: str) -> str:
     """Reference SQL of the reorder policy over a CTE ``h`` (product_id, week1, month) given in ``source``."""
     return f"""WITH stock AS (

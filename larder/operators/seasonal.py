@@ -30,8 +30,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.columns import date_lit, is_fixed_holiday, is_weekend
-from larder.operators.demand import horizon_dates
+from larder.functions.columns import date_lit, is_weekend
+from larder.operators.demand import holiday_flag, horizon_dates
 from larder.policy import DEFAULT_POLICY, Policy
 
 N_ARMA = 3  # phi, theta, Phi
@@ -245,19 +245,21 @@ def fit_and_forecast(batch: pd.DataFrame, horizon: int, width: int) -> pd.DataFr
         "fit_note": np.repeat(np.array(notes, dtype=object), horizon)})
 
 
-def model_input(series: DataFrame, products: DataFrame, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def model_input(series: DataFrame, products: DataFrame, as_of: dt.date, policy: Policy = DEFAULT_POLICY,
+                holidays: DataFrame | None = None) -> DataFrame:
     """Rows for the model: active products with at least ``min_history_days`` days, with calendar arrays."""
     active = products.filter(F.col("is_active")).select("product_id")
     rows = series.join(active, "product_id", "left_semi").filter(F.size("units") >= policy.min_history_days)
     days = F.sequence(F.col("first_day"), date_lit(as_of))
     future = horizon_dates(as_of, policy)
+    rows, is_holiday = holiday_flag(rows, holidays)
     return rows.select(
         "product_id",
         F.transform("units", lambda u: u.cast("double")).alias("units"),
         F.transform(days, lambda d: is_weekend(d)).alias("weekend"),
-        F.transform(days, lambda d: is_fixed_holiday(d)).alias("holiday"),
+        F.transform(days, lambda d: is_holiday(d)).alias("holiday"),
         F.transform(future, lambda h: is_weekend(h["forecast_date"])).alias("future_weekend"),
-        F.transform(future, lambda h: is_fixed_holiday(h["forecast_date"])).alias("future_holiday"),
+        F.transform(future, lambda h: is_holiday(h["forecast_date"])).alias("future_holiday"),
     )
 
 

@@ -1,28 +1,26 @@
 """Catalog and vendor upkeep jobs.
 
-Each job writes the changed table as a new snapshot in its run folder (never over its input) together with the
-rejected input rows and a small report, and returns the rows that were added or the table after the change.
+On a writable store (``store:<folder>``) a job changes the tables; tables at any other location are left as they are, and the job changes a copy
+in its run folder. The refused input rows are kept with the run. Repeating a run with the same ``run_id`` changes nothing.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import maintenance
+from larder.operators.joins import join_small
 from larder.sources.sinks import publish, run_folder
-from larder.sources.store import Changes, writable
+from larder.sources.store import KEYS, Changes, writable
 from larder.sources.tables import Tables
 from larder.sources.uploads import numbered_rows, read_product_csv, upload_previews, upload_rows
 
 
-def _publish_batch(batch: maintenance.Batch, folder: str, table: str) -> maintenance.Batch:
-    rows = publish(batch.rows, folder, "rows")
-    return maintenance.Batch(rows, publish(batch.rejects, folder, "rejected_rows"), publish(batch.table, folder, table))
-
-
 def import_report(batch: maintenance.Batch) -> DataFrame:
     """One row: rows read, added and skipped (added + skipped = read)."""
     added = batch.rows.agg(F.count(F.lit(1)).alias("added"))
@@ -30,12 +28,22 @@ def import_report(batch: maintenance.Batch) -> DataFrame:
     return added.crossJoin(skipped).withColumn("rows_read", F.col("added") + F.col("skipped"))
 
 
+def _change(spark: SparkSession, location: str, job: str, run_id: str | None, table: str, work: Callable[[Tables], maintenance.Batch],
+            edits: bool = False) -> maintenance.Batch:
+    """Add the new rows of a batch to ``table``, or with ``edits`` put changed rows in the place of the old ones, once for a ``run_id``."""
+    def changes(t: Tables) -> Changes:
+        batch = work(t)
+        new = publish(batch.changed, run_folder(spark, f"{job}-steps"), "changed")
+        return Changes(remove={table: new} if edits else {}, append={table: new}, results={"accepted": batch.rows, "rejected": batch.rejects})
+
+    store = writable(spark, location, job, run_id)
+    done = store.apply(run_id or uuid.uuid4().hex, changes)
+    return maintenance.Batch(done["accepted"], done["rejected"], store.tables().read(table), done[table])
+
+
 def import_products_run(spark: SparkSession, location: str, run_id: str | None = None) -> maintenance.Batch:
-    t = Tables(spark, location)
-    folder = run_folder(spark, "import_products", run_id)
-    batch = _publish_batch(maintenance.import_products(t.products, upload_rows(t.product_uploads)), folder, "products")
-    publish(import_report(batch), folder, "report")
-    return batch
+    return _change(spark, location, "import_products", run_id, "products",
+                   lambda t: maintenance.import_products(t.products, upload_rows(t.product_uploads)))
 
 
 def import_products(spark: SparkSession, location: str) -> DataFrame:
@@ -73,25 +81,26 @@ def import_product_files(spark: SparkSession, location: str, files: str | list[s
 def add_products(spark: SparkSession, location: str, entries: DataFrame, run_id: str | None = None) -> DataFrame:
     """Add a batch of typed product entries (row_id, sku, name, category, unit, price, reorder_pt as typed) with the
     entry form's checks and defaults; writes the new catalog and the refused entries, returns the accepted rows."""
-    t = Tables(spark, location)
-    folder = run_folder(spark, "add_products", run_id)
-    return _publish_batch(maintenance.add_products(t.products, entries), folder, "products").rows
+    return _change(spark, location, "add_products", run_id, "products", lambda t: maintenance.add_products(t.products, entries)).rows
 
 
 def update_products(spark: SparkSession, location: str, changes: DataFrame, run_id: str | None = None) -> DataFrame:
     """Apply a batch of product edits keyed by SKU (same columns as entries); writes and returns the new catalog."""
-    t = Tables(spark, location)
-    folder = run_folder(spark, "update_products", run_id)
-    return _publish_batch(maintenance.update_products(t.products, changes), folder, "products").table
+    return _change(spark, location, "update_products", run_id, "products", lambda t: maintenance.update_products(t.products, changes), edits=True).table
 
 
 def set_products_active(spark: SparkSession, location: str, ids: DataFrame, active: bool,
                         run_id: str | None = None) -> DataFrame:
     """Set the active flag of the listed products (a DataFrame of product_id); writes and returns the new catalog.
     History is untouched. ``larder.operators.maintenance.never_moved`` lists products that never moved."""
-    t = Tables(spark, location)
-    table = maintenance.set_products_active(t.products, ids, active)
-    return publish(table, run_folder(spark, "set_products_active", run_id), "products")
+    def work(t: Tables) -> Changes:
+        listed = publish(t.products.filter(F.col("is_active") != active).join(ids.select("product_id").distinct(), "product_id", "left_semi"),
+                         run_folder(spark, "set_products_active-steps"), "listed")
+        return Changes(remove={"products": listed}, append={"products": maintenance.set_products_active(listed, listed, active)})
+
+    store = writable(spark, location, "set_products_active", run_id)
+    store.apply(run_id or uuid.uuid4().hex, work)
+    return store.tables().products
 
 
 DELETABLE = ("reorder_suggestions", "forecasts", "inventory_ledger", "sale_items", "purchase_items", "products")
@@ -100,24 +109,20 @@ DELETABLE = ("reorder_suggestions", "forecasts", "inventory_ledger", "sale_items
 def delete_products(spark: SparkSession, location: str, ids: DataFrame, run_id: str | None = None) -> DataFrame:
     """Hard-delete the listed products (a DataFrame of product_id) and every row that refers to them from six
     tables; sale and order headers stay. Writes the six tables and returns per-table row counts."""
-    t = Tables(spark, location)
-    folder = run_folder(spark, "delete_products", run_id)
-    ids = publish(ids.select("product_id").distinct(), folder, "deleted_ids")
-    counts = None
-    for name in DELETABLE:
-        before = t.read(name)
-        after = publish(maintenance.without_products(before, ids), folder, name)
-        row = before.agg(F.count(F.lit(1)).alias("rows_before")).crossJoin(
-            after.agg(F.count(F.lit(1)).alias("rows_after"))).select(
-            F.lit(name).alias("table_name"), "rows_before",
-            (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"), "rows_after")
-        counts = row if counts is None else counts.unionByName(row)
-    return counts
+    def work(t: Tables) -> Changes:
+        gone = publish(ids.select("product_id").distinct(), run_folder(spark, "delete_products-steps"), "deleted_ids")
+        removed = [join_small(t.read(name), gone, "product_id", "left_semi") for name in DELETABLE]
+        counts = [t.read(name).agg(F.count(F.lit(1)).alias("rows_before")).crossJoin(rows.agg(F.count(F.lit(1)).alias("rows_removed"))).select(
+            F.lit(name).alias("table_name"), "rows_before", "rows_removed", (F.col("rows_before") - F.col("rows_removed")).alias("rows_after"))
+            for name, rows in zip(DELETABLE, removed)]
+        by_key = {name: gone for name in DELETABLE if KEYS.get(name) == "product_id"}
+        return Changes(remove=by_key, replace={name: maintenance.without_products(t.read(name), gone) for name in DELETABLE if name not in by_key},
+                       results={"counts": reduce(DataFrame.unionByName, counts)})
+
+    return writable(spark, location, "delete_products", run_id).apply(run_id or uuid.uuid4().hex, work)["counts"]
 
 
 def add_vendors(spark: SparkSession, location: str, entries: DataFrame, run_id: str | None = None) -> DataFrame:
     """Add a batch of vendors (source_vendor_id, name, contact, address, lead_time_days) with the form's checks and
     no duplicate check; writes the new vendor table and the refused rows, returns the accepted rows."""
-    t = Tables(spark, location)
-    folder = run_folder(spark, "add_vendors", run_id)
-    return _publish_batch(maintenance.add_vendors(t.vendors, entries), folder, "vendor_master").rows
+    return _change(spark, location, "add_vendors", run_id, "vendor_master", lambda t: maintenance.add_vendors(t.vendors, entries)).rows

@@ -86,7 +86,8 @@ def _receive(store: Store, now: dt.datetime, run_id: str, requested: DataFrame |
     """Receive the requested orders, or all, that are PENDING; returns the ledger rows."""
     def work(t: Tables) -> Changes:
         receipt = postings.receive_purchases(t.purchases, t.purchase_items, t.purchases if requested is None else requested, now)
-        return Changes(put={"purchases": receipt.received}, append={"inventory_ledger": receipt.ledger}, results={"receipts": receipt.ledger})
+        received = _stage(store.spark, "receive_purchases")(receipt.received, "received")
+        return Changes(remove={"purchases": received}, append={"purchases": received, "inventory_ledger": receipt.ledger}, results={"receipts": receipt.ledger})
 
     return store.apply(run_id, work)["receipts"]
 

@@ -10,6 +10,7 @@ already published instead of duplicating it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from larder.operators import demand, replenishment, seasonal
 from larder.operators.stock import stock_levels
 from larder.policy import DEFAULT_AS_OF, DEFAULT_NOW, DEFAULT_POLICY, Policy
 from larder.sources.sinks import publish, replace_by_key, run_folder
-from larder.sources.tables import Tables
+from larder.sources.store import Changes, writable
+from larder.sources.tables import STORE_PREFIX, Tables
 
 
 def _series(t: Tables, as_of: dt.date, policy: Policy) -> DataFrame:
@@ -39,16 +41,16 @@ def fill_daily_gaps(spark: SparkSession, location: str, as_of: dt.date = DEFAULT
     return demand.fill_daily_gaps(_series(Tables(spark, location), as_of, policy))
 
 
-def calendar_features(spark: SparkSession, location: str) -> DataFrame:
+def calendar_features(spark: SparkSession, location: str, holidays: DataFrame | None = None) -> DataFrame:
     """Weekend and holiday flags of every date with sales."""
-    return demand.calendar_features(demand.sale_days(Tables(spark, location).sales))
+    return demand.calendar_features(demand.sale_days(Tables(spark, location).sales), holidays=holidays)
 
 
 def demand_history_features(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF,
-                            policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                            policy: Policy = DEFAULT_POLICY, holidays: DataFrame | None = None) -> DataFrame:
     """The model's input in long form: active products' gap-filled days with calendar flags."""
     t = Tables(spark, location)
-    return demand.history_features(t.products, _series(t, as_of, policy))
+    return demand.history_features(t.products, _series(t, as_of, policy), holidays)
 
 
 def average_daily_demand(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF,
@@ -80,7 +82,7 @@ def sanitize_forecast(spark: SparkSession, location: str, as_of: dt.date = DEFAU
     return replenishment.sanitize_forecast(sarimax_forecast(spark, location, as_of, policy), policy)
 
 
-def _forecast(t: Tables, as_of: dt.date, policy: Policy, use_model: bool, stage=None) -> DataFrame:
+def _forecast(t: Tables, as_of: dt.date, policy: Policy, use_model: bool, stage=None, holidays: DataFrame | None = None) -> DataFrame:
     """Horizon forecasts of the active products. ``stage`` (optional) materializes the demand series, which both
     the mean and the model branch read; without it Spark may compute the series once per branch."""
     series = _series(t, as_of, policy)
@@ -89,15 +91,15 @@ def _forecast(t: Tables, as_of: dt.date, policy: Policy, use_model: bool, stage=
     averages = demand.average_daily_demand(t.products, series, policy)
     model = None
     if use_model:
-        raw = seasonal.sarimax_forecast(seasonal.model_input(series, t.products, as_of, policy), as_of, policy)
+        raw = seasonal.sarimax_forecast(seasonal.model_input(series, t.products, as_of, policy, holidays), as_of, policy)
         model = replenishment.sanitize_forecast(raw, policy)
     return replenishment.forecast_demand(averages, model, as_of, policy)
 
 
 def forecast_demand(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF,
-                    policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                    policy: Policy = DEFAULT_POLICY, holidays: DataFrame | None = None) -> DataFrame:
     """Horizon forecasts of every active product: the seasonal fit or its mean fallback, with the reason."""
-    return _forecast(Tables(spark, location), as_of, policy, use_model=True)
+    return _forecast(Tables(spark, location), as_of, policy, use_model=True, holidays=holidays)
 
 
 def demand_horizons(spark: SparkSession, location: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -113,6 +115,13 @@ def compute_reorder_suggestions(spark: SparkSession, location: str, now: dt.date
                                              demand.demand_horizons(t.forecasts, policy), now, policy)
 
 
+def lead_time_reorder(spark: SparkSession, location: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Reorder quantities from the stored forecasts that also cover each vendor's delivery time."""
+    t = Tables(spark, location)
+    return replenishment.lead_time_reorder(stock_levels(t.products, t.ledger, policy), demand.demand_horizons(t.forecasts, policy),
+                                           t.product_vendors, t.vendors, policy)
+
+
 @dataclass
 class PlanRun:
     """Outcome of a replenishment run: the fresh suggestions, both new table snapshots and the processed count."""
@@ -126,27 +135,38 @@ class PlanRun:
 
 
 def run_plan(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF, now: dt.datetime = DEFAULT_NOW,
-             use_model: bool = True, run_id: str | None = None, policy: Policy = DEFAULT_POLICY) -> PlanRun:
+             use_model: bool = True, run_id: str | None = None, policy: Policy = DEFAULT_POLICY,
+             holidays: DataFrame | None = None) -> PlanRun:
     """Forecast all active products, then replace their forecasts and suggestions.
 
+    On a writable store both tables change together, and only where active products have rows; tables elsewhere are written
+    as new snapshots. ``holidays`` (a table of ``holiday_date``) replaces the fixed national days in the model.
+
     The fresh forecast is published first: it feeds both outputs, and reading it back means a lost executor
     later costs a file read instead of refitting the models.
     """
     t = Tables(spark, location)
+    run_id = run_id or uuid.uuid4().hex
     folder = run_folder(spark, "refresh_plan" if use_model else "mean_demand_plan", run_id)
+
     def stage(df: DataFrame, name: str) -> DataFrame:
         return publish(df, folder, name)
 
-    fresh = publish(_forecast(t, as_of, policy, use_model, stage), folder, "fresh_forecast")
+    fresh = publish(_forecast(t, as_of, policy, use_model, stage, holidays), folder, "fresh_forecast")
     processed_ids = demand.active_ids(t.products)
-    forecasts_table = publish(
-        replace_by_key(t.forecasts, replenishment.forecast_rows(fresh), processed_ids, ["product_id"]),
-        folder, "forecasts")
     horizons = replenishment.horizons_from_forecast(fresh, policy)
     fresh_suggestions = replenishment.reorder_suggestions(stock_levels(t.products, t.ledger, policy), horizons,
                                                           now, policy)
-    suggestions_table = publish(replace_by_key(t.suggestions, fresh_suggestions, processed_ids, ["product_id"]),
-                                folder, "reorder_suggestions")
+    if location.startswith(STORE_PREFIX):
+        store = writable(spark, location, "refresh_plan")
+        store.apply(run_id, lambda _: Changes(
+            remove={"forecasts": processed_ids, "reorder_suggestions": processed_ids},
+            append={"forecasts": replenishment.forecast_rows(fresh), "reorder_suggestions": fresh_suggestions}))
+        forecasts_table, suggestions_table = store.tables().forecasts, store.tables().suggestions
+    else:
+        forecasts_table = publish(replace_by_key(t.forecasts, replenishment.forecast_rows(fresh), processed_ids, ["product_id"]), folder, "forecasts")
+        suggestions_table = publish(replace_by_key(t.suggestions, fresh_suggestions, processed_ids, ["product_id"]),
+                                    folder, "reorder_suggestions")
     # Every row of a processed product in the new table is a fresh one.
     suggestions = suggestions_table.join(processed_ids, "product_id", "left_semi")
     # Report: products processed, and how many were forecast by the model or fell back to the mean, and why.

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators import alerts, catalog, dashboard, registers
+from larder.operators import alerts, catalog, dashboard, profit, registers
 from larder.operators import stock as st
 from larder.policy import DEFAULT_AS_OF, DEFAULT_POLICY, SAVED_VIEWS, Policy
 from larder.sources.tables import Tables
@@ -198,3 +198,9 @@ def vendor_spend(spark: SparkSession, location: str) -> DataFrame:
     """Orders, spend, received and open value per vendor, biggest spend first."""
     t = Tables(spark, location)
     return registers.vendor_spend(t.purchases, t.vendors)
+
+
+def monthly_profit(spark: SparkSession, location: str) -> DataFrame:
+    """Gross profit per product and month, first in, first out."""
+    t = Tables(spark, location)
+    return profit.monthly_profit(t.sales, t.sale_items, t.purchases, t.purchase_items)

@@ -32,11 +32,11 @@ IDS_PER_FOLDER = 1_000_000
 
 @dataclass
 class Changes:
-    """What a run does to the tables: rows to ``append``; rows to ``put`` in the place of all rows with their keys; tables to ``replace`` as a
-    whole. A table stands in one of the three. ``results`` are kept with the run and belong to no table."""
+    """What a run does to the tables: first ``remove`` all rows with the given keys (of the tables in KEYS), then ``append`` rows; or ``replace`` a
+    table as a whole. ``results`` are kept with the run and belong to no table."""
 
     append: dict[str, DataFrame] = field(default_factory=dict)
-    put: dict[str, DataFrame] = field(default_factory=dict)
+    remove: dict[str, DataFrame] = field(default_factory=dict)
     replace: dict[str, DataFrame] = field(default_factory=dict)
     results: dict[str, DataFrame] = field(default_factory=dict)
 
@@ -61,17 +61,18 @@ class Store:
     def apply(self, run_id: str, work: Callable[[Tables], Changes]) -> dict[str, DataFrame]:
         """Make the changes that ``work`` derives from the current tables. A run that the store has seen changes nothing again.
 
-        Returns what the run wrote: its results by name, and the rows it appended or put by table.
+        Returns what the run wrote: its results by name, and the rows it appended by table.
         """
         version = latest_version(self.spark, self.root)
         if run_id not in version["runs"]:
             changes, folder = work(self.tables()), f"{self.root}/runs/{uuid.uuid4().hex}"
-            rows = {name: conform(df, (TABLES | WRITTEN_TABLES)[name], name) for name, df in (changes.append | changes.put | changes.replace).items()}
+            rows = {name: conform(df, (TABLES | WRITTEN_TABLES)[name], name) for name, df in (changes.append | changes.replace).items()}
             for name, df in (rows | changes.results).items():
                 df.write.parquet(f"{folder}/{name}")
             parts = [part for part in version["parts"] if part["table"] not in changes.replace]
-            for name in changes.put:
-                parts = self._without_keys(parts, name, self._written(folder, name), f"{folder}/{name}-kept")
+            for name, keys in changes.remove.items():
+                keys.select(KEYS[name]).distinct().write.parquet(f"{folder}/{name}-removed")
+                parts = self._without_keys(parts, name, self._written(folder, f"{name}-removed"), f"{folder}/{name}-kept")
             parts = parts + [{"table": name, "path": f"{folder}/{name}"} for name in rows]
             version = {"number": version["number"] + 1, "parts": parts,
                        "runs": version["runs"] | {run_id: {"folder": folder, "names": [*rows, *changes.results]}}}
@@ -82,18 +83,18 @@ class Store:
     def _written(self, folder: str, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{folder}/{name}")
 
-    def _without_keys(self, parts: list[dict], name: str, rows: DataFrame, path: str) -> list[dict]:
-        """``parts`` of all tables where table ``name`` has lost its rows with the keys of ``rows``.
+    def _without_keys(self, parts: list[dict], name: str, keys: DataFrame, path: str) -> list[dict]:
+        """``parts`` of all tables where table ``name`` has lost its rows with one of ``keys``.
 
         Folders of other stretches of ids stay. Parts that hold ids of any stretch are divided into such folders.
         """
         key = KEYS[name]
         stretch: Column = F.coalesce(F.floor(F.col(key) / self.ids_per_folder).cast("long"), F.lit(-1))
-        touched = {r.stretch for r in rows.select(stretch.alias("stretch")).distinct().collect()}  # one value for a million ids
+        touched = {r.stretch for r in keys.select(stretch.alias("stretch")).distinct().collect()}  # one value for a million ids
         if not touched:
             return parts
         old = [p for p in parts if p["table"] == name and p.get("stretch", min(touched)) in touched]
-        kept = read_parts(self.spark, name, old).join(rows.select(key).distinct(), key, "left_anti")
+        kept = read_parts(self.spark, name, old).join(keys, key, "left_anti")
         kept.withColumn("stretch", stretch).repartition("stretch").write.partitionBy("stretch").parquet(path)
         files = self.spark.read.schema(kept.schema).option("recursiveFileLookup", True).parquet(path).inputFiles()
         stretches = sorted({int(file.rsplit("/stretch=", 1)[1].split("/")[0]) for file in files if "/stretch=" in file})

@@ -54,11 +54,14 @@ def test_a_run_that_fails_changes_nothing(spark, tmp_path):
 def test_edits_keep_the_files_of_other_ids(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"), ids_per_folder=10)
     store.apply("load", lambda t: Changes(append={"purchases": orders(spark, [(i, "PENDING") for i in range(40)])}))
-    store.apply("first edit", lambda t: Changes(put={"purchases": orders(spark, [(5, "RECEIVED")])}))
+    def put(rows):
+        return lambda t: Changes(remove={"purchases": orders(spark, rows)}, append={"purchases": orders(spark, rows)})
+
+    store.apply("first edit", put([(5, "RECEIVED")]))
     before = folders(store, "purchases")
-    store.apply("second edit", lambda t: Changes(put={"purchases": orders(spark, [(31, "RECEIVED"), (41, "PENDING")])}))
-    kept = before & folders(store, "purchases")
-    assert {f.rsplit("=", 1)[1] for f in kept if "stretch=" in f} == {"1", "2"} | ({"0"} & {f.rsplit("=", 1)[1] for f in kept})
+    store.apply("second edit", put([(31, "RECEIVED"), (41, "PENDING")]))
+    kept = {f.rsplit("=", 1)[1] for f in before & folders(store, "purchases") if "stretch=" in f}
+    assert kept == {"0", "1", "2"}
     found = {r.purchase_id: r.status for r in store.tables().purchases.collect()}
     assert store.tables().purchases.count() == 41
     assert {i for i, status in found.items() if status == "RECEIVED"} == {5, 31}
