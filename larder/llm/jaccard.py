@@ -10,7 +10,7 @@ the sparse document-by-n-gram matrix with its transpose, of which only entries t
 * Pairs whose sizes or positions rule the bound out are dropped, then those whose parity bits differ in more places than
   the bound lets two sets differ. Overlap counts of the pairs left are exact.
 * A group of copies isn't expanded into all its pairs. Each n-gram first links its documents to a few of them, in turns, until few
-  pairs are left between different groups or turns hardly find links. All of those are compared at last, which finds every link that
+  pairs of different groups are left to compare or a turn doesn't halve them. All of those are compared at last, which finds every link that
   joins two groups. There a pair only needs to meet at the first n-gram it shares, which must leave enough of both sets behind it. So
   documents made from one template, alike but below the bound, hardly ever meet at the template's n-grams.
 """
@@ -35,8 +35,8 @@ from larder.operators.joins import join_small
 #: So many of the most frequent n-grams are put last, by frequency. The number changes the work, never the result.
 FREQUENT = 1 << 18
 _COUNTED_AT_ONCE = 1 << 21
-#: Leaders in the first turn, which links nearly everything, and in later ones, which only large groups need.
-_LEADERS, _MORE_LEADERS = 4, 16
+#: Documents of an n-gram that all others with it are compared with in a turn.
+_LEADERS = 16
 #: Slots of the short parity bits.
 _SHORT = 256
 _PAIRS_A_ROW = 16
@@ -148,13 +148,18 @@ def _possible(percent: int) -> F.Column:
         (100 + percent) * room >= percent * (F.col("n") + F.col("m")))
 
 
+def _early(percent: int) -> F.Column:
+    """Whether a set holds an n-gram so early that it can be the first one shared with a set of no smaller size."""
+    return (100 + percent) * (F.col("n") - F.col("place")) >= 2 * percent * F.col("n")
+
+
 def _pairs_at_first_shared(grouped: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that meet at an n-gram which may be the first one they share, if they reach the bound.
 
     The smaller set must hold the n-gram so early that even a partner of its own size could reach the bound; all other rows
     only look for smaller sets. Long lists are compared in blocks, so no task gets all pairs of an n-gram.
     """
-    smaller = grouped.where((100 + percent) * (F.col("n") - F.col("place")) >= 2 * percent * F.col("n"))
+    smaller = grouped.where(_early(percent))
     blocks = smaller.groupBy("gram").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
     smaller = smaller.join(blocks, "gram").withColumn("block", F.pmod(F.xxhash64("sig"), "blocks").cast("int"))
     larger = grouped.join(blocks, "gram").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -210,10 +215,9 @@ def _links(pairs: DataFrame, docs: DataFrame, sizes: DataFrame, size: int, perce
 
 def _with_leaders(grouped: DataFrame, turn: int) -> DataFrame:
     """Pairs of each document with a few leaders of its n-grams' lists that are in other groups. Every turn has other leaders."""
-    number = _MORE_LEADERS if turn else _LEADERS
     leaders = grouped.groupBy("gram").agg(*(
-        F.min(F.struct(F.xxhash64("sig", F.lit(turn * number + k)).alias("by"), "sig", "n", "place", "component")).alias(f"l{k}") for k in range(number)))
-    each = F.array_distinct(F.array(*(F.struct(*(F.col(f"l{k}.{c}").alias(c) for c in ("sig", "n", "place", "component"))) for k in range(number))))
+        F.min(F.struct(F.xxhash64("sig", F.lit(turn * _LEADERS + k)).alias("by"), "sig", "n", "place", "component")).alias(f"l{k}") for k in range(_LEADERS)))
+    each = F.array_distinct(F.array(*(F.struct(*(F.col(f"l{k}.{c}").alias(c) for c in ("sig", "n", "place", "component"))) for k in range(_LEADERS))))
     near = grouped.join(leaders, "gram").select("sig", "n", "place", "component", F.explode(each).alias("l"))
     return near.where("sig <> l.sig and component <> l.component").select(
         F.least("sig", "l.sig").alias("a"), F.greatest("sig", "l.sig").alias("b"), "n", "place", F.col("l.n").alias("m"), F.col("l.place").alias("at"))
@@ -243,7 +247,17 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     shared = leading.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1").select("gram")
     shared = stage(leading.join(shared, "gram").distinct(), "shared")
 
+    def apart(grouped: DataFrame) -> tuple[DataFrame, int, int]:
+        """The rows of ``grouped`` that still have to be compared with other groups, the number of such pairs, and that of the rows."""
+        sums = grouped.groupBy("gram", "component").agg(F.count("*").alias("k"), F.count_if(_early(percent)).alias("e")).groupBy("gram").agg(
+            F.sum("k").alias("rows"), (F.sum("k") * F.sum("e") - F.sum(F.col("k") * F.col("e"))).alias("pairs")).where("pairs > 0")
+        left = stage(grouped.join(sums, "gram"), "apart")
+        each = left.groupBy("gram").agg(F.first("pairs").alias("pairs"), F.first("rows").alias("rows"))
+        pairs, rows = each.agg(F.coalesce(F.sum("pairs"), F.lit(0)), F.coalesce(F.sum("rows"), F.lit(0))).first()
+        return left.drop("pairs", "rows"), pairs, rows
+
     grouped, groups, tried, links = shared.withColumn("component", F.col("sig")), None, None, None
+    left = shared.groupBy("gram").agg((F.count("*") * F.count_if(_early(percent))).alias("pairs")).agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
     for turn in count():
         pairs = _with_leaders(grouped, turn).where(_possible(percent)).select("a", "b").distinct()
         pairs = stage(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
@@ -251,13 +265,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         found = stage(_links(alike, docs, sizes, size, percent), "near")
         tried, links = (pairs, found) if tried is None else (tried.unionByName(pairs), links.unionByName(found))
         groups = stage(connected_components(links), "groups")
-        grouped = shared.join(groups.withColumnRenamed("node", "sig"), "sig", "left").withColumn("component", F.coalesce("component", "sig"))
-        sums = grouped.groupBy("gram", "component").agg(F.count("*").alias("k")).groupBy("gram").agg(
-            F.sum("k").alias("n"), F.sum(F.col("k") * F.col("k")).alias("within")).where("n * n > within")
-        apart = stage(sums, "apart")
-        grouped = stage(grouped.join(apart.select("gram"), "gram"), "apart")
-        left, held = apart.agg(F.coalesce(F.sum(F.col("n") * F.col("n") - F.col("within")), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
-        if left <= _PAIRS_A_ROW * held or 25 * found.count() <= links.count():
+        grouped = grouped.drop("component").join(groups.withColumnRenamed("node", "sig"), "sig", "left").withColumn("component", F.coalesce("component", "sig"))
+        before = left
+        grouped, left, held = apart(grouped)
+        if left <= _PAIRS_A_ROW * held or 2 * left > before:
             break
 
     short = [f"p{k}" for k in range(_SHORT // 64)]
