@@ -238,9 +238,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     rows = found.where("gram is null").select("doc_id", "n", "sig")
 
     often = found.where("gram is not null").groupBy("gram").agg(F.sum("seen").alias("seen")).where("seen >= 8")
-    top = sorted((r.gram % 2**64, r.seen) for r in often.orderBy(F.desc("seen"), "gram").limit(FREQUENT).toLocalIterator())
-    frequent = docs.sparkSession.sparkContext.broadcast(
-        (np.array([g for g, _ in top], dtype=np.uint64), np.array([s for _, s in top], dtype=np.int64)))
+    top = often.orderBy(F.desc("seen"), "gram").limit(FREQUENT).toArrow()
+    grams, counts = top["gram"].to_numpy().astype(np.int64).view(np.uint64), top["seen"].to_numpy().astype(np.int64)
+    order = np.argsort(grams)
+    frequent = docs.sparkSession.sparkContext.broadcast((grams[order], counts[order]))
 
     leading = stage(docs.where("doc_id is not null").select("text").mapInArrow(
         _leading_grams(size, percent, frequent), "gram long, sig long, n int, place int"), "grams")
