@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -20,9 +21,13 @@ from pyspark.sql import functions as F
 from larder.llm.staging import stage
 from larder.operators.joins import BROADCAST_ROWS, join_small
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: Comments, declarations and tags. Quotes only enclose a value right after "=". A tag that never ends reaches to the end of the page, so
+#: no part of a page is read more than a few times.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)?+)*+)(?:>|\Z)""", re.S)
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WHITE = re.compile(r"\s+")
+#: Elements nest so deep at most; deeper ones stand beside each other, much as in browsers.
+_DEPTH = 128
 
 #: Elements whose contents aren't markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
@@ -35,6 +40,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "option", "dialog", "menu", "template", "svg", "canvas", "object",
          "audio", "video", "map"} | RAW
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Classes, ids and roles of an article's parts that may be the same on many pages.
+BYLINES = {"author", "byline", "caption", "credit", "date", "dateline", "lead", "section", "standfirst", "summary", "topic"}
 #: Classes, ids and roles of the main text.
 MAIN = {"main", "main-content", "maincontent"}
 #: Classes, ids and roles of surroundings. Only whole names count: "has-sidebar" may well stand at the main text.
@@ -58,7 +65,7 @@ class _Element:
         inside = bool(parent and parent.article)
         main = tag in ("article", "main") or not MAIN.isdisjoint(names)
         self.article = inside or main
-        self.heading = inside and (parent.heading or tag in HEADINGS)
+        self.heading = inside and (parent.heading or tag in HEADINGS or not BYLINES.isdisjoint(names))
         #: Whether its style node may take it out: not above or at an article, nor in its headings.
         self.judged = not main and not self.heading
         self.hidden = bool(parent and parent.hidden) or tag in ASIDE or (tag == "header" and not self.article)
@@ -74,6 +81,10 @@ def parse(page: str) -> tuple[list[tuple[list[int], bool, bool, str]], list[tupl
     root = _Element("#", None, "")
     stack, blocks, elements, words = [root], [], [], []
     beside: list[int] = []
+    held: Counter[str] = Counter()  # open elements by tag
+
+    def innermost(tag: str) -> int:
+        return next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag) if held[tag] else 0
 
     def end_block() -> None:
         text = _WHITE.sub(" ", html.unescape("".join(words))).strip()
@@ -92,6 +103,7 @@ def parse(page: str) -> tuple[list[tuple[list[int], bool, bool, str]], list[tupl
             if stack[-1].tag not in INLINE:
                 end_block()
             done = stack.pop()
+            held[done.tag] -= 1
             if done.text:
                 elements.append((done.node, done.text, done.children))
 
@@ -106,19 +118,19 @@ def parse(page: str) -> tuple[list[tuple[list[int], bool, bool, str]], list[tupl
             continue
         tag = found[2].lower()
         if found[1]:
-            opened = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
+            opened = innermost(tag)
             if opened:
                 close(opened)
             elif tag not in INLINE:
                 end_block()
             continue
         if tag in RAW:
-            closing = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
+            closing = re.compile(rf"</{re.escape(tag)}\b[^>]*+(?:>|\Z)", re.I).search(page, at)
             at = closing.end() if closing else end
             continue
         if tag not in INLINE:
             end_block()
-            paragraph = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == "p"), 0)
+            paragraph = innermost("p")
             if paragraph:
                 close(paragraph)
         if tag in _ENDS:
@@ -134,9 +146,11 @@ def parse(page: str) -> tuple[list[tuple[list[int], bool, bool, str]], list[tupl
         if tag in VOID or found[3].endswith("/") and tag not in INLINE and tag not in ("p", "div"):
             continue
         marks = " ".join("".join(m[1:]) for m in _NAMED.findall(found[3])) if found[3] else ""
+        close(min(len(stack), _DEPTH))
         element = _Element(tag, stack[-1], marks)
         stack[-1].children = crc32(element.node.to_bytes(4, "little"), stack[-1].children)
         stack.append(element)
+        held[tag] += 1
     end_block()
     close(1)
     if not any(article and not hidden for _, hidden, article, _ in blocks):
@@ -197,7 +211,7 @@ def main_text(pages: DataFrame, least: float = 0.35, least_in_article: float = 0
     """``pages`` with ``text``: the blocks of the main text in page order, a line each, with character references decoded.
 
     Needs ``url`` and ``html``. Style nodes that vary less than ``least`` are left out, or ``least_in_article`` inside an article or main element, where
-    a node needs ``enough`` occurrences to be judged. If a page has an article or main element with text, only what is inside counts. A null
+    a node needs ``enough`` occurrences to be judged; headings and bylines stay there. If a page has an article or main element with text, only what is inside counts. A null
     or empty page has an empty text. A column ``text`` is replaced, ``html`` is left out.
     """
     row = F.struct(*(F.col(c) for c in pages.columns if c not in ("text", "html"))).alias("row")  # names of ``pages`` must not clash

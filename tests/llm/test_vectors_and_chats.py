@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -139,3 +141,23 @@ def test_digests_order_turns(spark):
     found = {r["conv_id"]: r for r in conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
     assert found[1]["turns_sha256"] == spark.range(1).select(F.sha2(F.lit("user\na\nassistant\nb\n").cast("binary"), 256)).first()[0]
     assert (found[1]["n_turns"], found[1]["loss_chars"], found[2]["n_turns"], found[2]["loss_chars"]) == (2, 1, 1, 0)
+
+
+@pytest.mark.parametrize("page, wanted", [
+    ("<p data-x=don't>It's a first text</p><p>second</p>", ["It's a first text", "second"]), ('<p class="a"">first text</p>', ["first text"]),
+    ("<img alt='x>y' src=a><p title = \"a>b\" b>text</p>", ["text"]), ("1 <2 and a < b <p class=>end", ["1 <2 and a < b", "end"]), ("<p>cut <b off", ["cut"])])
+def test_attributes_are_read_by_the_rules(page, wanted):
+    assert [block[3] for block in parse(page)[0]] == wanted
+
+
+@pytest.mark.parametrize("piece", ["<b ", "<! ", '<a b="', "</x ", "<a '", "<script></script ", "<b>y", "<ul><li>"])
+def test_long_broken_pages_are_read_in_linear_time(piece):
+    start = time.perf_counter()
+    parse(piece * (1_000_000 // len(piece)))
+    assert time.perf_counter() - start < 20
+
+
+def test_a_byline_on_all_pages_of_a_host_stays(spark):
+    rows = [(i, "https://a.example/x", f"<nav>Home</nav><article><p class='byline'>By our staff</p><p>Story {i}</p></article>") for i in range(30)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {i: f"By our staff\nStory {i}" for i in range(30)}
