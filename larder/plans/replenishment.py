@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators import demand, replenishment, seasonal
+from larder.operators import demand, replay, replenishment, seasonal
 from larder.operators.stock import stock_levels
 from larder.policy import DEFAULT_AS_OF, DEFAULT_NOW, DEFAULT_POLICY, Policy
 from larder.sources.sinks import publish, replace_by_key, run_folder
@@ -122,6 +122,12 @@ def lead_time_reorder(spark: SparkSession, location: str, policy: Policy = DEFAU
                                            t.product_vendors, t.vendors, policy)
 
 
+def reorder_replay(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The past quarter day by day, as if every nightly suggestion had been ordered: what would still have been lost."""
+    t = Tables(spark, location)
+    return replay.reorder_replay(t.products, t.sales, t.sale_items, t.ledger, t.product_vendors, t.vendors, as_of, policy=policy)
+
+
 @dataclass
 class PlanRun:
     """Outcome of a replenishment run: the fresh suggestions, both new table snapshots and the processed count."""
