@@ -50,6 +50,7 @@ def reorder_replay(products: DataFrame, sales: DataFrame, sale_items: DataFrame,
     lead = product_vendors.join(vendors, "vendor_id").select("product_id", "lead_time_days")
     rows = (products.filter("is_active").select("product_id", F.coalesce("reorder_threshold", F.lit(policy.default_threshold)).alias("threshold"))
             .join(sold, "product_id", "left").join(opening, "product_id", "left").join(lead, "product_id", "left")
+            .repartition(products.sparkSession.sparkContext.defaultParallelism, F.xxhash64("product_id"))  # few bytes, but much to work out
             .withColumn("lead", F.greatest(F.coalesce("lead_time_days", F.lit(1)), F.lit(1)))
             .withColumn("days", _days(F.coalesce("history", F.array().cast("array<struct<day:int,units:bigint>>")), days, policy)))
 
