@@ -68,9 +68,11 @@ def fit_neighbours(sample: DataFrame, dimensions: int = 32) -> tuple:
         return np.zeros(_WIDTH, np.float32), np.zeros((_WIDTH, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0, np.float32)
     terms = text_terms(rows["text"])
     mean = terms.mean(axis=0)
-    _, _, directions = np.linalg.svd(terms - mean, full_matrices=False)
-    directions = np.ascontiguousarray(directions[:dimensions].T)
-    return mean, directions, _unit((terms - mean) @ directions), rows["label"].to_numpy().astype(np.float32)
+    terms -= mean
+    # The right singular vectors, largest first, from the small square of the matrix: a decomposition of the whole would hold it several times.
+    _, directions = np.linalg.eigh(terms.T @ terms)
+    directions = np.ascontiguousarray(directions[:, ::-1][:, :dimensions])
+    return mean, directions, _unit(terms @ directions), rows["label"].to_numpy().astype(np.float32)
 
 
 def vote(vectors: np.ndarray, known: np.ndarray, labels: np.ndarray, neighbours: int, block: int = 256) -> np.ndarray:
