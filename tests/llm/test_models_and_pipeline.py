@@ -30,7 +30,11 @@ def test_held_out_accuracy(spark, sf001, query, label, least):
     assert scored.count() == queries.read(spark, tables, "documents").count()
     assert scored.where("score is null or score < 0 or score > 1 or predicted <> cast(score >= 0.3 as int)").isEmpty()
     known = queries.read(spark, tables, "labels").select("doc_id", F.col(label).alias("label"))
-    assert ranking(scored.where("held_out").join(known, "doc_id").collect()) >= least
+    rows = scored.where("held_out").join(known, "doc_id").collect()
+    assert ranking(rows) >= least
+    both, found, marked = (sum(map(test, rows)) for test in (
+        lambda r: r["predicted"] == r["label"] == 1, lambda r: r["predicted"] == 1, lambda r: r["label"] == 1))
+    assert both / found >= 0.8 and both / marked >= 0.8
 
 
 def test_disguised_words_are_restored():
@@ -72,7 +76,7 @@ def test_scores_of_odd_texts(spark, score):
 
 
 OPERATORS = [queries.deduplicated_lines, queries.toxicity_scores, queries.near_copy_groups, queries.quality_scores, queries.packed_sequences,
-             queries.source_mix, queries.near_copy_vectors, queries.page_texts, queries.nearest_by_product]
+             queries.source_mix, queries.near_copy_vectors, queries.page_texts, queries.nearest_by_product, corpus_pipeline.run]
 
 
 @pytest.mark.parametrize("operator", OPERATORS, ids=lambda f: f.__name__)
@@ -85,7 +89,7 @@ def test_empty_tables(spark, sf0001, tmp_path, operator):
 @pytest.mark.parametrize("operator", OPERATORS, ids=lambda f: f.__name__)
 def test_odd_tables(spark, odd, operator):
     table = {queries.near_copy_vectors: "embeddings", queries.page_texts: "pages", queries.packed_sequences: None,
-             queries.nearest_by_product: None}.get(operator, "documents")
+             queries.nearest_by_product: None, corpus_pipeline.run: None}.get(operator, "documents")
     found = operator(spark, odd).count()
     assert found == queries.read(spark, odd, table).count() if table else found > 0
 
