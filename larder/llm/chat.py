@@ -22,10 +22,10 @@ def _said(**columns: str) -> Column:
     return F.array(*(F.struct(F.lit(role).alias("role"), F.col(name).cast("string").alias("text")) for role, name in columns.items()))
 
 
-def _instructed() -> Column:
+def _instructed(answered: bool = True) -> Column:
     asked = F.concat_ws("\n\n", F.col("instruction").cast("string"), F.col("input").cast("string"))
-    return F.array(F.struct(F.lit("user").alias("role"), asked.alias("text")),
-                   F.struct(F.lit("assistant").alias("role"), F.col("output").cast("string").alias("text")))
+    turns = F.array(F.struct(F.lit("user").alias("role"), asked.alias("text")))
+    return F.concat(turns, _said(assistant="output")) if answered else turns
 
 
 #: Field paths that a record fills, and the turns it then holds. Further fields don't matter.
@@ -38,6 +38,12 @@ LAYOUTS = {
     ("answer", "question"): lambda: _said(user="question", assistant="answer"),
     ("instruction", "output"): lambda: _said(user="instruction", assistant="output"),
     ("input", "instruction", "output"): _instructed,
+    # Unanswered so far: the turns that are there.
+    ("prompt",): lambda: _said(user="prompt"),
+    ("prompt", "system"): lambda: _said(system="system", user="prompt"),
+    ("question",): lambda: _said(user="question"),
+    ("instruction",): lambda: _said(user="instruction"),
+    ("input", "instruction"): lambda: _instructed(answered=False),
 }
 #: Other names of roles.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}

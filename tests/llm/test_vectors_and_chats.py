@@ -129,6 +129,9 @@ def test_chats_read_back_exactly(spark):
     ("system string, prompt string, response string", (None, "a", "b"), [("user", "a"), ("assistant", "b")]),
     ("instruction string, input string, output string", ("do", "this", "b"), [("user", "do\n\nthis"), ("assistant", "b")]),
     ("conversations array<struct<from:string,value:string>>, id int", ([("human", "a"), ("gpt", "b")], 1), [("user", "a"), ("assistant", "b")]),
+    ("prompt string, response string", ("a", None), [("user", "a")]),
+    ("system string, prompt string, response string", ("s", "a", None), [("system", "s"), ("user", "a")]),
+    ("instruction string, input string, output string", ("do", "this", None), [("user", "do\n\nthis")]),
     ("something string", ("a",), None),
 ])
 def test_layouts_become_turns(spark, schema, row, wanted):
