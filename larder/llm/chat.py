@@ -67,7 +67,8 @@ def fingerprint(schema: StructType) -> Column:
 
 
 def canonical_turns(records: DataFrame) -> DataFrame:
-    """``records`` with ``turns``, an array of role and text. A record of no known layout has null turns, a null text stays null."""
+    """``records`` with ``turns``, an array of role and text. A record of no known layout has null turns, a null text stays null,
+    a prompt whose answer is null is a turn on its own."""
     has = set(_paths(records.schema))
     turns = F.lit(None).cast("array<struct<role:string,text:string>>")
     for paths, build in LAYOUTS.items():

@@ -146,6 +146,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
 
     Earlier means a smaller ``doc_id`` (null ids last), then a smaller line number. Lines of fewer than ``min_words`` words
     count as repeated only if all words agree, as a single word is too much of them; lines without words never do. White space and the case of A to Z don't matter.
+    An earlier line counts even if it is a repeat itself, so of a chain of lines that change word by word only the first stays.
     """
     # A null id sorts last.
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"), F.xxhash64("doc_id", "text").alias("doc_key"),
