@@ -20,7 +20,8 @@ def plan_of(df) -> str:
 JOBS = [stock_reports.stock_levels, stock_reports.stock_alerts, stock_reports.health_score,
         reports.forecast_board, reports.dashboard_summary, reports.sales_register_search,
         reports.purchase_register, reports.top_sellers_month, replenishment.average_daily_demand,
-        replenishment.mean_forecast, replenishment.compute_reorder_suggestions, replenishment.days_of_cover]
+        replenishment.mean_forecast, replenishment.compute_reorder_suggestions, replenishment.days_of_cover,
+        replenishment.reorder_replay]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
