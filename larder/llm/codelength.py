@@ -27,7 +27,7 @@ DEPTH = 5
 #: The last bytes of context whose part of the tree is worked out in one piece: at most 65,536 contexts.
 _TOP = 2
 _BLOCK_BYTES = 1 << 25
-_ITEMS = 1 << 18
+_ITEMS = 1 << 16
 #: Stands for the end of a text among the hashes of words.
 _END = np.uint64(1)
 
@@ -157,6 +157,15 @@ def _keyed(windows: np.ndarray, words: np.ndarray, word_bits: int) -> tuple[np.n
     return np.concatenate([(windows >> np.uint64(16)).astype(np.int64), word_keys]), np.concatenate([(windows & np.uint64(65535)).view(np.int64), words.view(np.int64)])
 
 
+def _added(found: list[tuple[np.ndarray, ...]], part: tuple[np.ndarray, ...]) -> list[tuple[np.ndarray, ...]]:
+    """``found`` with another part of keys and counts. Parts are summed up once they outgrow what was summed before, so that memory follows the
+    distinct keys and not the length of the texts."""
+    found = [*found, part]
+    if sum(len(keys) for keys, _ in found[1:]) > max(len(found[0][0]), _ITEMS):
+        return [_summed(*map(np.concatenate, zip(*found)))]
+    return found
+
+
 def _asked(word_bits: int):
     """For one block of documents: its distinct windows and words and how often its training texts hold each."""
     def run(docs: pa.Table) -> pa.Table:
@@ -171,8 +180,8 @@ def _asked(word_bits: int):
             for kind, (keys, of) in enumerate([(windows, text_of), (words, word_of)]):
                 for known in (True, False):
                     distinct, counts = np.unique(keys[learns[of] == known], return_counts=True)
-                    found[kind].append((distinct, counts if known else np.zeros(len(distinct), dtype=np.int64)))
-        windows, words = (_summed(*(np.concatenate(c) for c in zip(*parts))) for parts in found)
+                    found[kind] = _added(found[kind], (distinct, counts if known else np.zeros(len(distinct), dtype=np.int64)))
+        windows, words = (_summed(*map(np.concatenate, zip(*parts))) for parts in found)
         keys, items = _keyed(windows[0], words[0], word_bits)
         names = ["block", "key", "items", "counts"]
         return pa.Table.from_batches([_rows(docs["block"][0].as_py(), keys, items, np.concatenate([windows[1], words[1]]), names)])

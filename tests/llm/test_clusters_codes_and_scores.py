@@ -2,11 +2,13 @@
 
 import hashlib
 import math
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -177,6 +179,19 @@ def test_nothing_to_learn_from_and_no_documents(spark):
     assert score_texts(rows.limit(0), F.lit(True)).count() == 0
 
 
+def test_long_texts_of_few_words_take_little_memory():
+    random = np.random.default_rng(5)
+    words = ["".join(random.choice([*"abcdefghij"], 5)) for _ in range(400)]  # made up
+    texts = [" ".join(random.choice(words, 80_000)) for _ in range(48)]
+    docs = pa.table({"block": [0] * 48, "text": texts, "training": [True] * 48})
+    tracemalloc.start()
+    found = codelength._asked(8)(docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(map(sum, found["counts"].to_pylist())) == sum(map(len, texts)) + 2 * 48 + 48 * 80_001  # bytes with end marks, words with ends
+    assert peak < 100 << 20
+
+
 def test_held_out_texts_are_likelier_than_by_token_counts(spark):
     found = queries.text_probabilities(spark, str(data_root() / "sf0.1")).toPandas()
     assert (found.held_out == found.doc_id.map(lambda i: zlib.crc32(str(i).encode()) % 7 == 2)).all()
