@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from larder.llm import search
 from larder.llm.chat import END, START, canonical_turns, conversation_digests, format_turns, masked_text, read_turns
 from larder.llm.embeddings import similar_vectors
 from larder.llm.pages import main_text, parse
@@ -52,6 +53,38 @@ def test_top_products_match_a_full_sort(spark):
     assert found == wanted
 
 
+@pytest.mark.parametrize("scale", [1.0, 4000.0, 0.5])  # exact in single precision, only in double, and no whole numbers
+def test_products_over_many_shards_and_chunks(spark, monkeypatch, scale):
+    monkeypatch.setattr(search, "_SHARD", 1 << 11)
+    monkeypatch.setattr(search, "_CHUNK", 1 << 9)
+    x = np.random.default_rng(4).integers(-9, 10, size=(3000, 8)) * scale
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, vector array<double>")
+    found = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in top_products(rows, F.col("vec_id") % 10 == 0).collect()}
+    wanted = {}
+    for q in range(0, 3000, 10):
+        scores = np.where(np.arange(3000) == q, -np.inf, x @ x[q])
+        wanted |= {(q, k + 1): (int(i), float(scores[i])) for k, i in enumerate(np.lexsort((np.arange(3000), -scores))[:5])}
+    assert found == wanted
+
+
+def test_search_repeats_no_candidates_for_blocks_of_queries(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    searched = search._searched
+
+    def counted(k):
+        run = searched(k)
+
+        def count(candidates, asked):
+            seen.add(len(candidates))
+            return run(candidates, asked)
+        return count
+
+    monkeypatch.setattr(search, "_searched", counted)
+    rows = spark.range(9000).select(F.col("id").alias("vec_id"), F.array(F.col("id") % 97, F.col("id") % 89).alias("vector"))
+    assert top_products(rows, F.col("vec_id") % 4 == 0).count() == 2250 * 5
+    assert seen.value == 2 * 9000  # once for the first shard of each query, once for all others
+
+
 def test_few_candidates_give_few_products(spark):
     rows = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, vector array<double>")
     assert [tuple(r) for r in top_products(rows, F.lit(True)).orderBy("query_id").collect()] == [(0, 1, 1, 2.0), (1, 1, 0, 2.0)]
