@@ -11,11 +11,15 @@ import math
 from collections.abc import Callable, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.staging import stage
 
+_SET = pa.schema([("_set", pa.string()), ("whole", pa.int64()), ("rest", pa.int64()), ("parts", pa.int64()), ("_sources", pa.list_(
+    pa.struct([("source", pa.string()), ("size", pa.int64()), ("target", pa.float64())])))])
+
 
 def source_targets(sizes: dict, weights: dict, share: float, repeats: int) -> dict:
     """Words wanted of each source: ``share`` of all words dealt by weight, none above ``repeats`` times its size; what goes
@@ -114,11 +118,11 @@ def mix_sources(docs: DataFrame, sources: Column, words: Column, weigh: Callable
             capacity[members[r["_set"]]] = r["words"]
     given = route(capacity, targets, repeats)
 
-    spark = docs.sparkSession
-    table = spark.createDataFrame([(
+    shares = [(
         r["_set"], given.get(members[r["_set"]], 0) // max(1, r["words"]), given.get(members[r["_set"]], 0) % max(1, r["words"]),
-        math.ceil(math.sqrt(r["docs"]) / 16), [(s, sizes[s], targets[s]) for s in members[r["_set"]]]) for r in sets],
-        "_set string, whole long, rest long, parts long, _sources array<struct<source:string,size:long,target:double>>")
+        math.ceil(math.sqrt(r["docs"]) / 16), [(s, sizes[s], targets[s]) for s in members[r["_set"]]]) for r in sets]
+    # An Arrow table reaches the executors without Python workers of its own, which a list of rows would start there.
+    table = docs.sparkSession.createDataFrame(pa.table([pa.array([r[i] for r in shares], f.type) for i, f in enumerate(_SET)], schema=_SET))
     dealt = sized.join(F.broadcast(table), "_set").withColumn("part", F.pmod(F.col("_row"), F.col("parts")))
     sums = dealt.groupBy("_set", "part").agg(F.sum("words").alias("words"), F.first("rest").alias("rest"))
     upto = Window.partitionBy("_set").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)

@@ -24,6 +24,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Control strings of the vocabularies; inside a text, too, each is one id.
 CONTROL = {"<|endoftext|>": 50256}
 _RANKED_TOGETHER = 500_000
+_SLOT = ["length", "first_rank", "number", "first_sequence", "offset"]
 
 
 def tokenize(docs: DataFrame, vocabulary: str, length: int = 2048, end_id: int = 0) -> DataFrame:
@@ -106,10 +107,10 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Needs the column ``length`` (1 to ``capacity``); all others are kept. A length that very many pieces share is ranked in
     several parts, so no task sees them all.
     """
-    spark = pieces.sparkSession
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `capacity` rows
-    slots = spark.createDataFrame(plan_packing(histogram, capacity) or [(0, 0, 0, 0, 0)],
-                                  "length long, first_rank long, number long, first_sequence long, offset long")
+    plan = plan_packing(histogram, capacity) or [(0, 0, 0, 0, 0)]
+    # An Arrow table reaches the executors without Python workers of its own, which a list of rows would start there.
+    slots = pieces.sparkSession.createDataFrame(pa.table([pa.array(c, pa.int64()) for c in zip(*plan)], names=_SLOT))
     parts = 1 + sum(histogram.values()) // _RANKED_TOGETHER
     columns = [c for c in pieces.columns if c != "ids"]
     dealt = pieces.withColumn("_part", F.pmod(F.xxhash64(*columns), F.lit(parts)))

@@ -7,6 +7,7 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from larder.llm.lines import one_edit_apart, without_repeated_lines
 from larder.llm.mixing import mix_sources, route, source_targets
 from larder.llm.packing import pack, pack_documents, plan_packing, tokenize
 from larder.llm.queries import vocabulary, weights_in_turn, word_count
+from larder.llm.staging import stage
 
 DOCS = "doc_id long, text string"
 
@@ -202,3 +204,24 @@ def test_tokens_agree_with_the_tokenizer_and_read_back(spark):
     assert found == {i: [*plain.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
     packed = pack_documents(docs, vocabulary(), 512)
     assert packed.count() == sum(-(-len(ids) // 512) for ids in found.values())
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], names=["n", "size"])
+
+    long = F.repeat(F.lit("word "), F.when(F.col("id") == 7, 2_000_000).otherwise(1000))  # one text alone is over the bound
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    found = stage(spark.range(0, 4000, 1, 1).select(long.alias("text")).mapInArrow(sizes, "n long, size long"), "sizes").collect()
+    assert sum(r["n"] for r in found) == 4000
+    assert sorted(r["size"] for r in found)[-2] < 5_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
+def test_plans_of_packing_and_mixing_start_no_python_workers(spark, capsys):
+    pack(spark.range(1, 60).select(F.col("id").alias("doc_id"), F.col("id").alias("length")), 64).explain()
+    docs = spark.range(60).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"), F.lit("web").alias("source"))
+    mix_sources(docs, F.array("source"), word_count(), weights_in_turn).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 2 and "ExistingRDD" not in plans
